@@ -69,3 +69,9 @@ def epoch_micros_ltz(ts) -> Column:
 def utc_day(ts) -> Column:
     """UTC calendar date of a zone-aware timestamp, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def iso_parse_sql(column: str) -> str:
+    """The same parsing rule in DuckDB SQL, for reference queries."""
+    return (f"(CASE WHEN regexp_full_match({column}, '{ISO_DATETIME[1:-1]}') "
+            f"THEN TRY_CAST(regexp_replace({column}, 'Z$', '') AS TIMESTAMP) END)")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import digits_only, parse_timestamp
+from tidemark.functions.dates import iso_parse_sql
 from tidemark.operators import keep_first
 
 EMAIL_PLACEHOLDER = "unknown@domain.com"
@@ -63,3 +64,18 @@ def clean_customers(raw: DataFrame, placeholder: str = EMAIL_PLACEHOLDER) -> Dat
     parsed = parse_signup(raw)
     latest = keep_first(parsed, ["customer_id"], winner_order(parsed))
     return standardise(latest, placeholder)
+
+
+# Reference SQL (DuckDB) for the dimension, over the view raw_customers.
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT customer_id, full_name, COALESCE(email, '{EMAIL_PLACEHOLDER}') AS email,
+       regexp_replace(phone, '\\P{{Nd}}', '', 'g') AS phone, signup_date, ingested_at
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY customer_id
+           ORDER BY signup_date DESC NULLS LAST, full_name ASC NULLS LAST, email ASC NULLS LAST,
+                    phone ASC NULLS LAST, ingested_at DESC NULLS LAST) AS rn
+  FROM (SELECT * REPLACE ({iso_parse_sql('signup_date')} AS signup_date) FROM raw_customers) p
+) ranked
+WHERE rn = 1
+"""

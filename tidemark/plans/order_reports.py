@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import epoch_micros_ltz, epoch_micros_ntz, month_label, parse_timestamp
-from tidemark.functions.dates import MICROS_PER_DAY
+from tidemark.functions.dates import MICROS_PER_DAY, iso_parse_sql
 
 
 def status_by_month(orders: DataFrame) -> DataFrame:
@@ -40,3 +40,26 @@ def late_orders_report(orders: DataFrame, days: int = 3) -> DataFrame:
                   .select("order_id", "customer_id", "order_date", "ingested_at",
                           days_late.alias("days_late"))
                   .where(F.col("days_late") > days))
+
+
+# Reference SQL (DuckDB) over the raw views.
+STATUS_BY_MONTH_SQL = f"""
+SELECT strftime({iso_parse_sql('order_date')}, '%Y-%m') AS order_month, status, COUNT(*) AS order_count
+FROM raw_orders GROUP BY 1, 2
+"""
+
+CUSTOMER_ORDER_SHARE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY order_rows DESC, customer_id) AS INTEGER) AS rank, customer_id, order_rows,
+       CAST(ROUND(CAST(order_rows AS DECIMAL(20,0)) / (SELECT COUNT(*) FROM raw_orders), 6) AS DOUBLE) AS share
+FROM (SELECT customer_id, COUNT(*) AS order_rows FROM raw_orders WHERE customer_id IS NOT NULL GROUP BY 1)
+ORDER BY order_rows DESC, customer_id LIMIT 20
+"""
+
+LATE_ORDERS_REPORT_SQL = f"""
+SELECT * FROM (
+  SELECT order_id, customer_id, {iso_parse_sql('order_date')} AS order_date, ingested_at,
+         CAST(trunc((epoch_us(ingested_at) - epoch_us({iso_parse_sql('order_date')})) / 86400000000.0) AS BIGINT)
+           AS days_late
+  FROM raw_orders) t
+WHERE order_date IS NOT NULL AND days_late > 3
+"""

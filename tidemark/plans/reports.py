@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import days_between, exact_sum, month_label, round_half_up
 from tidemark.functions.text import email_domain
 from tidemark.operators import distinct_count_by, skew_safe_join
+from tidemark.plans.customers import CLEAN_CUSTOMERS_SQL
+from tidemark.plans.orders import CLEAN_ORDERS_SQL
 
 
 def customer_totals(fact: DataFrame) -> DataFrame:
@@ -174,3 +176,81 @@ def cohort_revenue_matrix(dim: DataFrame, fact: DataFrame) -> DataFrame:
                    .select(revenue["customer_cohort"], revenue["order_month"], "active_customers",
                            F.coalesce(orders["orders"], F.lit(0)).alias("orders"),
                            round_half_up(revenue["_revenue"], 2).alias("revenue_usd")))
+
+
+# Reference SQL (DuckDB) over the raw views; dim and fact are the cleaning SQL.
+_STAR = f"WITH dim AS ({CLEAN_CUSTOMERS_SQL}), fact AS ({CLEAN_ORDERS_SQL})\n"
+_VALUES = _STAR + """
+, tot AS (SELECT customer_id, COUNT(order_id) AS n, SUM(CAST(usd_amount AS DECIMAL(38,4))) AS v
+        FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id),
+vals AS (SELECT d.customer_id, d.full_name, d.signup_date, CAST(COALESCE(t.n, 0) AS BIGINT) AS n, t.v,
+                strftime(d.signup_date, '%Y-%m') AS customer_cohort
+         FROM dim d LEFT JOIN tot t ON d.customer_id = t.customer_id)
+"""
+
+CLV_REPORT_SQL = _VALUES + """
+SELECT customer_id, full_name, n AS total_orders_placed, CAST(ROUND(v, 2) AS DOUBLE) AS lifetime_value_usd,
+       customer_cohort
+FROM vals ORDER BY lifetime_value_usd DESC NULLS LAST, customer_id ASC NULLS FIRST
+"""
+
+CLV_BY_COHORT_SQL = _VALUES + """
+SELECT customer_cohort, COUNT(*) AS customers, COUNT(*) FILTER (WHERE n > 0) AS buying_customers,
+       CAST(ROUND(SUM(v), 2) AS DOUBLE) AS total_value_usd,
+       CAST(ROUND(SUM(v) / COUNT(v), 2) AS DOUBLE) AS avg_value_usd
+FROM vals GROUP BY customer_cohort
+"""
+
+ORDER_COUNT_HISTOGRAM_SQL = _VALUES + """
+SELECT n AS total_orders_placed, COUNT(*) AS customers, CAST(ROUND(SUM(v), 2) AS DOUBLE) AS value_usd
+FROM vals GROUP BY n
+"""
+
+REPEAT_PURCHASE_RATE_BY_COHORT_SQL = _VALUES + """
+SELECT customer_cohort, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE n >= 2) AS DECIMAL(20,0)) / COUNT(*), 4) AS DOUBLE) AS repeat_rate
+FROM vals WHERE n >= 1 GROUP BY customer_cohort
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = _STAR + """
+SELECT customer_id, full_name, email, phone, signup_date FROM dim d
+WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.customer_id = d.customer_id)
+"""
+
+EMAIL_DOMAIN_DISTRIBUTION_SQL = f"""
+WITH dim AS ({CLEAN_CUSTOMERS_SQL})
+SELECT CASE WHEN position('@' IN email) > 0
+             AND lower(trim(regexp_extract(email, '@([^@]*)$', 1))) <> ''
+            THEN lower(trim(regexp_extract(email, '@([^@]*)$', 1))) END AS domain,
+       COUNT(*) AS customers
+FROM dim GROUP BY 1
+"""
+
+DAYS_TO_FIRST_ORDER_SQL = _STAR + """
+, firsts AS (SELECT customer_id, MIN(order_date) AS first_order_at FROM fact
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id)
+SELECT d.customer_id, d.signup_date, f.first_order_at,
+       CAST(trunc((epoch_us(f.first_order_at) - epoch_us(d.signup_date)) / 86400000000.0) AS BIGINT) AS days_to_first_order
+FROM dim d JOIN firsts f ON d.customer_id = f.customer_id
+"""
+
+COHORT_REVENUE_MATRIX_SQL = _STAR + """
+, j AS (SELECT strftime(d.signup_date, '%Y-%m') AS customer_cohort, strftime(f.order_date, '%Y-%m') AS order_month,
+             f.customer_id, f.order_id, f.usd_amount
+      FROM fact f JOIN dim d ON f.customer_id = d.customer_id)
+SELECT customer_cohort, order_month, COUNT(DISTINCT customer_id) AS active_customers,
+       COUNT(DISTINCT order_id) AS orders,
+       CAST(ROUND(SUM(CAST(usd_amount AS DECIMAL(38,4))), 2) AS DOUBLE) AS revenue_usd
+FROM j GROUP BY 1, 2
+"""
+
+RECONCILE_REPORT_TO_FACT_SQL = _VALUES + """
+, f AS (SELECT f.*, d.customer_id IS NOT NULL AS matched FROM fact f LEFT JOIN dim d ON f.customer_id = d.customer_id)
+SELECT (SELECT COUNT(*) FROM fact) AS fact_rows,
+       (SELECT COUNT(*) FROM f WHERE NOT matched) AS orphan_fact_rows,
+       (SELECT COUNT(*) FROM f WHERE matched AND order_id IS NULL) AS matched_null_order_id_rows,
+       (SELECT CAST(SUM(n) AS BIGINT) FROM vals) AS report_orders,
+       (SELECT COUNT(*) FROM vals) AS report_customers,
+       (SELECT COUNT(*) FROM dim) AS dim_rows,
+       true AS balanced
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import day_of, days_between, exact_sum, month_label, round_half_up
 from tidemark.operators import distinct_count_by
+from tidemark.plans.orders import CLEAN_ORDERS_SQL
 
 
 def daily_revenue_usd(fact: DataFrame) -> DataFrame:
@@ -72,3 +73,43 @@ def rolling_30d_revenue(fact: DataFrame, days: int = 30) -> DataFrame:
     trailing = Window.orderBy("day").rowsBetween(-(days - 1), 0)
     return filled.select("day", round_half_up("_day", 2).alias("day_revenue_usd"),
                          round_half_up(F.sum("_day").over(trailing), 2).alias("revenue_30d_usd"))
+
+
+# Reference SQL (DuckDB) over the raw views; fact is the cleaning SQL.
+_FACT = f"WITH fact AS ({CLEAN_ORDERS_SQL})\n"
+
+DAILY_REVENUE_USD_SQL = _FACT + """
+SELECT CAST(order_date AS DATE) AS order_day, COUNT(*) AS fact_rows,
+       CAST(ROUND(SUM(CAST(usd_amount AS DECIMAL(38,4))), 2) AS DOUBLE) AS revenue_usd
+FROM fact GROUP BY 1
+"""
+
+MONTHLY_REVENUE_BY_CURRENCY_SQL = _FACT + """
+SELECT strftime(order_date, '%Y-%m') AS order_month, currency, COUNT(*) AS fact_rows,
+       CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(38,4))), 2) AS DOUBLE) AS amount_local,
+       CAST(ROUND(SUM(CAST(usd_amount AS DECIMAL(38,4))), 2) AS DOUBLE) AS revenue_usd
+FROM fact GROUP BY 1, 2
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = _FACT + """
+SELECT strftime(order_date, '%Y-%m') AS order_month, COUNT(DISTINCT customer_id) AS active_customers,
+       COUNT(*) AS fact_rows
+FROM fact WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+FIRST_LAST_ORDER_PER_CUSTOMER_SQL = _FACT + """
+SELECT customer_id, MIN(order_date) AS first_order_at, MAX(order_date) AS last_order_at,
+       COUNT(DISTINCT order_id) AS dated_orders,
+       CAST(trunc((epoch_us(MAX(order_date)) - epoch_us(MIN(order_date))) / 86400000000.0) AS BIGINT) AS span_days
+FROM fact WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id
+"""
+
+ROLLING_30D_REVENUE_SQL = _FACT + """
+, daily AS (SELECT CAST(order_date AS DATE) AS day, SUM(CAST(usd_amount AS DECIMAL(38,4))) AS rev
+            FROM fact WHERE order_date IS NOT NULL GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily)
+SELECT d.day, CAST(ROUND(COALESCE(x.rev, 0), 2) AS DOUBLE) AS day_revenue_usd,
+       CAST(ROUND((SELECT SUM(rev) FROM daily y WHERE y.day BETWEEN d.day - 29 AND d.day), 2) AS DOUBLE)
+         AS revenue_30d_usd
+FROM days d LEFT JOIN daily x ON x.day = d.day
+"""
