@@ -49,6 +49,8 @@ CASES = {
     "audit_nonstandard_codes": (jobs.audit_nonstandard_codes, audit.AUDIT_NONSTANDARD_CODES_SQL),
     "audit_rate_duplicates": (jobs.audit_rate_duplicates, audit.AUDIT_RATE_DUPLICATES_SQL),
     "audit_unparseable_dates": (jobs.audit_unparseable_dates, audit.AUDIT_UNPARSEABLE_DATES_SQL),
+    "convert_to_usd_asof": (jobs.convert_to_usd_asof, orders.CONVERT_TO_USD_ASOF_SQL),
+    "rfm_segments": (jobs.rfm_segments, reports.RFM_SEGMENTS_SQL),
 }
 
 # Jobs whose row order is part of the result.

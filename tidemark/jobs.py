@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import audit, customers as cust, etl, order_reports, orders as ords
-from tidemark.plans import reports, revenue
+from tidemark.plans import estimates, reports, revenue
 from tidemark.session import new_output_dir
 from tidemark.sources import read_customers, read_orders, read_rates
 
@@ -293,3 +293,30 @@ def customer_order_share(spark, source_dir):
 def late_orders_report(spark, source_dir):
     """Orders ingested more than three days after they were placed."""
     return order_reports.late_orders_report(read_orders(spark, source_dir))
+
+
+# ------------------------------------------------- as-of, estimates, scores
+
+def convert_to_usd_asof(spark, source_dir):
+    """Valid orders converted with the latest rate on or before the order."""
+    return ords.convert_to_usd_asof(read_orders(spark, source_dir), read_rates(spark, source_dir))
+
+
+def approx_distinct_customers_by_month(spark, source_dir):
+    """Estimated distinct ordering customers per month."""
+    return estimates.approx_distinct_customers_by_month(read_orders(spark, source_dir))
+
+
+def approx_order_amount_quantiles(spark, source_dir):
+    """Estimated USD order value quantiles per currency."""
+    return estimates.approx_order_amount_quantiles(_fact(spark, source_dir))
+
+
+def approx_heavy_customers(spark, source_dir):
+    """Customers with at least one percent of raw order rows."""
+    return estimates.approx_heavy_customers(read_orders(spark, source_dir))
+
+
+def rfm_segments(spark, source_dir):
+    """Recency, frequency and monetary quintiles per customer."""
+    return reports.rfm_segments(_dim(spark, source_dir), _fact(spark, source_dir))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import parse_timestamp, round_half_even
 from tidemark.functions.dates import iso_parse_sql
 from tidemark.operators import bounded_broadcast
+from tidemark.operators.asof import asof_join
 
 DEFAULT_RATE = 1.0
 
@@ -114,3 +115,38 @@ SELECT *, CASE WHEN total_amount IS NULL THEN 'null_amount' WHEN isnan(total_amo
                ELSE 'non_positive_amount' END AS reject_reason
 FROM raw_orders WHERE total_amount IS NULL OR isnan(total_amount) OR total_amount <= 0
 """
+
+
+def convert_to_usd_asof(orders: DataFrame, rates: DataFrame,
+                        default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """Valid orders converted with the latest usable rate on or before the
+    order time (same currency text, NULL matching NULL); without one, or
+    with no order date, the default rate and a NULL ``rate_date``.
+
+    A rate date with several rate rows gives one output row per rate row.
+    """
+    valid = keep_positive(orders).withColumn("order_date", parse_timestamp("order_date"))
+    usable = (rates.where(usable_rate(F.col("rate_to_usd")))
+                   .select("currency", parse_timestamp("date").alias("rate_date"), "rate_to_usd")
+                   .where(F.col("rate_date").isNotNull()))
+    joined = asof_join(valid, usable, "currency", "order_date", "currency", "rate_date", "rate_date")
+    rate = F.coalesce(F.col("_ref_rate_to_usd"), F.lit(default_rate))
+    return (joined.withColumn("rate_applied", rate)
+                  .withColumn("usd_amount", round_half_even(F.col("total_amount") * rate, 4))
+                  .drop("_ref_rate_to_usd"))
+
+
+# Reference SQL (DuckDB) for the as-of conversion: a correlated latest-date lookup.
+CONVERT_TO_USD_ASOF_SQL = f"""
+WITH o AS (SELECT * REPLACE ({iso_parse_sql('order_date')} AS order_date)
+           FROM raw_orders WHERE total_amount > 0 AND NOT isnan(total_amount)),
+r AS (SELECT currency AS rc, {iso_parse_sql('date')} AS rd, rate_to_usd AS rate FROM exchange_rates
+      WHERE rate_to_usd IS NOT NULL AND NOT isnan(rate_to_usd) AND {iso_parse_sql('date')} IS NOT NULL),
+m AS (SELECT o.*, (SELECT MAX(rd) FROM r WHERE r.rc IS NOT DISTINCT FROM o.currency AND r.rd <= o.order_date)
+                  AS rate_date FROM o)
+SELECT m.order_id, m.customer_id, m.order_date, m.total_amount, m.currency, m.status, m.ingested_at,
+       m.rate_date, COALESCE(r.rate, {DEFAULT_RATE}::DOUBLE) AS rate_applied,
+       round_even(m.total_amount * COALESCE(r.rate, {DEFAULT_RATE}::DOUBLE) * 10000.0::DOUBLE, 0)
+         / 10000.0::DOUBLE AS usd_amount
+FROM m LEFT JOIN r ON r.rc IS NOT DISTINCT FROM m.currency AND r.rd = m.rate_date
+"""

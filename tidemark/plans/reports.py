@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import days_between, exact_sum, month_label, round_half_up
 from tidemark.functions.text import email_domain
 from tidemark.operators import distinct_count_by, skew_safe_join
+from tidemark.operators.ranking import equal_groups, global_row_number
 from tidemark.plans.customers import CLEAN_CUSTOMERS_SQL
 from tidemark.plans.orders import CLEAN_ORDERS_SQL
 
@@ -254,3 +255,55 @@ SELECT (SELECT COUNT(*) FROM fact) AS fact_rows,
        (SELECT COUNT(*) FROM dim) AS dim_rows,
        true AS balanced
 """
+
+
+def rfm_segments(dim: DataFrame, fact: DataFrame, groups: int = 5) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per ordering customer.
+
+    Per-customer figures come from map-side-combined aggregates of the fact;
+    each score is an equal-size split of a global rank computed without a
+    single-partition window.
+    """
+    ref_day = fact.select(F.max(F.to_date("order_date"))).scalar()
+    per_customer = (fact.where(F.col("customer_id").isNotNull())
+                        .groupBy("customer_id")
+                        .agg(F.max(F.to_date("order_date")).alias("_last_day"),
+                             exact_sum("usd_amount").alias("_monetary")))
+    frequency = distinct_count_by(fact.where(F.col("customer_id").isNotNull()),
+                                  ["customer_id"], "order_id", "frequency")
+    base = (dim.where(F.col("customer_id").isNotNull()).select("customer_id")
+               .join(per_customer.where(F.col("_last_day").isNotNull()), "customer_id")
+               .join(frequency, "customer_id", "left")
+               .select("customer_id",
+                       F.datediff(ref_day, F.col("_last_day")).cast("long").alias("recency_days"),
+                       F.coalesce("frequency", F.lit(0)).alias("frequency"), "_monetary"))
+    total = base.select(F.count(F.lit(1))).scalar()
+    cid = F.col("customer_id").asc()
+    scored = global_row_number(base, [F.col("recency_days").desc(), cid], "_r")
+    scored = global_row_number(scored, [F.col("frequency").asc(), cid], "_f")
+    scored = global_row_number(scored, [F.col("_monetary").asc_nulls_first(), cid], "_m")
+    return scored.select(
+        "customer_id", "recency_days", "frequency",
+        round_half_up("_monetary", 2).alias("monetary_usd"),
+        equal_groups(F.col("_r"), total, groups).alias("r_score"),
+        equal_groups(F.col("_f"), total, groups).alias("f_score"),
+        equal_groups(F.col("_m"), total, groups).alias("m_score"),
+    ).withColumn("segment", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
+                                     F.col("m_score").cast("string")))
+
+RFM_SEGMENTS_SQL = _STAR + """
+, per AS (SELECT customer_id, MAX(CAST(order_date AS DATE)) AS last_day, COUNT(DISTINCT order_id) AS frequency,
+                 SUM(CAST(usd_amount AS DECIMAL(38,4))) AS monetary
+          FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id),
+base AS (SELECT p.customer_id,
+                CAST((SELECT MAX(CAST(order_date AS DATE)) FROM fact) - p.last_day AS BIGINT) AS recency_days,
+                p.frequency, p.monetary
+         FROM per p JOIN dim d ON d.customer_id = p.customer_id WHERE p.last_day IS NOT NULL),
+s AS (SELECT *, CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_id) AS INTEGER) AS r_score,
+             CAST(ntile(5) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
+             CAST(ntile(5) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m_score FROM base)
+SELECT customer_id, recency_days, frequency, CAST(ROUND(monetary, 2) AS DOUBLE) AS monetary_usd,
+       r_score, f_score, m_score, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR)
+         AS segment
+FROM s
+"""
