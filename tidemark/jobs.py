@@ -9,12 +9,18 @@ fresh folder under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.plans import audit, customers as cust, etl, order_reports, orders as ords
-from tidemark.plans import estimates, reports, revenue
+from tidemark.plans import audit, customer_history as history, customers as cust, etl
+from tidemark.plans import estimates, maintenance, order_reports, order_versions as versions
+from tidemark.plans import orders as ords, reports, revenue
 from tidemark.session import new_output_dir
-from tidemark.sources import read_customers, read_orders, read_rates
+from tidemark.sources import read_customers, read_orders, read_rates, replace_table, table_path
+from tidemark.sources.sinks import read_bucketed
+from tidemark.streaming import jobs as stream
 
 
 def _dim(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,3 +326,125 @@ def approx_heavy_customers(spark, source_dir):
 def rfm_segments(spark, source_dir):
     """Recency, frequency and monetary quintiles per customer."""
     return reports.rfm_segments(_dim(spark, source_dir), _fact(spark, source_dir))
+
+
+# ------------------------------------------- history, upserts, maintenance
+
+def _midpoint(df: DataFrame):
+    """The instant halfway through the feed's ingestion span (a scalar subquery)."""
+    micros = F.unix_micros("ingested_at")
+    return df.select(F.timestamp_micros(((F.min(micros) + F.max(micros)) / 2).cast("long"))).scalar()
+
+
+def customer_snapshot_as_of(spark, source_dir):
+    """The dimension as it stood halfway through the customer feed."""
+    raw = read_customers(spark, source_dir)
+    return history.customer_snapshot_as_of(raw, _midpoint(raw))
+
+
+def upsert_customer_dimension(spark, source_dir):
+    """Dimension built from the first half of the feed, then the second half
+    merged into it in place."""
+    raw = read_customers(spark, source_dir)
+    cut = _midpoint(raw)
+    root = new_output_dir(spark, "upsert_customer_dimension")
+    state = f"{root}/state"
+    history.upsert_customers(spark, state, raw.where(F.col("ingested_at") < cut), f"{root}/staging/0")
+    history.upsert_customers(spark, state, raw.where(F.col("ingested_at") >= cut), f"{root}/staging/1")
+    return history.dimension_from_state(spark, state)
+
+
+def customer_scd2_history(spark, source_dir):
+    """Change history of every customer, written and read back."""
+    path = new_output_dir(spark, "customer_scd2_history")
+    replace_table(history.customer_scd2_history(read_customers(spark, source_dir)), path)
+    return spark.read.parquet(path)
+
+
+def upsert_order_fact_latest(spark, source_dir):
+    """Fact of latest order versions: first half of the feed, then the second
+    half merged in place."""
+    raw = read_orders(spark, source_dir)
+    cut = _midpoint(raw)
+    root = new_output_dir(spark, "upsert_order_fact_latest")
+    state = f"{root}/state"
+    versions.upsert_order_versions(spark, state, raw.where(F.col("ingested_at") < cut), f"{root}/staging/0")
+    versions.upsert_order_versions(spark, state, raw.where(F.col("ingested_at") >= cut), f"{root}/staging/1")
+    return versions.fact_from_versions(spark, state, read_rates(spark, source_dir))
+
+
+def replace_fact_months(spark, source_dir):
+    """Fact stored from the first half of the feed; the month of the midpoint
+    and the month before it rebuilt from the whole feed."""
+    raw, rates = read_orders(spark, source_dir), read_rates(spark, source_dir)
+    cut = _midpoint(raw)
+    path = new_output_dir(spark, "replace_fact_months")
+    maintenance.write_fact_by_month(ords.clean_orders(raw.where(F.col("ingested_at") < cut), rates), path)
+    chosen = F.col(maintenance.MONTH).isin(F.date_format(cut, "yyyy-MM"),
+                                          F.date_format(F.add_months(cut, -1), "yyyy-MM"))
+    maintenance.replace_fact_months(ords.clean_orders(raw, rates), path, chosen)
+    return spark.read.parquet(path)
+
+
+def incremental_order_append(spark, source_dir):
+    """Fact appended batch by batch of ingestion days, stopped once and resumed."""
+    raw, rates = read_orders(spark, source_dir), read_rates(spark, source_dir)
+    root = new_output_dir(spark, "incremental_order_append")
+    fact, progress = f"{root}/fact", f"{root}/progress"
+    maintenance.append_orders_by_ingestion_day(spark, raw, rates, fact, progress, stop_after=3)
+    maintenance.append_orders_by_ingestion_day(spark, raw, rates, fact, progress)
+    return maintenance.read_appended_fact(spark, fact)
+
+
+def publish_star_schema_atomically(spark, source_dir):
+    """Publish dimension and fact as one committed version; rows per table of
+    the version readers now see."""
+    root = new_output_dir(spark, "published")
+    version = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    maintenance.publish_star_schema(spark, root, {"dim_customers": _dim(spark, source_dir),
+                                                  "fct_orders": _fact(spark, source_dir)}, version)
+    parts = [maintenance.read_published(spark, root, name).agg(F.count(F.lit(1)).alias("rows_written"))
+             .select(F.lit(version).alias("version"), F.lit(name).alias("table_name"), "rows_written")
+             for name in ("dim_customers", "fct_orders")]
+    return parts[0].unionByName(parts[1])
+
+
+# --------------------------------------------------------------- streaming
+
+def stream_orders_to_fact(spark, source_dir):
+    """Raw orders streamed through the clean-order rules into a fact sink."""
+    folders = stream.job_folders(spark, "stream_orders_to_fact")
+    stream.orders_to_fact(spark, source_dir, "raw_orders.parquet", read_rates(spark, source_dir),
+                          folders["sink"], folders["checkpoint"])
+    return spark.read.parquet(folders["sink"])
+
+
+def stream_dedup_orders(spark, source_dir):
+    """Raw order stream without exact re-deliveries."""
+    folders = stream.job_folders(spark, "stream_dedup_orders")
+    stream.dedup_orders(spark, source_dir, "raw_orders.parquet", folders["sink"], folders["checkpoint"])
+    return spark.read.parquet(folders["sink"])
+
+
+def stream_order_quality_counts(spark, source_dir):
+    """Per-ingestion-day quality counts kept up to date from the order stream."""
+    folders = stream.job_folders(spark, "stream_order_quality_counts")
+    stream.order_quality_counts(spark, source_dir, "raw_orders.parquet", folders["sink"],
+                                folders["checkpoint"], folders["staging"])
+    return read_bucketed(spark, folders["sink"])
+
+
+def stream_clv_totals(spark, source_dir):
+    """Running per-customer order counts and USD totals from the order stream."""
+    folders = stream.job_folders(spark, "stream_clv_totals")
+    stream.clv_totals(spark, source_dir, "raw_orders.parquet", read_rates(spark, source_dir),
+                      folders["sink"], folders["checkpoint"], folders["staging"])
+    return stream.read_clv_totals(spark, folders["sink"])
+
+
+def stream_customers_to_dimension(spark, source_dir):
+    """Customer dimension kept up to date from the customer stream."""
+    folders = stream.job_folders(spark, "stream_customers_to_dimension")
+    stream.customers_to_dimension(spark, source_dir, "raw_customers.parquet", folders["sink"],
+                                  folders["checkpoint"], folders["staging"])
+    return history.dimension_from_state(spark, folders["sink"])

@@ -4,11 +4,19 @@
 folder holds exactly the rows of the frame just written and nothing of an
 earlier write.  Readers that need two tables to change together use the
 versioned publishing in :mod:`tidemark.plans.publish` instead.
+
+``merge_into`` is an upsert into a Parquet table partitioned by a hash bucket
+of its key: a merge rewrites only the buckets its batch touches, so its cost
+follows the batch and not the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -32,3 +40,52 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by this module."""
     return spark.read.parquet(path)
+
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: list[str], buckets: int):
+    """Bucket number of a row from its key columns."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+               combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+               staging_dir: str, buckets: int = 64) -> None:
+    """Merge ``updates`` into the key-bucketed Parquet table at ``path``.
+
+    The table is partitioned by a hash bucket of ``keys``.  Only the buckets
+    that ``updates`` touches are read, combined with the updates by
+    ``combine(current_rows, update_rows)`` and rewritten; all other buckets
+    stay as they are.  The combined rows are first written to
+    ``staging_dir`` (a fresh folder in shared storage), so the table is never
+    read and overwritten by the same job.  ``combine`` must be idempotent for
+    a replayed merge to be harmless.
+    """
+    if not table_exists(spark, path):
+        merged = combine(None, updates)
+        replace_table(merged.withColumn(BUCKET, bucket_of(keys, buckets)), path, [BUCKET])
+        return
+    touched = sorted(r[0] for r in updates.select(bucket_of(keys, buckets).alias(BUCKET))
+                     .distinct().collect())  # at most `buckets` small integers
+    if not touched:
+        return
+    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    merged = combine(current, updates).withColumn(BUCKET, bucket_of(keys, buckets))
+    replace_table(merged, staging_dir, [BUCKET])
+    overwrite_partitions(spark.read.parquet(staging_dir), path, [BUCKET])
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """A key-bucketed table without its bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
