@@ -51,6 +51,18 @@ CASES = {
     "audit_unparseable_dates": (jobs.audit_unparseable_dates, audit.AUDIT_UNPARSEABLE_DATES_SQL),
     "convert_to_usd_asof": (jobs.convert_to_usd_asof, orders.CONVERT_TO_USD_ASOF_SQL),
     "rfm_segments": (jobs.rfm_segments, reports.RFM_SEGMENTS_SQL),
+    "customer_snapshot_as_of": (jobs.customer_snapshot_as_of, jobs.CUSTOMER_SNAPSHOT_AS_OF_SQL),
+    "upsert_customer_dimension": (jobs.upsert_customer_dimension, jobs.UPSERT_CUSTOMER_DIMENSION_SQL),
+    "customer_scd2_history": (jobs.customer_scd2_history, jobs.CUSTOMER_SCD2_HISTORY_SQL),
+    "upsert_order_fact_latest": (jobs.upsert_order_fact_latest, jobs.UPSERT_ORDER_FACT_LATEST_SQL),
+    "replace_fact_months": (jobs.replace_fact_months, jobs.REPLACE_FACT_MONTHS_SQL),
+    "incremental_order_append": (jobs.incremental_order_append, jobs.INCREMENTAL_ORDER_APPEND_SQL),
+    "stream_orders_to_fact": (jobs.stream_orders_to_fact, jobs.STREAM_ORDERS_TO_FACT_SQL),
+    "stream_dedup_orders": (jobs.stream_dedup_orders, jobs.STREAM_DEDUP_ORDERS_SQL),
+    "stream_order_quality_counts": (jobs.stream_order_quality_counts, jobs.STREAM_ORDER_QUALITY_COUNTS_SQL),
+    "stream_clv_totals": (jobs.stream_clv_totals, jobs.STREAM_CLV_TOTALS_SQL),
+    "stream_customers_to_dimension": (jobs.stream_customers_to_dimension,
+                                      jobs.STREAM_CUSTOMERS_TO_DIMENSION_SQL),
 }
 
 # Jobs whose row order is part of the result.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import audit, customer_history as history, customers as cust, etl
 from tidemark.plans import estimates, maintenance, order_reports, order_versions as versions
 from tidemark.plans import orders as ords, reports, revenue
+from tidemark.functions import utc_day
 from tidemark.session import new_output_dir
 from tidemark.sources import read_customers, read_orders, read_rates, replace_table, table_path
 from tidemark.sources.sinks import read_bucketed
@@ -380,10 +381,11 @@ def replace_fact_months(spark, source_dir):
     cut = _midpoint(raw)
     path = new_output_dir(spark, "replace_fact_months")
     maintenance.write_fact_by_month(ords.clean_orders(raw.where(F.col("ingested_at") < cut), rates), path)
-    chosen = F.col(maintenance.MONTH).isin(F.date_format(cut, "yyyy-MM"),
-                                          F.date_format(F.add_months(cut, -1), "yyyy-MM"))
+    cut_day = utc_day(cut)
+    chosen = F.col(maintenance.MONTH).isin(F.date_format(cut_day, "yyyy-MM"),
+                                          F.date_format(F.add_months(cut_day, -1), "yyyy-MM"))
     maintenance.replace_fact_months(ords.clean_orders(raw, rates), path, chosen)
-    return spark.read.parquet(path)
+    return maintenance.read_fact_by_month(spark, path)
 
 
 def incremental_order_append(spark, source_dir):
@@ -448,3 +450,65 @@ def stream_customers_to_dimension(spark, source_dir):
     stream.customers_to_dimension(spark, source_dir, "raw_customers.parquet", folders["sink"],
                                   folders["checkpoint"], folders["staging"])
     return history.dimension_from_state(spark, folders["sink"])
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+# The jobs above that split a feed at the midpoint of its ingestion span use
+# this integer-microsecond midpoint, so the SQL states the same cut.
+
+def _midpoint_us_sql(table: str) -> str:
+    return f"(SELECT (epoch_us(MIN(ingested_at)) + epoch_us(MAX(ingested_at))) // 2 FROM {table})"
+
+
+CUSTOMER_SNAPSHOT_AS_OF_SQL = cust.clean_customers_sql(
+    f"(SELECT * FROM raw_customers WHERE epoch_us(ingested_at) <= {_midpoint_us_sql('raw_customers')})")
+
+UPSERT_CUSTOMER_DIMENSION_SQL = cust.CLEAN_CUSTOMERS_SQL
+
+STREAM_CUSTOMERS_TO_DIMENSION_SQL = cust.CLEAN_CUSTOMERS_SQL
+
+CUSTOMER_SCD2_HISTORY_SQL = history.SCD2_HISTORY_SQL
+
+UPSERT_ORDER_FACT_LATEST_SQL = ords.clean_orders_sql("""(
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, status DESC NULLS LAST,
+             total_amount DESC NULLS LAST, customer_id NULLS LAST, order_date NULLS LAST, currency NULLS LAST) AS rn
+    FROM raw_orders WHERE order_id IS NOT NULL) WHERE rn = 1)""")
+
+REPLACE_FACT_MONTHS_SQL = f"""
+WITH mid AS (SELECT make_timestamp({_midpoint_us_sql('raw_orders')}) AS t),
+months AS (SELECT strftime(t, '%Y-%m') AS m FROM mid UNION ALL SELECT strftime(t - INTERVAL 1 MONTH, '%Y-%m') FROM mid),
+old AS ({ords.clean_orders_sql(
+    f"(SELECT * FROM raw_orders WHERE epoch_us(ingested_at) < {_midpoint_us_sql('raw_orders')})")}),
+new AS ({ords.CLEAN_ORDERS_SQL})
+SELECT *, strftime(order_date, '%Y-%m') AS order_month FROM old
+WHERE strftime(order_date, '%Y-%m') IS NULL OR strftime(order_date, '%Y-%m') NOT IN (SELECT m FROM months)
+UNION ALL
+SELECT *, strftime(order_date, '%Y-%m') AS order_month FROM new
+WHERE strftime(order_date, '%Y-%m') IN (SELECT m FROM months)
+"""
+
+INCREMENTAL_ORDER_APPEND_SQL = ords.CLEAN_ORDERS_SQL
+
+STREAM_ORDERS_TO_FACT_SQL = ords.CLEAN_ORDERS_SQL
+
+STREAM_DEDUP_ORDERS_SQL = """
+SELECT DISTINCT order_id, customer_id, order_date, total_amount, currency, status, ingested_at FROM raw_orders
+"""
+
+STREAM_ORDER_QUALITY_COUNTS_SQL = """
+SELECT CAST(make_timestamp(epoch_us(ingested_at)) AS DATE) AS ingest_day, COUNT(*) AS total_orders,
+       COUNT(*) FILTER (WHERE order_date IS NULL OR order_date = '') AS null_order_date_count,
+       COUNT(*) FILTER (WHERE currency IS NULL OR currency = '') AS null_currency_count,
+       COUNT(*) FILTER (WHERE total_amount IS NULL) AS null_amount_count,
+       COUNT(*) FILTER (WHERE total_amount <= 0 AND NOT isnan(total_amount)) AS invalid_amount_count,
+       COUNT(*) FILTER (WHERE status = 'SYSTEM_ERROR') AS system_error_count
+FROM raw_orders GROUP BY 1
+"""
+
+STREAM_CLV_TOTALS_SQL = f"""
+WITH fact AS ({ords.CLEAN_ORDERS_SQL})
+SELECT customer_id, COUNT(order_id) AS order_rows,
+       CAST(ROUND(SUM(CAST(usd_amount AS DECIMAL(38,4))), 2) AS DOUBLE) AS value_usd
+FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import iso_parse_sql
 from tidemark.operators import keep_first
 from tidemark.plans.customers import EMAIL_PLACEHOLDER, clean_customers, parse_signup, standardise, winner_order
 from tidemark.sources.sinks import merge_into, read_bucketed
@@ -50,11 +51,14 @@ def customer_scd2_history(raw: DataFrame, placeholder: str = EMAIL_PLACEHOLDER)
     Records of an id are taken in arrival order (ties by smallest name,
     email, phone); a record opens a version when its cleaned name, email,
     phone or signup differ from the record before it.  NULL ids are left out.
+    Ties in arrival time are broken on the raw name, email and phone.
     """
-    cleaned = standardise(parse_signup(raw.where(F.col("customer_id").isNotNull())), placeholder)
+    rows = (raw.where(F.col("customer_id").isNotNull())
+               .withColumn("_raw_email", F.col("email")).withColumn("_raw_phone", F.col("phone")))
+    cleaned = standardise(parse_signup(rows), placeholder)
     arrival = Window.partitionBy("customer_id").orderBy(
         F.col("ingested_at").asc(), F.col("full_name").asc_nulls_last(),
-        F.col("email").asc_nulls_last(), F.col("phone").asc_nulls_last())
+        F.col("_raw_email").asc_nulls_last(), F.col("_raw_phone").asc_nulls_last())
     fields = ["full_name", "email", "phone", "signup_date"]
     same = None
     for f in fields:
@@ -66,3 +70,21 @@ def customer_scd2_history(raw: DataFrame, placeholder: str = EMAIL_PLACEHOLDER)
     following = Window.partitionBy("customer_id").orderBy("valid_from")
     return (versions.withColumn("valid_to", F.lead("valid_from").over(following))
                     .withColumn("is_current", F.col("valid_to").isNull()))
+
+
+SCD2_HISTORY_SQL = f"""
+WITH c AS (SELECT customer_id, full_name, COALESCE(email, '{EMAIL_PLACEHOLDER}') AS email,
+                  regexp_replace(phone, '\\P{{Nd}}', '', 'g') AS phone,
+                  {iso_parse_sql('signup_date')} AS signup_date, ingested_at, email AS raw_email, phone AS raw_phone
+           FROM raw_customers WHERE customer_id IS NOT NULL),
+o AS (SELECT *, row_number() OVER w AS rn, lag(full_name) OVER w AS pn, lag(email) OVER w AS pe,
+             lag(phone) OVER w AS pp, lag(signup_date) OVER w AS ps
+      FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY ingested_at, full_name NULLS LAST,
+                                                     raw_email NULLS LAST, raw_phone NULLS LAST)),
+v AS (SELECT customer_id, full_name, email, phone, signup_date, ingested_at AS valid_from FROM o
+      WHERE rn = 1 OR full_name IS DISTINCT FROM pn OR email IS DISTINCT FROM pe
+         OR phone IS DISTINCT FROM pp OR signup_date IS DISTINCT FROM ps)
+SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) IS NULL AS is_current
+FROM v
+"""

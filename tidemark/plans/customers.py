@@ -66,8 +66,9 @@ def clean_customers(raw: DataFrame, placeholder: str = EMAIL_PLACEHOLDER) -> Dat
     return standardise(latest, placeholder)
 
 
-# Reference SQL (DuckDB) for the dimension, over the view raw_customers.
-CLEAN_CUSTOMERS_SQL = f"""
+def clean_customers_sql(source: str = "raw_customers") -> str:
+    """Reference SQL (DuckDB) for the dimension over ``source``."""
+    return f"""
 SELECT customer_id, full_name, COALESCE(email, '{EMAIL_PLACEHOLDER}') AS email,
        regexp_replace(phone, '\\P{{Nd}}', '', 'g') AS phone, signup_date, ingested_at
 FROM (
@@ -75,7 +76,10 @@ FROM (
            PARTITION BY customer_id
            ORDER BY signup_date DESC NULLS LAST, full_name ASC NULLS LAST, email ASC NULLS LAST,
                     phone ASC NULLS LAST, ingested_at DESC NULLS LAST) AS rn
-  FROM (SELECT * REPLACE ({iso_parse_sql('signup_date')} AS signup_date) FROM raw_customers) p
+  FROM (SELECT * REPLACE ({iso_parse_sql('signup_date')} AS signup_date) FROM {source}) p
 ) ranked
 WHERE rn = 1
 """
+
+
+CLEAN_CUSTOMERS_SQL = clean_customers_sql()

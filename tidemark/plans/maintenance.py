@@ -26,6 +26,13 @@ def write_fact_by_month(fact: DataFrame, path: str) -> None:
     replace_table(with_month(fact), path, [MONTH])
 
 
+def read_fact_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """The month-partitioned fact; ``order_month`` stays text (Spark would
+    otherwise infer ``2023-03`` partition values as dates)."""
+    stored = spark.read.parquet(path)
+    return spark.read.schema(stored.schema[:-1].add(MONTH, "string")).parquet(path)
+
+
 def replace_fact_months(fact: DataFrame, path: str, months: Column) -> None:
     """Overwrite only the month partitions selected by ``months`` (a boolean
     expression over ``order_month``) with the rows of ``fact``."""

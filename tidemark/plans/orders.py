@@ -98,17 +98,21 @@ def quarantine_invalid_orders(orders: DataFrame) -> DataFrame:
     return orders.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull())
 
 
-# Reference SQL (DuckDB) for the fact, over the views raw_orders and exchange_rates.
-CLEAN_ORDERS_SQL = f"""
+def clean_orders_sql(source: str = "raw_orders") -> str:
+    """Reference SQL (DuckDB) for the fact over ``source`` and exchange_rates."""
+    return f"""
 SELECT o.order_id, o.customer_id, o.order_date, o.total_amount, o.currency, o.status, o.ingested_at,
        round_even(o.total_amount * (CASE WHEN r.rate IS NULL OR isnan(r.rate) THEN {DEFAULT_RATE}::DOUBLE
                                           ELSE r.rate END) * 10000.0::DOUBLE, 0) / 10000.0::DOUBLE AS usd_amount
 FROM (SELECT * REPLACE ({iso_parse_sql('order_date')} AS order_date)
-      FROM raw_orders WHERE total_amount > 0 AND NOT isnan(total_amount)) o
+      FROM {source} WHERE total_amount > 0 AND NOT isnan(total_amount)) o
 LEFT JOIN (SELECT currency AS rc, {iso_parse_sql('date')} AS rd, rate_to_usd AS rate FROM exchange_rates) r
   ON o.currency IS NOT DISTINCT FROM r.rc AND o.order_date IS NOT DISTINCT FROM r.rd
 """
 
+
+CLEAN_ORDERS_SQL = clean_orders_sql()
+
 # Reference SQL (DuckDB) for the quarantine.
 QUARANTINE_INVALID_ORDERS_SQL = """
 SELECT *, CASE WHEN total_amount IS NULL THEN 'null_amount' WHEN isnan(total_amount) THEN 'nan_amount'
