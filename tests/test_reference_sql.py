@@ -75,3 +75,13 @@ def test_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     source = data_dir(folder)
     assert_same_rows(job(spark, source), duck(source), sql, ordered=name in ORDERED)
+
+
+def test_data_quality_audit_counts_each_check(spark):
+    source = data_dir("sf0.01")
+    con = duck(source)
+    got = {r.check_name: r.result_rows for r in jobs.data_quality_audit(spark, source).collect()}
+    assert set(got) == set(audit.CHECKS)
+    for name in audit.CHECKS:
+        sql = getattr(audit, f"{name.upper()}_SQL")
+        assert got[name] == con.execute(f"SELECT COUNT(*) FROM ({sql})").fetchone()[0], name

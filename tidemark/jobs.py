@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import audit, customer_history as history, customers as cust, etl
-from tidemark.plans import estimates, maintenance, order_reports, order_versions as versions
+from tidemark.plans import estimates, identity, maintenance, order_reports, order_versions as versions
 from tidemark.plans import orders as ords, reports, revenue
 from tidemark.functions import utc_day
 from tidemark.session import new_output_dir
@@ -158,8 +158,14 @@ def audit_status_distribution(spark, source_dir):
 
 
 def data_quality_audit(spark, source_dir):
-    """Row counts of the twelve checks; see :func:`data_quality_checks` for the sets."""
-    return audit.audit_result_counts(data_quality_checks(spark, source_dir))
+    """Run the twelve checks, write each result set under its own name in a
+    fresh folder, and return the row count of each written set."""
+    root = new_output_dir(spark, "data_quality_audit")
+    written = {}
+    for name, result in data_quality_checks(spark, source_dir).items():
+        replace_table(result, f"{root}/{name}")
+        written[name] = spark.read.parquet(f"{root}/{name}")
+    return audit.audit_result_counts(written)
 
 
 def data_quality_checks(spark, source_dir) -> dict[str, DataFrame]:
@@ -512,3 +518,8 @@ SELECT customer_id, COUNT(order_id) AS order_rows,
        CAST(ROUND(SUM(CAST(usd_amount AS DECIMAL(38,4))), 2) AS DOUBLE) AS value_usd
 FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
+
+
+def identity_resolution_components(spark, source_dir):
+    """Customer ids grouped into people by shared emails and phones."""
+    return identity.identity_resolution_components(read_customers(spark, source_dir))
