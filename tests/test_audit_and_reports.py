@@ -76,3 +76,15 @@ def test_rolling_revenue_fills_gaps(spark):
     assert got[dt.date(2023, 1, 30)] == (0.0, 15.0)
     assert got[dt.date(2023, 1, 31)] == (0.0, 5.0)
     assert got[dt.date(2023, 2, 15)] == (1.0, 1.0)
+
+
+def test_rate_coverage_sums_to_rates_defaulted(spark):
+    from tidemark.plans.etl import etl_run_metrics
+    from tidemark.plans.orders import audit_rate_coverage
+    from tidemark.sources import read_customers, read_orders, read_rates
+    from tests.conftest import data_dir
+    source = data_dir("odd")
+    o, r = read_orders(spark, source), read_rates(spark, source)
+    total = audit_rate_coverage(o, r).agg(F.sum("order_rows")).first()[0]
+    metrics = {m.metric: m.value for m in etl_run_metrics(read_customers(spark, source), o, r).collect()}
+    assert total == metrics["rates_defaulted"]

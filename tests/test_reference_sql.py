@@ -51,6 +51,7 @@ CASES = {
     "audit_unparseable_dates": (jobs.audit_unparseable_dates, audit.AUDIT_UNPARSEABLE_DATES_SQL),
     "convert_to_usd_asof": (jobs.convert_to_usd_asof, orders.CONVERT_TO_USD_ASOF_SQL),
     "rfm_segments": (jobs.rfm_segments, reports.RFM_SEGMENTS_SQL),
+    "audit_rate_coverage": (jobs.audit_rate_coverage, orders.AUDIT_RATE_COVERAGE_SQL),
     "customer_snapshot_as_of": (jobs.customer_snapshot_as_of, jobs.CUSTOMER_SNAPSHOT_AS_OF_SQL),
     "upsert_customer_dimension": (jobs.upsert_customer_dimension, jobs.UPSERT_CUSTOMER_DIMENSION_SQL),
     "customer_scd2_history": (jobs.customer_scd2_history, jobs.CUSTOMER_SCD2_HISTORY_SQL),

@@ -209,6 +209,11 @@ def audit_rate_quality(spark, source_dir):
     return audit.audit_rate_quality(read_rates(spark, source_dir))
 
 
+def audit_rate_coverage(spark, source_dir):
+    """Why valid orders fell back to the default rate."""
+    return ords.audit_rate_coverage(read_orders(spark, source_dir), read_rates(spark, source_dir))
+
+
 def audit_unparseable_dates(spark, source_dir):
     """Present date texts that do not parse, in all three feeds."""
     return audit.audit_unparseable_dates(read_customers(spark, source_dir),

@@ -57,17 +57,19 @@ def attach_rates(orders: DataFrame, rates: DataFrame,
                  max_broadcast_rows: int | None = None) -> DataFrame:
     """Valid orders with parsed dates and every matching rate.
 
-    Adds ``_rate`` (NULL when unmatched) and ``_defaulted`` (the default rate
-    applies).  Orders must already be filtered to positive amounts.
+    Adds ``_rate`` (NULL when unmatched), ``_matched`` (a rate row matched)
+    and ``_defaulted`` (the default rate applies).  Orders must already be
+    filtered to positive amounts.
     """
     parsed = orders.withColumn("order_date", parse_timestamp("order_date"))
-    lookup = prepared_rates(rates)
+    lookup = prepared_rates(rates).withColumn("_matched", F.lit(True))
     lookup = (bounded_broadcast(lookup) if max_broadcast_rows is None
               else bounded_broadcast(lookup, max_broadcast_rows))
     cond = (F.col("currency").eqNullSafe(F.col("_rate_currency"))
             & F.col("order_date").eqNullSafe(F.col("_rate_date")))
     return (parsed.join(lookup, cond, "left")
                   .drop("_rate_currency", "_rate_date")
+                  .withColumn("_matched", F.coalesce("_matched", F.lit(False)))
                   .withColumn("_defaulted", ~usable_rate(F.col("_rate"))))
 
 
@@ -75,7 +77,7 @@ def convert_currency(matched: DataFrame, default_rate: float = DEFAULT_RATE) ->
     """Add ``usd_amount`` and drop the rate helper columns."""
     rate = F.when(F.col("_defaulted"), F.lit(default_rate)).otherwise(F.col("_rate"))
     return (matched.withColumn("usd_amount", round_half_even(F.col("total_amount") * rate, 4))
-                   .drop("_rate", "_defaulted"))
+                   .drop("_rate", "_matched", "_defaulted"))
 
 
 def clean_orders(orders: DataFrame, rates: DataFrame, default_rate: float = DEFAULT_RATE,
@@ -85,6 +87,30 @@ def clean_orders(orders: DataFrame, rates: DataFrame, default_rate: float = DEFA
                             default_rate)
 
 
+def default_reason(known_currency: Column) -> Column:
+    """Why a converted order fell back to the default rate (first that applies)."""
+    return (F.when(F.col("currency").isNull(), F.lit("null_currency"))
+             .when(~known_currency, F.lit("unknown_currency"))
+             .when(F.col("order_date").isNull(), F.lit("null_order_date"))
+             .when(~F.col("_matched"), F.lit("no_rate_that_day"))
+             .otherwise(F.lit("null_or_nan_rate")))
+
+
+def audit_rate_coverage(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Fact rows given the default rate, per stored currency and reason.
+
+    The rows come from the same rate match as the fact, so they sum to the
+    ``rates_defaulted`` metric.  The set of currencies that have any rate is
+    as small as the rate table and is broadcast after a size check.
+    """
+    known = (rates.where(F.col("currency").isNotNull()).select(F.col("currency").alias("_known")).distinct()
+                  .withColumn("_is_known", F.lit(True)))
+    defaulted = attach_rates(keep_positive(orders), rates).where(F.col("_defaulted"))
+    flagged = defaulted.join(bounded_broadcast(known), F.col("currency") == F.col("_known"), "left")
+    return (flagged.groupBy("currency", default_reason(F.col("_is_known").isNotNull()).alias("reason"))
+                   .agg(F.count(F.lit(1)).alias("order_rows")))
+
+
 def reject_reason() -> Column:
     """Why the fact rejects an order; NULL when it is kept."""
     amount = F.col("total_amount")
@@ -154,3 +180,23 @@ SELECT m.order_id, m.customer_id, m.order_date, m.total_amount, m.currency, m.st
          / 10000.0::DOUBLE AS usd_amount
 FROM m LEFT JOIN r ON r.rc IS NOT DISTINCT FROM m.currency AND r.rd = m.rate_date
 """
+
+
+# Reference SQL (DuckDB) for the fallback explanation.
+AUDIT_RATE_COVERAGE_SQL = f"""
+WITH o AS (SELECT * REPLACE ({iso_parse_sql('order_date')} AS order_date)
+           FROM raw_orders WHERE total_amount > 0 AND NOT isnan(total_amount)),
+r AS (SELECT currency AS rc, {iso_parse_sql('date')} AS rd, rate_to_usd AS rate FROM exchange_rates),
+j AS (SELECT o.currency, o.order_date, r.rc IS NOT NULL OR r.rd IS NOT NULL OR r.rate IS NOT NULL AS matched,
+             r.rate FROM o LEFT JOIN r
+        ON o.currency IS NOT DISTINCT FROM r.rc AND o.order_date IS NOT DISTINCT FROM r.rd)
+SELECT currency,
+       CASE WHEN currency IS NULL THEN 'null_currency'
+            WHEN currency NOT IN (SELECT currency FROM exchange_rates WHERE currency IS NOT NULL)
+              THEN 'unknown_currency'
+            WHEN order_date IS NULL THEN 'null_order_date'
+            WHEN NOT matched THEN 'no_rate_that_day'
+            ELSE 'null_or_nan_rate' END AS reason,
+       COUNT(*) AS order_rows
+FROM j WHERE rate IS NULL OR isnan(rate) GROUP BY 1, 2
+"""
