@@ -73,8 +73,8 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[st
     a replayed merge to be harmless.
     """
     if not table_exists(spark, path):
-        merged = combine(None, updates)
-        replace_table(merged.withColumn(BUCKET, bucket_of(keys, buckets)), path, [BUCKET])
+        merged = combine(None, updates).withColumn(BUCKET, bucket_of(keys, buckets))
+        replace_table(merged.repartition(F.col(BUCKET)), path, [BUCKET])
         return
     touched = sorted(r[0] for r in updates.select(bucket_of(keys, buckets).alias(BUCKET))
                      .distinct().collect())  # at most `buckets` small integers
@@ -82,7 +82,8 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[st
         return
     current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = combine(current, updates).withColumn(BUCKET, bucket_of(keys, buckets))
-    replace_table(merged, staging_dir, [BUCKET])
+    # One writer per bucket, so a merge adds one file per touched bucket.
+    replace_table(merged.repartition(F.col(BUCKET)), staging_dir, [BUCKET])
     overwrite_partitions(spark.read.parquet(staging_dir), path, [BUCKET])
 
 
