@@ -100,21 +100,22 @@ def run_etl(spark: SparkSession, customers: DataFrame, orders: DataFrame, rates:
     })
 
 
-def _metric_rows(df: DataFrame, step: str, metrics: dict[str, object]) -> DataFrame:
+def _metric_rows(df: DataFrame, metrics: dict[tuple[str, str], object]) -> DataFrame:
     """Aggregate ``df`` once and emit one ``(step, metric, value)`` row per metric."""
-    agg = df.agg(*[F.col(c).alias(name) if isinstance(c, str) else c.alias(name)
-                   for name, c in metrics.items()])
-    pairs = ", ".join(f"'{name}', CAST(`{name}` AS BIGINT)" for name in metrics)
-    return agg.selectExpr(f"'{step}' AS step", f"stack({len(metrics)}, {pairs}) AS (metric, value)")
+    names = [f"m{i}" for i in range(len(metrics))]
+    agg = df.agg(*[expr.alias(name) for name, expr in zip(names, metrics.values())])
+    pairs = ", ".join(f"'{step}', '{metric}', CAST(`{name}` AS BIGINT)"
+                      for name, (step, metric) in zip(names, metrics))
+    return agg.selectExpr(f"stack({len(metrics)}, {pairs}) AS (step, metric, value)")
 
 
 def etl_run_metrics(customers: DataFrame, orders: DataFrame, rates: DataFrame,
                     placeholder: str = EMAIL_PLACEHOLDER) -> DataFrame:
     """The ten run metrics as a lazy DataFrame, without writing anything.
 
-    Each input is aggregated once; the one-row results become
-    ``(step, metric, value)`` rows and are unioned.  The raw customer count
-    enters the deduplication metric as a scalar subquery.
+    Each input is aggregated once (four aggregations in all); the one-row
+    results become ``(step, metric, value)`` rows and are unioned.  The raw
+    customer count enters the deduplication metric as a scalar subquery.
     """
     parsed = parse_signup(customers)
     latest = keep_first(parsed, ["customer_id"], winner_order(parsed))
@@ -123,18 +124,17 @@ def etl_run_metrics(customers: DataFrame, orders: DataFrame, rates: DataFrame,
     positive = F.count(F.when(positive_amount(), 1))
     matched = attach_rates(orders.where(positive_amount()), rates)
     parts = [
-        _metric_rows(customers, "extract", {"customers_read": count}),
-        _metric_rows(orders, "extract", {"orders_read": count}),
-        _metric_rows(rates, "extract", {"rates_read": count}),
-        _metric_rows(latest, "transform_customers", {
-            "duplicates_removed": read - count,
-            "emails_filled": F.count(F.when(F.col("email").isNull(), 1))}),
-        _metric_rows(orders, "transform_orders", {
-            "orders_filtered": count - positive, "orders_remaining": positive}),
-        _metric_rows(matched, "transform_orders", {
-            "rates_defaulted": F.count(F.when(F.col("_defaulted"), 1))}),
-        _metric_rows(latest, "load", {"dim_rows_written": count}),
-        _metric_rows(matched, "load", {"fact_rows_written": count}),
+        _metric_rows(customers, {("extract", "customers_read"): count}),
+        _metric_rows(orders, {("extract", "orders_read"): count,
+                              ("transform_orders", "orders_filtered"): count - positive,
+                              ("transform_orders", "orders_remaining"): positive}),
+        _metric_rows(rates, {("extract", "rates_read"): count}),
+        _metric_rows(latest, {("transform_customers", "duplicates_removed"): read - count,
+                              ("transform_customers", "emails_filled"):
+                                  F.count(F.when(F.col("email").isNull(), 1)),
+                              ("load", "dim_rows_written"): count}),
+        _metric_rows(matched, {("transform_orders", "rates_defaulted"): F.count(F.when(F.col("_defaulted"), 1)),
+                               ("load", "fact_rows_written"): count}),
     ]
     out = parts[0]
     for part in parts[1:]:
