@@ -11,11 +11,12 @@ replayed or not, in any order - equals the winners over all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import iso_parse_sql
 from tidemark.operators import keep_first
+from tidemark.operators.ranking import with_next, with_previous
 from tidemark.plans.customers import EMAIL_PLACEHOLDER, clean_customers, parse_signup, standardise, winner_order
 from tidemark.sources.sinks import merge_into, read_bucketed
 
@@ -48,28 +49,39 @@ def dimension_from_state(spark: SparkSession, state_path: str,
 def customer_scd2_history(raw: DataFrame, placeholder: str = EMAIL_PLACEHOLDER) -> DataFrame:
     """Validity intervals of each customer's distinct cleaned versions.
 
-    Records of an id are taken in arrival order (ties by smallest name,
-    email, phone); a record opens a version when its cleaned name, email,
-    phone or signup differ from the record before it.  NULL ids are left out.
-    Ties in arrival time are broken on the raw name, email and phone.
+    Records of an id are taken in arrival order (ties by the smallest raw
+    name, email and phone); a record opens a version when its cleaned name,
+    email, phone or signup differ from the record before it.  NULL ids are
+    left out.
+
+    The records are put in one global order (id, arrival, tie-breakers) and
+    each is compared with its predecessor in that order, which belongs to the
+    same id unless the id changes there.  This needs no window partitioned by
+    id, so one id with a large share of all records is still spread over many
+    tasks.  Version ends are found the same way over the versions.
     """
     rows = (raw.where(F.col("customer_id").isNotNull())
-               .withColumn("_raw_email", F.col("email")).withColumn("_raw_phone", F.col("phone")))
+               .withColumn("_raw_email", F.col("email")).withColumn("_raw_phone", F.col("phone"))
+               .withColumn("_raw_signup", F.col("signup_date")))
     cleaned = standardise(parse_signup(rows), placeholder)
-    arrival = Window.partitionBy("customer_id").orderBy(
-        F.col("ingested_at").asc(), F.col("full_name").asc_nulls_last(),
-        F.col("_raw_email").asc_nulls_last(), F.col("_raw_phone").asc_nulls_last())
     fields = ["full_name", "email", "phone", "signup_date"]
-    same = None
+    arrival = [F.col("customer_id").asc(), F.col("ingested_at").asc(), F.col("full_name").asc_nulls_last(),
+               F.col("_raw_email").asc_nulls_last(), F.col("_raw_phone").asc_nulls_last(),
+               F.col("_raw_signup").asc_nulls_last()]
+    compared = with_previous(cleaned, arrival, ["customer_id", *fields])
+    same = F.col("_prev_customer_id").eqNullSafe(F.col("customer_id"))
     for f in fields:
-        eq = F.col(f).eqNullSafe(F.lag(f).over(arrival))
-        same = eq if same is None else same & eq
-    opens = cleaned.withColumn("_opens", F.row_number().over(arrival) == 1).withColumn(
-        "_opens", F.col("_opens") | ~same)
-    versions = opens.where("_opens").select("customer_id", *fields, F.col("ingested_at").alias("valid_from"))
-    following = Window.partitionBy("customer_id").orderBy("valid_from")
-    return (versions.withColumn("valid_to", F.lead("valid_from").over(following))
-                    .withColumn("is_current", F.col("valid_to").isNull()))
+        same = same & F.col(f"_prev_{f}").eqNullSafe(F.col(f))
+    versions = (compared.where(~same)
+                        .select("customer_id", *fields, F.col("ingested_at").alias("valid_from"),
+                                "_raw_email", "_raw_phone", "_raw_signup"))
+    version_order = [F.col("customer_id").asc(), F.col("valid_from").asc(), F.col("full_name").asc_nulls_last(),
+                     F.col("_raw_email").asc_nulls_last(), F.col("_raw_phone").asc_nulls_last(),
+                     F.col("_raw_signup").asc_nulls_last()]
+    ended = with_next(versions, version_order, ["customer_id", "valid_from"])
+    valid_to = F.when(F.col("_next_customer_id") == F.col("customer_id"), F.col("_next_valid_from"))
+    return ended.select("customer_id", *fields, "valid_from", valid_to.alias("valid_to"),
+                        valid_to.isNull().alias("is_current"))
 
 
 SCD2_HISTORY_SQL = f"""
