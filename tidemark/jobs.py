@@ -10,6 +10,7 @@ fresh folder under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,10 +162,12 @@ def data_quality_audit(spark, source_dir):
     """Run the twelve checks, write each result set under its own name in a
     fresh folder, and return the row count of each written set."""
     root = new_output_dir(spark, "data_quality_audit")
-    written = {}
-    for name, result in data_quality_checks(spark, source_dir).items():
-        replace_table(result, f"{root}/{name}")
-        written[name] = spark.read.parquet(f"{root}/{name}")
+    checks = data_quality_checks(spark, source_dir)
+    # The twelve writes are independent Spark jobs; submitting them together
+    # lets small checks fill the cluster while large ones run.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda item: replace_table(item[1], f"{root}/{item[0]}"), checks.items()))
+    written = {name: spark.read.parquet(f"{root}/{name}") for name in checks}
     return audit.audit_result_counts(written)
 
 

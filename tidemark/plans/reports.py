@@ -15,6 +15,7 @@ from tidemark.functions import days_between, exact_sum, month_label, round_half_
 from tidemark.functions.text import email_domain
 from tidemark.operators import distinct_count_by, skew_safe_join
 from tidemark.operators.ranking import equal_groups, global_row_number
+from tidemark.session import shared_dir
 from tidemark.plans.customers import CLEAN_CUSTOMERS_SQL
 from tidemark.plans.orders import CLEAN_ORDERS_SQL
 
@@ -277,6 +278,9 @@ def rfm_segments(dim: DataFrame, fact: DataFrame, groups: int = 5) -> DataFrame:
                .select("customer_id",
                        F.datediff(ref_day, F.col("_last_day")).cast("long").alias("recency_days"),
                        F.coalesce("frequency", F.lit(0)).alias("frequency"), "_monetary"))
+    # Each rank samples and rewrites its input; compute the customer figures once.
+    shared_dir(dim.sparkSession)
+    base = base.checkpoint(eager=True)
     total = base.select(F.count(F.lit(1))).scalar()
     cid = F.col("customer_id").asc()
     scored = global_row_number(base, [F.col("recency_days").desc(), cid], "_r")
