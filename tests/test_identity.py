@@ -72,3 +72,31 @@ def test_long_chain_and_hot_key(spark):
     got = {r.customer_id: (r.component_id, r.component_size) for r in identity_resolution_components(df).collect()}
     assert got == brute_force(rows)
     assert got[40] == (1, 40) and got[1299] == (1000, 300) and got[5000] == (5000, 1)
+
+
+def test_person_lifetime_value_sums_each_component(spark):
+    from decimal import Decimal, ROUND_HALF_UP
+
+    from tidemark import jobs
+    from tidemark.plans.reports import CLV_REPORT_SQL
+    from tests.conftest import duck
+    source = data_dir("sf0.01")
+    raw = read_customers(spark, source)
+    comp = brute_force([(r.customer_id, r.email, r.phone) for r in raw.collect()])
+    con = duck(source)
+    clv = con.execute(CLV_REPORT_SQL.replace("CAST(ROUND(v, 2) AS DOUBLE) AS lifetime_value_usd",
+                                             "v AS lifetime_value_usd")).fetchall()
+    want = {}
+    for cid, _, n, v, _ in clv:
+        if cid is None:
+            continue
+        person = comp[cid][0]
+        ids, orders, value = want.get(person, (0, 0, None))
+        value = v if value is None else (value if v is None else value + v)
+        want[person] = (ids + 1, orders + n, value)
+    got = {r.person_id: (r.customer_ids, r.total_orders_placed, r.lifetime_value_usd)
+           for r in jobs.person_lifetime_value(spark, source).collect()}
+    assert set(got) == set(want)
+    for person, (ids, orders, value) in want.items():
+        rounded = None if value is None else float(Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        assert got[person] == (ids, orders, rounded), person

@@ -531,3 +531,9 @@ FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id
 def identity_resolution_components(spark, source_dir):
     """Customer ids grouped into people by shared emails and phones."""
     return identity.identity_resolution_components(read_customers(spark, source_dir))
+
+
+def person_lifetime_value(spark, source_dir):
+    """Lifetime value per person, joining customer ids that share contacts."""
+    raw = read_customers(spark, source_dir)
+    return identity.person_lifetime_value(raw, cust.clean_customers(raw), _fact(spark, source_dir))

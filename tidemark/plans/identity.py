@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import digits_only, email_key
+from tidemark.functions import digits_only, email_key, month_label, round_half_up
 from tidemark.operators.components import component_sizes, connected_components
+from tidemark.operators.joins import skew_safe_join
 from tidemark.plans.customers import EMAIL_PLACEHOLDER
+from tidemark.plans.reports import customer_values
 
 MIN_PHONE_DIGITS = 10
 
@@ -37,3 +39,26 @@ def identity_resolution_components(raw: DataFrame) -> DataFrame:
     components = connected_components(nodes, contact_keys(raw), node="customer_id", key="key")
     return (component_sizes(components, node="customer_id")
             .select("customer_id", F.col("component").alias("component_id"), "component_size"))
+
+
+def person_lifetime_value(raw_customers: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Lifetime value per resolved person.
+
+    Customer ids that share an email or phone (transitively) are one person,
+    identified by the smallest id.  Per person: the number of ids, the valid
+    fact orders (with an order id) and the exact USD value of all ids, rounded
+    half away from zero (NULL when no id has an order), and the earliest
+    signup among the ids.  Values are summed per customer before they meet
+    the components, so no customer's orders move as rows.
+    """
+    people = identity_resolution_components(raw_customers).select("customer_id", "component_id")
+    values = customer_values(dim, fact).where(F.col("customer_id").isNotNull())
+    joined = skew_safe_join(values, people, ["customer_id"])
+    return (joined.groupBy(F.col("component_id").alias("person_id"))
+                  .agg(F.count(F.lit(1)).alias("customer_ids"),
+                       F.sum("total_orders_placed").cast("long").alias("total_orders_placed"),
+                       F.sum("value_exact").alias("_value"),
+                       F.min("signup_date").alias("first_signup"))
+                  .select("person_id", "customer_ids", "total_orders_placed",
+                          round_half_up("_value", 2).alias("lifetime_value_usd"),
+                          month_label("first_signup").alias("first_cohort")))
