@@ -396,9 +396,9 @@ def replace_fact_months(spark, source_dir):
     path = new_output_dir(spark, "replace_fact_months")
     maintenance.write_fact_by_month(ords.clean_orders(raw.where(F.col("ingested_at") < cut), rates), path)
     cut_day = utc_day(cut)
-    chosen = F.col(maintenance.MONTH).isin(F.date_format(cut_day, "yyyy-MM"),
-                                          F.date_format(F.add_months(cut_day, -1), "yyyy-MM"))
-    maintenance.replace_fact_months(ords.clean_orders(raw, rates), path, chosen)
+    chosen = spark.range(1).select(F.date_format(cut_day, "yyyy-MM"),
+                                   F.date_format(F.add_months(cut_day, -1), "yyyy-MM")).first()
+    maintenance.rebuild_fact_months(raw, rates, path, list(chosen))
     return maintenance.read_fact_by_month(spark, path)
 
 

@@ -39,6 +39,24 @@ def replace_fact_months(fact: DataFrame, path: str, months: Column) -> None:
     overwrite_partitions(with_month(fact).where(months), path, [MONTH])
 
 
+def rebuild_fact_months(orders: DataFrame, rates: DataFrame, path: str, months: list[str]) -> None:
+    """Recompute the fact for the ``YYYY-MM`` months listed and overwrite
+    exactly those partitions of the stored fact.
+
+    Only ISO text parses, and its first seven characters are its month, so
+    the raw orders are narrowed by a prefix filter that Parquet evaluates in
+    the scan; the exact month test on the parsed date follows.
+    """
+    if not months:
+        return
+    prefix = None
+    for month in months:
+        cond = F.col("order_date").startswith(month)
+        prefix = cond if prefix is None else prefix | cond
+    fact = clean_orders(orders.where(prefix), rates)
+    replace_fact_months(fact, path, F.col(MONTH).isin(*months))
+
+
 # ----------------------------------------------------- resumable append
 
 DAY_COLUMN = "_ingest_batch"
