@@ -129,3 +129,57 @@ def test_streams_restart_without_repeating_rows(spark):
     assert stream.read_clv_totals(spark, totals["sink"]).count() == \
         clean_orders(read_orders(spark, source), r).where("customer_id is not null") \
         .select("customer_id").distinct().count()
+
+
+def test_history_merges_equal_full_history_in_any_order(spark):
+    import datetime as dt
+    base = "customer_id bigint, full_name string, email string, phone string, signup_date string, " \
+           "ingested_at timestamp"
+    t = [dt.datetime(2023, 1, d) for d in range(1, 8)]
+    raw = spark.createDataFrame([
+        (1, "A", None, "555-0100", "2023-01-01", t[0]), (1, "A", None, "5550100", "2023-01-01", t[1]),
+        (1, "A", "a@x.test", "5550100", "2023-01-01", t[2]), (1, "A", None, "5550100", "2023-01-01", t[4]),
+        (2, "B", "b@x.test", None, "x", t[1]), (2, "B", "b@x.test", None, None, t[3]),
+        (None, "N", None, None, None, t[0])], base)
+    want = rows(history.customer_scd2_history(raw))
+    early, late = raw.where(F.col("ingested_at") < t[2]), raw.where(F.col("ingested_at") >= t[2])
+    for batches in ((early, late), (late, early), (early, late, late, early)):
+        root = new_output_dir(spark, "test_history")
+        for i, batch in enumerate(batches):
+            history.apply_history_batch(spark, f"{root}/h", batch, f"{root}/s/{i}", buckets=4)
+        assert rows(history.read_history(spark, f"{root}/h")) == want
+    versions = {(r.customer_id, r.valid_from): r for r in history.customer_scd2_history(raw).collect()}
+    assert sorted(k for k in versions if k[0] == 1) == [(1, t[0]), (1, t[2]), (1, t[4])]
+    assert versions[(1, t[0])].valid_to == t[2] and versions[(1, t[4])].is_current
+
+
+def test_streams_pick_up_files_that_arrive_between_runs(spark):
+    source = data_dir("sf0.001")
+    from tidemark.sources import read_customers, read_orders, read_rates
+    raw, r = read_orders(spark, source), read_rates(spark, source)
+    cut = raw.select(F.expr("percentile_approx(unix_micros(ingested_at), 0.5)")).first()[0]
+    feed = new_output_dir(spark, "test_feed")
+    folders = stream.job_folders(spark, "test_stream_arrivals")
+    totals = stream.job_folders(spark, "test_stream_arrivals_totals")
+    parts = [raw.where(F.unix_micros("ingested_at") < cut), raw.where(F.unix_micros("ingested_at") >= cut)]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(feed)
+        stream.orders_to_fact(spark, feed, None, r, folders["sink"], folders["checkpoint"])
+        stream.clv_totals(spark, feed, None, r, totals["sink"], totals["checkpoint"], totals["staging"])
+    fact = clean_orders(raw, r)
+    assert rows(spark.read.parquet(folders["sink"])) == rows(fact)
+    want = (fact.where("customer_id is not null").groupBy("customer_id")
+                .agg(F.count("order_id").alias("order_rows"),
+                     F.round(F.sum(F.col("usd_amount").cast("decimal(38,4)")), 2).cast("double").alias("value_usd")))
+    assert rows(stream.read_clv_totals(spark, totals["sink"])) == rows(want)
+    customers_feed = new_output_dir(spark, "test_customer_feed")
+    dim_folders = stream.job_folders(spark, "test_stream_dim")
+    raw_c = read_customers(spark, source)
+    c_cut = raw_c.select(F.expr("percentile_approx(unix_micros(ingested_at), 0.5)")).first()[0]
+    # the newer half arrives first: an older record arriving late must not win
+    for part in (raw_c.where(F.unix_micros("ingested_at") >= c_cut), raw_c.where(F.unix_micros("ingested_at") < c_cut)):
+        part.coalesce(1).write.mode("append").parquet(customers_feed)
+        stream.customers_to_dimension(spark, customers_feed, None, dim_folders["sink"],
+                                      dim_folders["checkpoint"], dim_folders["staging"])
+    dim = history.dimension_from_state(spark, dim_folders["sink"])
+    assert rows(dim.select(*clean_customers(raw_c).columns)) == rows(clean_customers(raw_c))

@@ -370,10 +370,15 @@ def upsert_customer_dimension(spark, source_dir):
 
 
 def customer_scd2_history(spark, source_dir):
-    """Change history of every customer, written and read back."""
-    path = new_output_dir(spark, "customer_scd2_history")
-    replace_table(history.customer_scd2_history(read_customers(spark, source_dir)), path)
-    return spark.read.parquet(path)
+    """Change history of every customer: written from the first half of the
+    feed, then the second half merged in, closing versions that changed."""
+    raw = read_customers(spark, source_dir)
+    cut = _midpoint(raw)
+    root = new_output_dir(spark, "customer_scd2_history")
+    table = f"{root}/history"
+    history.apply_history_batch(spark, table, raw.where(F.col("ingested_at") < cut), f"{root}/staging/0")
+    history.apply_history_batch(spark, table, raw.where(F.col("ingested_at") >= cut), f"{root}/staging/1")
+    return history.read_history(spark, table)
 
 
 def upsert_order_fact_latest(spark, source_dir):

@@ -46,6 +46,51 @@ def dimension_from_state(spark: SparkSession, state_path: str,
     return standardise(read_bucketed(spark, state_path), placeholder)
 
 
+HISTORY_FIELDS = ["full_name", "email", "phone", "signup_date"]
+_TIE_BREAKERS = ["_raw_email", "_raw_phone", "_raw_signup"]
+
+
+def _history_rows(raw: DataFrame, placeholder: str) -> DataFrame:
+    """Cleaned records with the raw values that break arrival ties."""
+    rows = (raw.where(F.col("customer_id").isNotNull())
+               .withColumn("_raw_email", F.col("email")).withColumn("_raw_phone", F.col("phone"))
+               .withColumn("_raw_signup", F.col("signup_date").cast("string")))
+    return standardise(parse_signup(rows), placeholder).select(
+        "customer_id", *HISTORY_FIELDS, "ingested_at", *_TIE_BREAKERS)
+
+
+def _arrival(time: str) -> list[Column]:
+    return [F.col("customer_id").asc(), F.col(time).asc(), F.col("full_name").asc_nulls_last(),
+            *[F.col(c).asc_nulls_last() for c in _TIE_BREAKERS]]
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """Versions with hidden tie-break columns from cleaned records.
+
+    The records are put in one global order (id, arrival, tie-breakers) and
+    each is compared with its predecessor in that order, which belongs to the
+    same id unless the id changes there.  No window is partitioned by id, so
+    one id with a large share of all records is still spread over many tasks.
+    Version ends are found the same way over the versions.
+    """
+    compared = with_previous(rows, _arrival("ingested_at"), ["customer_id", *HISTORY_FIELDS])
+    same = F.col("_prev_customer_id").eqNullSafe(F.col("customer_id"))
+    for f in HISTORY_FIELDS:
+        same = same & F.col(f"_prev_{f}").eqNullSafe(F.col(f))
+    opened = (compared.where(~same)
+                      .select("customer_id", *HISTORY_FIELDS, F.col("ingested_at").alias("valid_from"),
+                              *_TIE_BREAKERS))
+    ended = with_next(opened, _arrival("valid_from"), ["customer_id", "valid_from"])
+    valid_to = F.when(F.col("_next_customer_id") == F.col("customer_id"), F.col("_next_valid_from"))
+    return ended.select("customer_id", *HISTORY_FIELDS, "valid_from", valid_to.alias("valid_to"),
+                        valid_to.isNull().alias("is_current"), *_TIE_BREAKERS)
+
+
+def public_history(history: DataFrame) -> DataFrame:
+    """A history without its hidden tie-break columns."""
+    return history.drop(*_TIE_BREAKERS)
+
+
 def customer_scd2_history(raw: DataFrame, placeholder: str = EMAIL_PLACEHOLDER) -> DataFrame:
     """Validity intervals of each customer's distinct cleaned versions.
 
@@ -53,35 +98,35 @@ def customer_scd2_history(raw: DataFrame, placeholder: str = EMAIL_PLACEHOLDER)
     name, email and phone); a record opens a version when its cleaned name,
     email, phone or signup differ from the record before it.  NULL ids are
     left out.
+    """
+    return public_history(_versions(_history_rows(raw, placeholder)))
 
-    The records are put in one global order (id, arrival, tie-breakers) and
-    each is compared with its predecessor in that order, which belongs to the
-    same id unless the id changes there.  This needs no window partitioned by
-    id, so one id with a large share of all records is still spread over many
-    tasks.  Version ends are found the same way over the versions.
+
+def apply_history_batch(spark: SparkSession, history_path: str, batch: DataFrame, staging_dir: str,
+                        placeholder: str = EMAIL_PLACEHOLDER, buckets: int = 64) -> None:
+    """Merge a batch of raw customer records into the stored history.
+
+    Only the ids of the batch's key buckets are recomputed, from their stored
+    versions plus the new records: a record that left no version equals the
+    version before it, so the versions stand in for all earlier records.  A
+    changed record closes the open version and opens a new one; a late record
+    lands in its place in arrival order.  Merging the same batch again changes
+    nothing.
     """
-    rows = (raw.where(F.col("customer_id").isNotNull())
-               .withColumn("_raw_email", F.col("email")).withColumn("_raw_phone", F.col("phone"))
-               .withColumn("_raw_signup", F.col("signup_date")))
-    cleaned = standardise(parse_signup(rows), placeholder)
-    fields = ["full_name", "email", "phone", "signup_date"]
-    arrival = [F.col("customer_id").asc(), F.col("ingested_at").asc(), F.col("full_name").asc_nulls_last(),
-               F.col("_raw_email").asc_nulls_last(), F.col("_raw_phone").asc_nulls_last(),
-               F.col("_raw_signup").asc_nulls_last()]
-    compared = with_previous(cleaned, arrival, ["customer_id", *fields])
-    same = F.col("_prev_customer_id").eqNullSafe(F.col("customer_id"))
-    for f in fields:
-        same = same & F.col(f"_prev_{f}").eqNullSafe(F.col(f))
-    versions = (compared.where(~same)
-                        .select("customer_id", *fields, F.col("ingested_at").alias("valid_from"),
-                                "_raw_email", "_raw_phone", "_raw_signup"))
-    version_order = [F.col("customer_id").asc(), F.col("valid_from").asc(), F.col("full_name").asc_nulls_last(),
-                     F.col("_raw_email").asc_nulls_last(), F.col("_raw_phone").asc_nulls_last(),
-                     F.col("_raw_signup").asc_nulls_last()]
-    ended = with_next(versions, version_order, ["customer_id", "valid_from"])
-    valid_to = F.when(F.col("_next_customer_id") == F.col("customer_id"), F.col("_next_valid_from"))
-    return ended.select("customer_id", *fields, "valid_from", valid_to.alias("valid_to"),
-                        valid_to.isNull().alias("is_current"))
+    def combine(current, updates):
+        rows = _history_rows(updates, placeholder)
+        if current is not None:
+            rows = current.select("customer_id", *HISTORY_FIELDS, F.col("valid_from").alias("ingested_at"),
+                                  *_TIE_BREAKERS).unionByName(rows)
+        return _versions(rows)
+
+    merge_into(spark, history_path, batch.where(F.col("customer_id").isNotNull()), ["customer_id"],
+               combine, staging_dir, buckets)
+
+
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The stored history as readers see it."""
+    return public_history(read_bucketed(spark, history_path))
 
 
 SCD2_HISTORY_SQL = f"""
