@@ -52,6 +52,8 @@ CASES = {
     "convert_to_usd_asof": (jobs.convert_to_usd_asof, orders.CONVERT_TO_USD_ASOF_SQL),
     "rfm_segments": (jobs.rfm_segments, reports.RFM_SEGMENTS_SQL),
     "audit_rate_coverage": (jobs.audit_rate_coverage, orders.AUDIT_RATE_COVERAGE_SQL),
+    "order_status_transitions": (jobs.order_status_transitions, order_reports.ORDER_STATUS_TRANSITIONS_SQL),
+    "rate_gap_days": (jobs.rate_gap_days, order_reports.RATE_GAP_DAYS_SQL),
     "customer_snapshot_as_of": (jobs.customer_snapshot_as_of, jobs.CUSTOMER_SNAPSHOT_AS_OF_SQL),
     "upsert_customer_dimension": (jobs.upsert_customer_dimension, jobs.UPSERT_CUSTOMER_DIMENSION_SQL),
     "customer_scd2_history": (jobs.customer_scd2_history, jobs.CUSTOMER_SCD2_HISTORY_SQL),

@@ -311,6 +311,16 @@ def customer_order_share(spark, source_dir):
     return order_reports.customer_order_share(read_orders(spark, source_dir))
 
 
+def order_status_transitions(spark, source_dir):
+    """Status changes between deliveries of one order, per month."""
+    return order_reports.order_status_transitions(read_orders(spark, source_dir))
+
+
+def rate_gap_days(spark, source_dir):
+    """Weekdays on which a currency has no usable rate."""
+    return order_reports.rate_gap_days(read_rates(spark, source_dir))
+
+
 def late_orders_report(spark, source_dir):
     """Orders ingested more than three days after they were placed."""
     return order_reports.late_orders_report(read_orders(spark, source_dir))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import epoch_micros_ltz, epoch_micros_ntz, month_label, parse_timestamp
+from tidemark.functions import epoch_micros_ltz, epoch_micros_ntz, month_label, parse_timestamp, utc_day
+from tidemark.operators.ranking import with_previous
 from tidemark.functions.dates import MICROS_PER_DAY, iso_parse_sql
 
 
@@ -63,3 +64,66 @@ SELECT * FROM (
   FROM raw_orders) t
 WHERE order_date IS NOT NULL AND days_late > 3
 """
+
+
+def order_status_transitions(orders: DataFrame) -> DataFrame:
+    """Status changes between consecutive deliveries of one order, per month.
+
+    Over distinct raw rows with a non-NULL order id, each order's deliveries
+    are taken in arrival order (ties by status, amount and the other columns;
+    NULLs last).  Every delivery whose status differs from the delivery before
+    it (NULL counting as a value) is one transition, counted in the UTC month
+    of its arrival.  The predecessor comes from a global order joined on row
+    number, so an order delivered very many times does not sit in one task.
+    """
+    columns = ["order_id", "customer_id", "order_date", "total_amount", "currency", "status", "ingested_at"]
+    rows = orders.where(F.col("order_id").isNotNull()).select(*columns).distinct()
+    order = [F.col("order_id").asc(), F.col("ingested_at").asc()] + \
+            [F.col(c).asc_nulls_last() for c in ("status", "total_amount", "customer_id", "order_date", "currency")]
+    paired = with_previous(rows, order, ["order_id", "status"])
+    changed = (F.col("_prev_order_id") == F.col("order_id")) & ~F.col("_prev_status").eqNullSafe(F.col("status"))
+    return (paired.where(changed)
+                  .groupBy(F.date_format(utc_day("ingested_at"), "yyyy-MM").alias("change_month"),
+                           F.col("_prev_status").alias("from_status"), F.col("status").alias("to_status"))
+                  .agg(F.count(F.lit(1)).alias("transitions")))
+
+
+def rate_gap_days(rates: DataFrame) -> DataFrame:
+    """Weekdays without a usable rate, per currency, inside the span from the
+    currency's first to its last usable rate day.
+
+    A usable rate has a currency, a parseable date and a rate that is neither
+    NULL nor NaN.  The calendar has one row per currency and day, so it grows
+    with the rate span and not with the order volume.
+    """
+    rate = F.col("rate_to_usd")
+    usable = (rates.where(F.col("currency").isNotNull() & rate.isNotNull() & ~F.isnan(rate))
+                   .select("currency", F.to_date(parse_timestamp("date")).alias("day"))
+                   .where(F.col("day").isNotNull()).distinct())
+    calendar = (usable.groupBy("currency").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
+                      .select("currency", F.explode(F.sequence("_lo", "_hi")).alias("gap_day"))
+                      .where(~F.dayofweek("gap_day").isin(1, 7)))
+    return calendar.join(usable.withColumnRenamed("day", "gap_day"), ["currency", "gap_day"], "left_anti")
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT order_id, customer_id, order_date, total_amount, currency, status, ingested_at
+           FROM raw_orders WHERE order_id IS NOT NULL),
+p AS (SELECT *, lag(status) OVER w AS prev_status, row_number() OVER w AS rn FROM d
+      WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at, status NULLS LAST, total_amount NULLS LAST,
+                   customer_id NULLS LAST, order_date NULLS LAST, currency NULLS LAST))
+SELECT strftime(make_timestamp(epoch_us(ingested_at)), '%Y-%m') AS change_month, prev_status AS from_status,
+       status AS to_status, COUNT(*) AS transitions
+FROM p WHERE rn > 1 AND prev_status IS DISTINCT FROM status GROUP BY 1, 2, 3
+"""
+
+RATE_GAP_DAYS_SQL = f"""
+WITH u AS (SELECT DISTINCT currency, CAST({iso_parse_sql('date')} AS DATE) AS day FROM exchange_rates
+           WHERE currency IS NOT NULL AND rate_to_usd IS NOT NULL AND NOT isnan(rate_to_usd)
+             AND {iso_parse_sql('date')} IS NOT NULL),
+c AS (SELECT currency, CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS gap_day
+      FROM u GROUP BY currency)
+SELECT currency, gap_day FROM c
+WHERE dayofweek(gap_day) NOT IN (0, 6)
+  AND NOT EXISTS (SELECT 1 FROM u WHERE u.currency = c.currency AND u.day = c.gap_day)
+"""
