@@ -1,12 +1,12 @@
-"""As-of lookup: for each fact row, the latest reference row at or before
-its time, among reference rows with the same key.
+"""As-of lookup: for each fact row, the latest lookup row at or before
+its time, among lookup rows with the same key.
 
 Spark has no as-of join.  Partitioning by key and sorting by time would put a
 hot key (a third of all orders may be in one currency) into one task, so the
 lookup side is expanded instead: for every key and every calendar day of the
-reference span, the candidate times are the latest reference time before that
-day plus the reference times on that day.  That table has one row per key and
-day, so its size is set by the reference span and not by the fact volume, and
+lookup span, the candidate times are the latest lookup time before that
+day plus the lookup times on that day.  That table has one row per key and
+day, so its size is set by the lookup span and not by the fact volume, and
 it is broadcast after a size check.  Each fact row then finds its candidates
 with an equi-join on (key, day) and picks the latest one not after its own
 time with an array expression - no shuffle of the fact side at all.
@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 from tidemark.operators.joins import bounded_broadcast
 
 
-def asof_candidates(reference: DataFrame, key: str, time: str) -> DataFrame:
-    """Per (key, day) the candidate reference times: the latest before the
-    day and those on the day.  Days run from the key's first reference day to
-    one past the last reference day overall, so later facts find the final
-    reference time of their key."""
-    times = reference.where(F.col(time).isNotNull()).select(key, time).distinct()
+def asof_candidates(lookup: DataFrame, key: str, time: str) -> DataFrame:
+    """Per (key, day) the candidate lookup times: the latest before the
+    day and those on the day.  Days run from the key's first lookup day to
+    one past the last lookup day overall, so later facts find the final
+    lookup time of their key."""
+    times = lookup.where(F.col(time).isNotNull()).select(key, time).distinct()
     per_day = (times.groupBy(key, F.to_date(time).alias("_day"))
                     .agg(F.collect_list(time).alias("_same_day"), F.max(time).alias("_day_max")))
-    # Every key's calendar runs to one day past the last reference day of any
+    # Every key's calendar runs to one day past the last lookup day of any
     # key, the day that later facts are clamped to.
     end = F.date_add(per_day.select(F.max("_day")).scalar(), 1)
     span = per_day.groupBy(key).agg(F.min("_day").alias("_lo"))
@@ -44,16 +44,16 @@ def asof_candidates(reference: DataFrame, key: str, time: str) -> DataFrame:
     return with_prev.select(key, "_day", candidates.alias("_candidates")).where(F.size("_candidates") > 0)
 
 
-def asof_join(facts: DataFrame, reference: DataFrame, fact_key: str, fact_time: str,
-              ref_key: str, ref_time: str, matched_time: str = "matched_time") -> DataFrame:
+def asof_join(facts: DataFrame, lookup: DataFrame, fact_key: str, fact_time: str,
+              lookup_key: str, lookup_time: str, matched_time: str = "matched_time") -> DataFrame:
     """Left as-of join, keys compared with NULL equal to NULL.
 
-    Adds ``matched_time`` (the latest reference time <= the fact time, NULL if
-    none) and then every reference column of the rows at that time: a fact
-    row repeats once per reference row sharing the matched time.
+    Adds ``matched_time`` (the latest lookup time <= the fact time, NULL if
+    none) and then every lookup column (prefixed ``_lookup_``) of the rows at
+    that time: a fact row repeats once per lookup row sharing the matched time.
     """
-    cands = asof_candidates(reference, ref_key, ref_time).withColumnRenamed(ref_key, "_cand_key")
-    last_day = F.date_add(reference.select(F.max(F.to_date(ref_time))).scalar(), 1)
+    cands = asof_candidates(lookup, lookup_key, lookup_time).withColumnRenamed(lookup_key, "_cand_key")
+    last_day = F.date_add(lookup.select(F.max(F.to_date(lookup_time))).scalar(), 1)
     fact_day = F.least(F.to_date(F.col(fact_time)), last_day)
     keyed = facts.withColumn("_fact_day", fact_day)
     with_cands = keyed.join(
@@ -62,9 +62,9 @@ def asof_join(facts: DataFrame, reference: DataFrame, fact_key: str, fact_time:
     picked = (with_cands
               .withColumn(matched_time, F.array_max(F.filter("_candidates", lambda t: t <= F.col(fact_time))))
               .drop("_cand_key", "_day", "_candidates", "_fact_day"))
-    ref = reference.select(*[F.col(c).alias(f"_ref_{c}") for c in reference.columns])
+    lookup_rows = lookup.select(*[F.col(c).alias(f"_lookup_{c}") for c in lookup.columns])
     joined = picked.join(
-        bounded_broadcast(ref),
-        F.col(fact_key).eqNullSafe(F.col(f"_ref_{ref_key}")) & (F.col(matched_time) == F.col(f"_ref_{ref_time}")),
-        "left")
-    return joined.drop(f"_ref_{ref_key}", f"_ref_{ref_time}")
+        bounded_broadcast(lookup_rows),
+        F.col(fact_key).eqNullSafe(F.col(f"_lookup_{lookup_key}"))
+        & (F.col(matched_time) == F.col(f"_lookup_{lookup_time}")), "left")
+    return joined.drop(f"_lookup_{lookup_key}", f"_lookup_{lookup_time}")

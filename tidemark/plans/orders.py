@@ -160,10 +160,10 @@ def convert_to_usd_asof(orders: DataFrame, rates: DataFrame,
                    .select("currency", parse_timestamp("date").alias("rate_date"), "rate_to_usd")
                    .where(F.col("rate_date").isNotNull()))
     joined = asof_join(valid, usable, "currency", "order_date", "currency", "rate_date", "rate_date")
-    rate = F.coalesce(F.col("_ref_rate_to_usd"), F.lit(default_rate))
+    rate = F.coalesce(F.col("_lookup_rate_to_usd"), F.lit(default_rate))
     return (joined.withColumn("rate_applied", rate)
                   .withColumn("usd_amount", round_half_even(F.col("total_amount") * rate, 4))
-                  .drop("_ref_rate_to_usd"))
+                  .drop("_lookup_rate_to_usd"))
 
 
 # Reference SQL (DuckDB) for the as-of conversion: a correlated latest-date lookup.
