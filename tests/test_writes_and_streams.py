@@ -51,7 +51,7 @@ def test_customer_merges_are_idempotent_and_order_free(spark):
         root = new_output_dir(spark, "test_upsert")
         for i, batch in enumerate(batches):
             history.upsert_customers(spark, f"{root}/state", batch, f"{root}/staging/{i}", buckets=4)
-        assert rows(history.dimension_from_state(spark, f"{root}/state").select(*clean_customers(raw).columns)) == want
+        assert rows(history.read_dimension(spark, f"{root}/state").select(*clean_customers(raw).columns)) == want
 
 
 def test_order_versions_keep_latest_and_drop_invalid_latest(spark):
@@ -67,9 +67,12 @@ def test_order_versions_keep_latest_and_drop_invalid_latest(spark):
     early = raw.where(F.col("ingested_at") < t[1])
     root = new_output_dir(spark, "test_versions")
     for i, batch in enumerate((late_first, early, early)):
-        order_versions.upsert_order_versions(spark, f"{root}/state", batch, f"{root}/staging/{i}", buckets=4)
-    fact = order_versions.fact_from_versions(spark, f"{root}/state", rates(spark, []))
+        order_versions.upsert_order_versions(spark, f"{root}/fact", batch, rates(spark, []),
+                                             f"{root}/staging/{i}", buckets=4)
+    fact = order_versions.read_fact(spark, f"{root}/fact")
     assert [(r.order_id, r.status) for r in fact.collect()] == [(1, "COMPLETED")]
+    assert fact.columns == ["order_id", "customer_id", "order_date", "total_amount", "currency", "status",
+                            "ingested_at", "usd_amount"]
 
 
 def test_incremental_append_resumes_without_loss_or_repeats(spark):
@@ -181,5 +184,5 @@ def test_streams_pick_up_files_that_arrive_between_runs(spark):
         part.coalesce(1).write.mode("append").parquet(customers_feed)
         stream.customers_to_dimension(spark, customers_feed, None, dim_folders["sink"],
                                       dim_folders["checkpoint"], dim_folders["staging"])
-    dim = history.dimension_from_state(spark, dim_folders["sink"])
+    dim = history.read_dimension(spark, dim_folders["sink"])
     assert rows(dim.select(*clean_customers(raw_c).columns)) == rows(clean_customers(raw_c))

@@ -373,10 +373,10 @@ def upsert_customer_dimension(spark, source_dir):
     raw = read_customers(spark, source_dir)
     cut = _midpoint(raw)
     root = new_output_dir(spark, "upsert_customer_dimension")
-    state = f"{root}/state"
-    history.upsert_customers(spark, state, raw.where(F.col("ingested_at") < cut), f"{root}/staging/0")
-    history.upsert_customers(spark, state, raw.where(F.col("ingested_at") >= cut), f"{root}/staging/1")
-    return history.dimension_from_state(spark, state)
+    table = f"{root}/dim_customers"
+    history.upsert_customers(spark, table, raw.where(F.col("ingested_at") < cut), f"{root}/staging/0")
+    history.upsert_customers(spark, table, raw.where(F.col("ingested_at") >= cut), f"{root}/staging/1")
+    return history.read_dimension(spark, table)
 
 
 def customer_scd2_history(spark, source_dir):
@@ -394,13 +394,15 @@ def customer_scd2_history(spark, source_dir):
 def upsert_order_fact_latest(spark, source_dir):
     """Fact of latest order versions: first half of the feed, then the second
     half merged in place."""
-    raw = read_orders(spark, source_dir)
+    raw, rates = read_orders(spark, source_dir), read_rates(spark, source_dir)
     cut = _midpoint(raw)
     root = new_output_dir(spark, "upsert_order_fact_latest")
-    state = f"{root}/state"
-    versions.upsert_order_versions(spark, state, raw.where(F.col("ingested_at") < cut), f"{root}/staging/0")
-    versions.upsert_order_versions(spark, state, raw.where(F.col("ingested_at") >= cut), f"{root}/staging/1")
-    return versions.fact_from_versions(spark, state, read_rates(spark, source_dir))
+    table = f"{root}/fct_orders"
+    versions.upsert_order_versions(spark, table, raw.where(F.col("ingested_at") < cut), rates,
+                                   f"{root}/staging/0")
+    versions.upsert_order_versions(spark, table, raw.where(F.col("ingested_at") >= cut), rates,
+                                   f"{root}/staging/1")
+    return versions.read_fact(spark, table)
 
 
 def replace_fact_months(spark, source_dir):
@@ -478,7 +480,7 @@ def stream_customers_to_dimension(spark, source_dir):
     folders = stream.job_folders(spark, "stream_customers_to_dimension")
     stream.customers_to_dimension(spark, source_dir, "raw_customers.parquet", folders["sink"],
                                   folders["checkpoint"], folders["staging"])
-    return history.dimension_from_state(spark, folders["sink"])
+    return history.read_dimension(spark, folders["sink"])
 
 
 # ----------------------------------------------------- reference SQL (DuckDB)

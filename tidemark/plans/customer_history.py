@@ -1,12 +1,12 @@
 """Customer dimension over time: snapshots, upserts and change history.
 
-The upsert keeps a *state* table with the winning raw record of every id
-(``signup_date`` parsed, ``phone`` and ``email`` still raw), because the
-winner rule compares raw text: a cleaned phone or a filled email would sort
-differently.  The dimension is the state with phones reduced to digits and
-emails filled.  Merging is "keep the winner of old and new rows", which is
-associative and idempotent, so the state after any sequence of batches -
-replayed or not, in any order - equals the winners over all rows.
+The stored dimension holds the cleaned rows plus two hidden columns with the
+winning record's raw email and phone, because the winner rule compares raw
+text: a cleaned phone or a filled email would sort differently.  A merge turns
+the stored rows back into their raw records, keeps the winner of old and new
+records per id and cleans it again.  "Keep the winner" is associative and
+idempotent, so the table after any sequence of batches - replayed or not, in
+any order - equals the dimension over all records.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from tidemark.operators.ranking import with_next, with_previous
 from tidemark.plans.customers import EMAIL_PLACEHOLDER, clean_customers, parse_signup, standardise, winner_order
 from tidemark.sources.sinks import merge_into, read_bucketed
 
+_RAW_CONTACTS = ["_raw_email", "_raw_phone"]
+
 
 def customer_snapshot_as_of(raw: DataFrame, as_of) -> DataFrame:
     """The dimension as it stood at ``as_of``: records ingested by then only."""
@@ -27,23 +29,30 @@ def customer_snapshot_as_of(raw: DataFrame, as_of) -> DataFrame:
     return clean_customers(raw.where(F.col("ingested_at") <= moment))
 
 
-def _keep_winners(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = parse_signup(batch)
-    if current is not None:
-        rows = current.unionByName(rows)
-    return keep_first(rows, ["customer_id"], winner_order(rows))
+def _dimension_rows(records: DataFrame, placeholder: str) -> DataFrame:
+    """Winning records per id, cleaned, with their raw email and phone kept."""
+    winners = keep_first(records, ["customer_id"], winner_order(records))
+    kept = winners.withColumn("_raw_email", F.col("email")).withColumn("_raw_phone", F.col("phone"))
+    return standardise(kept, placeholder)
+
 
+def upsert_customers(spark: SparkSession, dimension_path: str, batch: DataFrame,
+                     staging_dir: str, buckets: int = 64, placeholder: str = EMAIL_PLACEHOLDER) -> None:
+    """Merge a batch of raw customer records into the stored dimension in place."""
+    def combine(current, updates):
+        records = parse_signup(updates)
+        if current is not None:
+            stored = (current.withColumn("email", F.col("_raw_email")).withColumn("phone", F.col("_raw_phone"))
+                             .drop(*_RAW_CONTACTS))
+            records = stored.unionByName(records)
+        return _dimension_rows(records, placeholder)
 
-def upsert_customers(spark: SparkSession, state_path: str, batch: DataFrame,
-                     staging_dir: str, buckets: int = 64) -> None:
-    """Merge a batch of raw customer records into the state table in place."""
-    merge_into(spark, state_path, batch, ["customer_id"], _keep_winners, staging_dir, buckets)
+    merge_into(spark, dimension_path, batch, ["customer_id"], combine, staging_dir, buckets)
 
 
-def dimension_from_state(spark: SparkSession, state_path: str,
-                         placeholder: str = EMAIL_PLACEHOLDER) -> DataFrame:
-    """The customer dimension held by a state table."""
-    return standardise(read_bucketed(spark, state_path), placeholder)
+def read_dimension(spark: SparkSession, dimension_path: str) -> DataFrame:
+    """The stored dimension as readers see it."""
+    return read_bucketed(spark, dimension_path).drop(*_RAW_CONTACTS)
 
 
 HISTORY_FIELDS = ["full_name", "email", "phone", "signup_date"]

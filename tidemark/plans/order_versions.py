@@ -1,12 +1,15 @@
 """Order fact that keeps only the latest delivered version of each order.
 
-Orders are delivered again when their status changes.  The state table holds
-the winning raw version of every non-NULL order id: latest ``ingested_at``,
-then greatest status (NULL lowest), then greatest amount (NULL lowest).  An
-order whose winning version is invalid stays in the state as a tombstone and
-is filtered out of the published fact, so a late older version can never
-bring it back.  Keeping the winner is associative and idempotent, so the
-result does not depend on the order or batching of merges.
+Orders are delivered again when their status changes.  Per non-NULL order
+id the winning version has the latest ``ingested_at``, then the greatest
+status (NULL lowest), then the greatest amount (NULL lowest).  The stored
+fact holds the winning version's converted rows (one per matching rate), plus
+two hidden columns: the raw order date, so the version can be compared again,
+and a validity flag.  When the winning version is invalid the order's rows
+are replaced by one hidden tombstone row, so the order leaves the fact and a
+late older version can never bring it back.  Keeping the winner is
+associative and idempotent, so the fact does not depend on the order or
+batching of merges.
 """
 
 from __future__ import annotations
@@ -14,10 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import parse_timestamp
 from tidemark.operators import keep_first
-from tidemark.plans.orders import clean_orders
+from tidemark.plans.orders import ORDER_COLUMNS, clean_orders, positive_amount
 from tidemark.sources.sinks import merge_into, read_bucketed
 
+VERSION_COLUMNS = ORDER_COLUMNS + ["ingested_at"]
+_HIDDEN = ["_raw_order_date", "_valid"]
+
 
 def version_order(df: DataFrame) -> list[Column]:
     """Order that puts the winning version of an order first."""
@@ -35,18 +42,32 @@ def latest_versions(orders: DataFrame) -> DataFrame:
     return keep_first(rows, ["order_id"], version_order(rows))
 
 
-def _keep_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_versions(rows)
+def _fact_rows(winners: DataFrame, rates: DataFrame) -> DataFrame:
+    """Converted rows of valid winners and a tombstone for each invalid one."""
+    kept = winners.withColumn("_raw_order_date", F.col("order_date"))
+    valid = clean_orders(kept, rates).withColumn("_valid", F.lit(True))
+    tombstones = (kept.where(~F.coalesce(positive_amount(), F.lit(False)))
+                      .withColumn("order_date", parse_timestamp("order_date"))
+                      .withColumn("usd_amount", F.lit(None).cast("double"))
+                      .withColumn("_valid", F.lit(False)))
+    return valid.unionByName(tombstones)
 
 
-def upsert_order_versions(spark: SparkSession, state_path: str, batch: DataFrame,
+def upsert_order_versions(spark: SparkSession, fact_path: str, batch: DataFrame, rates: DataFrame,
                           staging_dir: str, buckets: int = 64) -> None:
-    """Merge a batch of raw order records into the version table in place."""
-    merge_into(spark, state_path, batch.where(F.col("order_id").isNotNull()), ["order_id"],
-               _keep_latest, staging_dir, buckets)
+    """Merge a batch of raw order records into the stored fact in place."""
+    def combine(current, updates):
+        records = updates.select(*VERSION_COLUMNS)
+        if current is not None:
+            stored = (current.select(*[F.col("_raw_order_date").alias(c) if c == "order_date" else F.col(c)
+                                       for c in VERSION_COLUMNS]).distinct())
+            records = stored.unionByName(records)
+        return _fact_rows(latest_versions(records), rates)
+
+    merge_into(spark, fact_path, batch.where(F.col("order_id").isNotNull()), ["order_id"],
+               combine, staging_dir, buckets)
 
 
-def fact_from_versions(spark: SparkSession, state_path: str, rates: DataFrame) -> DataFrame:
-    """The published fact: the clean-order rules over the latest versions."""
-    return clean_orders(read_bucketed(spark, state_path), rates)
+def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The stored fact as readers see it: valid rows, no hidden columns."""
+    return read_bucketed(spark, fact_path).where(F.col("_valid")).drop(*_HIDDEN)
