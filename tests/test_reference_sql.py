@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from tidemark import jobs
-from tidemark.plans import audit, customers, order_reports, orders, reports, revenue
+from tidemark.plans import audit, customers, etl, order_reports, orders, reports, revenue
+from tidemark.sources import tables
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -51,6 +52,17 @@ CASES = {
     "audit_unparseable_dates": (jobs.audit_unparseable_dates, audit.AUDIT_UNPARSEABLE_DATES_SQL),
     "convert_to_usd_asof": (jobs.convert_to_usd_asof, orders.CONVERT_TO_USD_ASOF_SQL),
     "rfm_segments": (jobs.rfm_segments, reports.RFM_SEGMENTS_SQL),
+    "scan_customers": (jobs.scan_customers, tables.SCAN_CUSTOMERS_SQL),
+    "scan_orders": (jobs.scan_orders, tables.SCAN_ORDERS_SQL),
+    "scan_exchange_rates": (jobs.scan_exchange_rates, tables.SCAN_EXCHANGE_RATES_SQL),
+    "clv_top_customers": (jobs.clv_top_customers, reports.CLV_TOP_CUSTOMERS_SQL),
+    "etl_run_metrics": (jobs.etl_run_metrics, etl.ETL_RUN_METRICS_SQL),
+    "etl_end_to_end": (jobs.etl_end_to_end, etl.ETL_RUN_METRICS_SQL),
+    "load_star_schema": (jobs.load_star_schema, etl.LOAD_STAR_SCHEMA_SQL),
+    "data_quality_audit": (jobs.data_quality_audit, audit.DATA_QUALITY_AUDIT_SQL),
+    "audit_duplicate_conflicts": (jobs.audit_duplicate_conflicts, audit.AUDIT_DUPLICATE_CONFLICTS_SQL),
+    "audit_shared_contacts": (jobs.audit_shared_contacts, audit.AUDIT_SHARED_CONTACTS_SQL),
+    "audit_rate_quality": (jobs.audit_rate_quality, audit.AUDIT_RATE_QUALITY_SQL),
     "audit_rate_coverage": (jobs.audit_rate_coverage, orders.AUDIT_RATE_COVERAGE_SQL),
     "order_status_transitions": (jobs.order_status_transitions, order_reports.ORDER_STATUS_TRANSITIONS_SQL),
     "rate_gap_days": (jobs.rate_gap_days, order_reports.RATE_GAP_DAYS_SQL),
@@ -69,7 +81,7 @@ CASES = {
 }
 
 # Jobs whose row order is part of the result.
-ORDERED = {"clv_report", "customer_order_share"}
+ORDERED = {"clv_report", "customer_order_share", "clv_top_customers"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

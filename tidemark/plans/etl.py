@@ -21,8 +21,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.plans.customers import EMAIL_PLACEHOLDER, parse_signup, standardise, winner_order
-from tidemark.plans.orders import DEFAULT_RATE, attach_rates, convert_currency, positive_amount
+from tidemark.functions.dates import iso_parse_sql
+from tidemark.plans.customers import (
+    CLEAN_CUSTOMERS_SQL, EMAIL_PLACEHOLDER, parse_signup, standardise, winner_order,
+)
+from tidemark.plans.orders import (
+    AUDIT_RATE_COVERAGE_SQL, CLEAN_ORDERS_SQL, DEFAULT_RATE, attach_rates, convert_currency, positive_amount,
+)
 from tidemark.operators import keep_first
 from tidemark.sources.sinks import read_back, replace_table
 
@@ -140,3 +145,32 @@ def etl_run_metrics(customers: DataFrame, orders: DataFrame, rates: DataFrame,
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) for the counters and the load, over the raw views.
+ETL_RUN_METRICS_SQL = f"""
+WITH dim AS ({CLEAN_CUSTOMERS_SQL}), fact AS ({CLEAN_ORDERS_SQL})
+SELECT 'extract' AS step, 'customers_read' AS metric, (SELECT COUNT(*) FROM raw_customers) AS value
+UNION ALL SELECT 'extract', 'orders_read', (SELECT COUNT(*) FROM raw_orders)
+UNION ALL SELECT 'extract', 'rates_read', (SELECT COUNT(*) FROM exchange_rates)
+UNION ALL SELECT 'transform_customers', 'duplicates_removed',
+                 (SELECT COUNT(*) FROM raw_customers) - (SELECT COUNT(*) FROM dim)
+UNION ALL SELECT 'transform_customers', 'emails_filled', (
+    SELECT COUNT(*) FROM (SELECT email, row_number() OVER (
+        PARTITION BY customer_id ORDER BY {iso_parse_sql('signup_date')} DESC NULLS LAST, full_name NULLS LAST,
+        email NULLS LAST, phone NULLS LAST, ingested_at DESC NULLS LAST) AS rn FROM raw_customers) w
+    WHERE rn = 1 AND email IS NULL)
+UNION ALL SELECT 'transform_orders', 'orders_filtered',
+                 (SELECT COUNT(*) FROM raw_orders WHERE NOT (total_amount > 0 AND NOT isnan(total_amount))
+                                                       OR total_amount IS NULL)
+UNION ALL SELECT 'transform_orders', 'orders_remaining',
+                 (SELECT COUNT(*) FROM raw_orders WHERE total_amount > 0 AND NOT isnan(total_amount))
+UNION ALL SELECT 'transform_orders', 'rates_defaulted', (SELECT SUM(order_rows) FROM ({AUDIT_RATE_COVERAGE_SQL}))
+UNION ALL SELECT 'load', 'dim_rows_written', (SELECT COUNT(*) FROM dim)
+UNION ALL SELECT 'load', 'fact_rows_written', (SELECT COUNT(*) FROM fact)
+"""
+
+LOAD_STAR_SCHEMA_SQL = f"""
+SELECT 'dim_customers' AS table_name, COUNT(*) AS rows_written FROM ({CLEAN_CUSTOMERS_SQL})
+UNION ALL SELECT 'fct_orders', COUNT(*) FROM ({CLEAN_ORDERS_SQL})
+"""

@@ -311,3 +311,11 @@ SELECT customer_id, recency_days, frequency, CAST(ROUND(monetary, 2) AS DOUBLE)
          AS segment
 FROM s
 """
+
+CLV_TOP_CUSTOMERS_SQL = _VALUES + """
+SELECT CAST(row_number() OVER (ORDER BY lifetime_value_usd DESC NULLS LAST, customer_id ASC NULLS FIRST) AS INTEGER)
+         AS rank, *
+FROM (SELECT customer_id, full_name, n AS total_orders_placed,
+             CAST(ROUND(v, 2) AS DOUBLE) AS lifetime_value_usd, customer_cohort FROM vals) r
+ORDER BY rank LIMIT 100
+"""

@@ -98,3 +98,9 @@ def read_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every daily exchange rate as stored."""
     return read_table(spark, table_path(source_dir, "exchange_rates"), RATES, "exchange_rates")
+
+
+# Reference SQL (DuckDB): a scan returns every stored row as stored.
+SCAN_CUSTOMERS_SQL = "SELECT * FROM raw_customers"
+SCAN_ORDERS_SQL = "SELECT * FROM raw_orders"
+SCAN_EXCHANGE_RATES_SQL = "SELECT * FROM exchange_rates"
