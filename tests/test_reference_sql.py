@@ -52,6 +52,14 @@ CASES = {
     "audit_unparseable_dates": (jobs.audit_unparseable_dates, audit.AUDIT_UNPARSEABLE_DATES_SQL),
     "convert_to_usd_asof": (jobs.convert_to_usd_asof, orders.CONVERT_TO_USD_ASOF_SQL),
     "rfm_segments": (jobs.rfm_segments, reports.RFM_SEGMENTS_SQL),
+    "filter_valid_orders": (jobs.filter_valid_orders, orders.FILTER_VALID_ORDERS_SQL),
+    "join_exchange_rates": (jobs.join_exchange_rates, orders.JOIN_EXCHANGE_RATES_SQL),
+    "convert_to_usd": (jobs.convert_to_usd, orders.CONVERT_TO_USD_SQL),
+    "dedup_latest_customer": (jobs.dedup_latest_customer, customers.DEDUP_LATEST_CUSTOMER_SQL),
+    "standardise_phone": (jobs.standardise_phone, customers.STANDARDISE_PHONE_SQL),
+    "fill_missing_email": (jobs.fill_missing_email, customers.FILL_MISSING_EMAIL_SQL),
+    "signup_cohort": (jobs.signup_cohort, customers.SIGNUP_COHORT_SQL),
+    "parse_dates": (jobs.parse_dates, audit.PARSE_DATES_SQL),
     "scan_customers": (jobs.scan_customers, tables.SCAN_CUSTOMERS_SQL),
     "scan_orders": (jobs.scan_orders, tables.SCAN_ORDERS_SQL),
     "scan_exchange_rates": (jobs.scan_exchange_rates, tables.SCAN_EXCHANGE_RATES_SQL),

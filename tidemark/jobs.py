@@ -554,3 +554,46 @@ def person_lifetime_value(spark, source_dir):
     """Lifetime value per person, joining customer ids that share contacts."""
     raw = read_customers(spark, source_dir)
     return identity.person_lifetime_value(raw, cust.clean_customers(raw), _fact(spark, source_dir))
+
+
+# ----------------------------------------------------- building blocks
+
+def filter_valid_orders(spark, source_dir):
+    """Raw orders with a positive amount."""
+    return ords.keep_positive(read_orders(spark, source_dir))
+
+
+def join_exchange_rates(spark, source_dir):
+    """Valid orders with every matching rate (NULL when none)."""
+    return ords.join_exchange_rates(read_orders(spark, source_dir), read_rates(spark, source_dir))
+
+
+def convert_to_usd(spark, source_dir):
+    """Fact rows with the rate applied to each."""
+    return ords.convert_to_usd(read_orders(spark, source_dir), read_rates(spark, source_dir))
+
+
+def dedup_latest_customer(spark, source_dir):
+    """The winning raw record of every customer id."""
+    return cust.dedup_latest_customer(read_customers(spark, source_dir))
+
+
+def standardise_phone(spark, source_dir):
+    """Raw phones with their decimal digits."""
+    return cust.standardise_phone(read_customers(spark, source_dir))
+
+
+def fill_missing_email(spark, source_dir):
+    """Raw emails with NULLs filled."""
+    return cust.fill_missing_email(read_customers(spark, source_dir))
+
+
+def signup_cohort(spark, source_dir):
+    """Signup cohort of every dimension customer."""
+    return cust.signup_cohort(_dim(spark, source_dir))
+
+
+def parse_dates(spark, source_dir):
+    """Every distinct date text of the feeds with its parsed value."""
+    return audit.parse_dates(read_customers(spark, source_dir), read_orders(spark, source_dir),
+                             read_rates(spark, source_dir))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions import digits_only, parse_timestamp
+from tidemark.functions import digits_only, month_label, parse_timestamp
 from tidemark.functions.dates import iso_parse_sql
 from tidemark.operators import keep_first
 
@@ -83,3 +83,50 @@ WHERE rn = 1
 
 
 CLEAN_CUSTOMERS_SQL = clean_customers_sql()
+
+
+def dedup_latest_customer(raw: DataFrame) -> DataFrame:
+    """The winning raw record of every customer id, with its parsed signup
+    and nothing else changed (no phone or email cleaning)."""
+    parsed = parse_signup(raw)
+    return keep_first(parsed, ["customer_id"], winner_order(parsed))
+
+
+def standardise_phone(raw: DataFrame) -> DataFrame:
+    """Every raw customer row with its phone and the phone's decimal digits."""
+    return raw.select("customer_id", "phone", digits_only("phone").alias("phone_digits"))
+
+
+def fill_missing_email(raw: DataFrame, placeholder: str = EMAIL_PLACEHOLDER) -> DataFrame:
+    """Every raw customer row's email with NULL replaced by the placeholder."""
+    return raw.select("customer_id", "email",
+                      F.coalesce(F.col("email"), F.lit(placeholder)).alias("email_filled"))
+
+
+def signup_cohort(dim: DataFrame) -> DataFrame:
+    """Signup cohort (``YYYY-MM``) of every dimension customer."""
+    return dim.select("customer_id", "signup_date", month_label("signup_date").alias("customer_cohort"))
+
+
+DEDUP_LATEST_CUSTOMER_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY customer_id
+           ORDER BY signup_date DESC NULLS LAST, full_name ASC NULLS LAST, email ASC NULLS LAST,
+                    phone ASC NULLS LAST, ingested_at DESC NULLS LAST) AS rn
+  FROM (SELECT * REPLACE ({iso_parse_sql('signup_date')} AS signup_date) FROM raw_customers) p)
+WHERE rn = 1
+"""
+
+STANDARDISE_PHONE_SQL = """
+SELECT customer_id, phone, regexp_replace(phone, '\\P{Nd}', '', 'g') AS phone_digits FROM raw_customers
+"""
+
+FILL_MISSING_EMAIL_SQL = f"""
+SELECT customer_id, email, COALESCE(email, '{EMAIL_PLACEHOLDER}') AS email_filled FROM raw_customers
+"""
+
+SIGNUP_COHORT_SQL = f"""
+SELECT customer_id, signup_date, strftime(signup_date, '%Y-%m') AS customer_cohort
+FROM ({CLEAN_CUSTOMERS_SQL})
+"""

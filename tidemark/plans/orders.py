@@ -200,3 +200,38 @@ SELECT currency,
        COUNT(*) AS order_rows
 FROM j WHERE rate IS NULL OR isnan(rate) GROUP BY 1, 2
 """
+
+
+def join_exchange_rates(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Valid orders with parsed dates left-joined to every matching rate row
+    (``rate_to_usd`` NULL when nothing matches; NULL and NaN rates as stored)."""
+    return (attach_rates(keep_positive(orders), rates)
+            .withColumnRenamed("_rate", "rate_to_usd").drop("_matched", "_defaulted"))
+
+
+def convert_to_usd(orders: DataFrame, rates: DataFrame, default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """The fact rows with the rate that was applied (the default when no
+    usable rate matched)."""
+    matched = attach_rates(keep_positive(orders), rates)
+    applied = F.when(F.col("_defaulted"), F.lit(default_rate)).otherwise(F.col("_rate"))
+    return convert_currency(matched.withColumn("rate_applied", applied), default_rate)
+
+
+FILTER_VALID_ORDERS_SQL = "SELECT * FROM raw_orders WHERE total_amount > 0 AND NOT isnan(total_amount)"
+
+JOIN_EXCHANGE_RATES_SQL = f"""
+SELECT o.*, r.rate AS rate_to_usd
+FROM (SELECT * REPLACE ({iso_parse_sql('order_date')} AS order_date)
+      FROM raw_orders WHERE total_amount > 0 AND NOT isnan(total_amount)) o
+LEFT JOIN (SELECT currency AS rc, {iso_parse_sql('date')} AS rd, rate_to_usd AS rate FROM exchange_rates) r
+  ON o.currency IS NOT DISTINCT FROM r.rc AND o.order_date IS NOT DISTINCT FROM r.rd
+"""
+
+CONVERT_TO_USD_SQL = f"""
+SELECT * EXCLUDE (rate_to_usd),
+       CASE WHEN rate_to_usd IS NULL OR isnan(rate_to_usd) THEN {DEFAULT_RATE}::DOUBLE ELSE rate_to_usd END
+         AS rate_applied,
+       round_even(total_amount * (CASE WHEN rate_to_usd IS NULL OR isnan(rate_to_usd) THEN {DEFAULT_RATE}::DOUBLE
+                                       ELSE rate_to_usd END) * 10000.0::DOUBLE, 0) / 10000.0::DOUBLE AS usd_amount
+FROM ({JOIN_EXCHANGE_RATES_SQL})
+"""
