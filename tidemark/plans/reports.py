@@ -153,31 +153,23 @@ def cohort_revenue_matrix(dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Revenue, active customers and distinct orders per signup cohort and
     order month.
 
-    Revenue and customers come from per-(customer, month) sums, which have at
-    most one row per customer and month.  Distinct orders need the order ids
-    themselves; their join to the dimension is skew-safe because one customer
-    may own a large share of all orders.
+    The fact is first reduced to one row per (customer, month, order id) with
+    its USD sum, then joined to the customers' cohorts with the skew-safe
+    join (one customer may own a large share of all orders), and aggregated
+    once.  With two distinct counts Spark expands the rows and shuffles the
+    first aggregation on the distinct value as well, so no cohort-month group
+    is counted in a single task.
     """
-    dated = (fact.where(F.col("customer_id").isNotNull())
-                 .withColumn("order_month", month_label("order_date")))
+    triples = (fact.where(F.col("customer_id").isNotNull())
+                   .groupBy("customer_id", month_label("order_date").alias("order_month"), "order_id")
+                   .agg(exact_sum("usd_amount").alias("_revenue")))
     cohorts = dim.where(F.col("customer_id").isNotNull()).select(
         "customer_id", month_label("signup_date").alias("customer_cohort"))
-    per_month = (dated.groupBy("customer_id", "order_month")
-                      .agg(exact_sum("usd_amount").alias("_revenue"))
-                      .join(cohorts, "customer_id"))
-    revenue = (per_month.groupBy("customer_cohort", "order_month")
-                        .agg(F.count(F.lit(1)).alias("active_customers"),
-                             F.sum("_revenue").alias("_revenue")))
-    order_ids = (dated.where(F.col("order_id").isNotNull())
-                      .select("customer_id", "order_month", "order_id").distinct())
-    orders = distinct_count_by(skew_safe_join(order_ids, cohorts, ["customer_id"]),
-                               ["customer_cohort", "order_month"], "order_id", "orders")
-    cond = (revenue["customer_cohort"].eqNullSafe(orders["customer_cohort"])
-            & revenue["order_month"].eqNullSafe(orders["order_month"]))
-    return (revenue.join(orders, cond, "left")
-                   .select(revenue["customer_cohort"], revenue["order_month"], "active_customers",
-                           F.coalesce(orders["orders"], F.lit(0)).alias("orders"),
-                           round_half_up(revenue["_revenue"], 2).alias("revenue_usd")))
+    return (skew_safe_join(triples, cohorts, ["customer_id"])
+            .groupBy("customer_cohort", "order_month")
+            .agg(F.count_distinct("customer_id").alias("active_customers"),
+                 F.count_distinct("order_id").alias("orders"),
+                 round_half_up(F.sum("_revenue"), 2).alias("revenue_usd")))
 
 
 # Reference SQL (DuckDB) over the raw views; dim and fact are the cleaning SQL.
