@@ -278,12 +278,13 @@ def rfm_segments(dim: DataFrame, fact: DataFrame, groups: int = 5) -> DataFrame:
     scored = global_row_number(base, [F.col("recency_days").desc(), cid], "_r")
     scored = global_row_number(scored, [F.col("frequency").asc(), cid], "_f")
     scored = global_row_number(scored, [F.col("_monetary").asc_nulls_first(), cid], "_m")
+    scored = scored.withColumn("_n", total)
     return scored.select(
         "customer_id", "recency_days", "frequency",
         round_half_up("_monetary", 2).alias("monetary_usd"),
-        equal_groups(F.col("_r"), total, groups).alias("r_score"),
-        equal_groups(F.col("_f"), total, groups).alias("f_score"),
-        equal_groups(F.col("_m"), total, groups).alias("m_score"),
+        equal_groups(F.col("_r"), F.col("_n"), groups).alias("r_score"),
+        equal_groups(F.col("_f"), F.col("_n"), groups).alias("f_score"),
+        equal_groups(F.col("_m"), F.col("_n"), groups).alias("m_score"),
     ).withColumn("segment", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                                      F.col("m_score").cast("string")))
 
