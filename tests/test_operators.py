@@ -74,3 +74,26 @@ def test_previous_and_next_rows_match_lag_and_lead(spark):
         nk, nv = nxt[(r.k, r.t)]
         assert (pv if pk == r.k else None) == r.p
         assert (nv if nk == r.k else None) == r.n
+
+
+def test_lookup_above_the_bound_is_joined_by_shuffle_with_same_rows(spark):
+    import contextlib
+    import io
+
+    from tidemark.plans.orders import clean_orders
+    from tidemark.sources import read_orders, read_rates
+    from tests.conftest import data_dir
+    source = data_dir("odd")
+    o, r = read_orders(spark, source), read_rates(spark, source)
+    want = sorted(map(tuple, clean_orders(o, r).collect()), key=repr)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = clean_orders(o, r, max_broadcast_rows=10)
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            large.explain()
+        assert "SortMergeJoin" in buffer.getvalue()
+        assert sorted(map(tuple, large.collect()), key=repr) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
