@@ -186,3 +186,21 @@ def test_streams_pick_up_files_that_arrive_between_runs(spark):
                                       dim_folders["checkpoint"], dim_folders["staging"])
     dim = history.read_dimension(spark, dim_folders["sink"])
     assert rows(dim.select(*clean_customers(raw_c).columns)) == rows(clean_customers(raw_c))
+
+
+def test_etl_fails_before_writing_when_a_column_is_missing(spark):
+    import os
+
+    from tidemark import jobs
+    from tidemark.sources.tables import SchemaError
+    # a made-up source folder whose customer feed lacks the phone column
+    source = new_output_dir(spark, "test_bad_source")
+    customers(spark, [(1, "A", None, None, "2023-01-01")]).drop("phone").write.parquet(f"{source}/raw_customers.parquet")
+    orders(spark, [(1, 1, "2023-01-01", 1.0, "USD", "X")]).write.parquet(f"{source}/raw_orders.parquet")
+    rates(spark, []).write.parquet(f"{source}/exchange_rates.parquet")
+    out_root = new_output_dir(spark, "probe").rsplit("/tidemark-out/", 1)[0] + "/tidemark-out/star_schema"
+    before = set(os.listdir(out_root.replace("file:", ""))) if os.path.exists(out_root.replace("file:", "")) else set()
+    with pytest.raises(SchemaError, match="phone"):
+        jobs.etl_end_to_end(spark, source)
+    after = set(os.listdir(out_root.replace("file:", ""))) if os.path.exists(out_root.replace("file:", "")) else set()
+    assert after == before
