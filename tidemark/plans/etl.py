@@ -12,7 +12,8 @@ aggregate instead.
 
 The two replacements are separate writes: a failure in the second leaves a
 new dimension beside the old fact and propagates as an error.  Use
-:mod:`tidemark.plans.publish` when readers must see both change together.
+:func:`tidemark.plans.maintenance.publish_star_schema` when readers must see
+both change together.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 ``replace_table`` replaces a Parquet table in place: after it returns, the
 folder holds exactly the rows of the frame just written and nothing of an
 earlier write.  Readers that need two tables to change together use the
-versioned publishing in :mod:`tidemark.plans.publish` instead.
+versioned publishing in :func:`tidemark.plans.maintenance.publish_star_schema`
+instead.
 
 ``merge_into`` is an upsert into a Parquet table partitioned by a hash bucket
 of its key: a merge rewrites only the buckets its batch touches, so its cost
