@@ -6,14 +6,11 @@ All names, emails, phones and amounts below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.plans.customers import EMAIL_PLACEHOLDER, clean_customers
 from tidemark.plans.orders import clean_orders, convert_to_usd_asof, quarantine_invalid_orders
-from tidemark.sources.tables import CUSTOMERS, ORDERS, RATES
 
 CUSTOMER_DDL = "customer_id bigint, full_name string, email string, phone string, signup_date string"
 ORDER_DDL = ("order_id bigint, customer_id bigint, order_date string, total_amount double, "

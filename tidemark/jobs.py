@@ -20,7 +20,7 @@ from tidemark.plans import estimates, identity, maintenance, order_reports, orde
 from tidemark.plans import orders as ords, reports, revenue
 from tidemark.functions import utc_day
 from tidemark.session import new_output_dir
-from tidemark.sources import read_customers, read_orders, read_rates, replace_table, table_path
+from tidemark.sources import read_customers, read_orders, read_rates, replace_table
 from tidemark.sources.sinks import read_bucketed
 from tidemark.streaming import jobs as stream
 
