@@ -16,7 +16,10 @@ from tests.test_cleaning import customers, orders, rates
 
 
 def rows(df):
-    return sorted(map(tuple, df.collect()), key=repr)
+    """Rows as sorted tuples, NaN replaced by a marker so equal rows compare equal."""
+    def fix(v):
+        return "NaN" if isinstance(v, float) and v != v else v
+    return sorted((tuple(fix(v) for v in r) for r in df.collect()), key=repr)
 
 
 def test_etl_rerun_replaces_both_tables_and_counts(spark):
@@ -204,3 +207,19 @@ def test_etl_fails_before_writing_when_a_column_is_missing(spark):
         jobs.etl_end_to_end(spark, source)
     after = set(os.listdir(out_root.replace("file:", ""))) if os.path.exists(out_root.replace("file:", "")) else set()
     assert after == before
+
+
+def test_dedup_stream_drops_redeliveries_across_restarts(spark):
+    source = data_dir("sf0.001")
+    from tidemark.sources import read_orders
+    raw = read_orders(spark, source)
+    cut = raw.select(F.expr("percentile_approx(unix_micros(ingested_at), 0.5)")).first()[0]
+    first = raw.where(F.unix_micros("ingested_at") < cut)
+    # the second file repeats some rows of the first one verbatim, as a re-delivery would
+    second = raw.where(F.unix_micros("ingested_at") >= cut).unionByName(first.where("order_id % 7 = 0"))
+    feed = new_output_dir(spark, "test_dedup_feed")
+    folders = stream.job_folders(spark, "test_dedup")
+    for part in (first, second):
+        part.coalesce(1).write.mode("append").parquet(feed)
+        stream.dedup_orders(spark, feed, None, folders["sink"], folders["checkpoint"])
+    assert rows(spark.read.parquet(folders["sink"])) == rows(raw.distinct())
