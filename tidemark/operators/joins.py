@@ -9,7 +9,9 @@ per key.  Keys of the large side with more than ``rows_per_task`` rows are hot:
 their rows are spread over several salt buckets by a hash of the row, and the
 matching rows of the other side are copied once per bucket.  Cold keys keep a
 single bucket, so the copy is limited to the hot keys.  The hot-key table has
-at most ``rows(large) / rows_per_task`` rows, which bounds its broadcast.
+at most ``rows(large) / rows_per_task`` rows; it is computed once, checkpointed
+to the shared folder (both sides use it) and broadcast after the same row
+check as any lookup.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_ROWS_PER_TASK = 2_000_000
 
@@ -55,7 +59,8 @@ def skew_safe_join(large: DataFrame, small: DataFrame, keys: list[str], how: str
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    hot = F.broadcast(hot_keys(large, keys, rows_per_task))
+    shared_dir(large.sparkSession)
+    hot = bounded_broadcast(hot_keys(large, keys, rows_per_task).checkpoint(eager=True))
     salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.col("_salts"))
     large_salted = (large.join(hot, keys, "left")
                     .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import bounded_broadcast
 from tidemark.session import shared_dir
 
 
@@ -30,7 +31,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (ranged.join(F.broadcast(offsets), "_part")
+    offsets = bounded_broadcast(offsets.checkpoint(eager=True))  # one row per partition
+    return (ranged.join(offsets, "_part")
                   .withColumn(name, F.col("_offset") + F.col("_local"))
                   .drop("_part", "_local", "_offset"))
 
