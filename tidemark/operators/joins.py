@@ -49,18 +49,24 @@ def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = DEFAULT_ROWS_P
 
 
 def skew_safe_join(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                   rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                   rows_per_task: int = DEFAULT_ROWS_PER_TASK, count_from: DataFrame | None = None) -> DataFrame:
     """Equi-join ``large`` to ``small`` on ``keys`` (plain equality, NULL never
     matches), splitting hot keys of ``large`` across salt buckets.
 
     ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``:
     joins in which every ``large`` row meets all ``small`` rows of its key in
     exactly one bucket.  The result equals the plain join.
+
+    ``count_from`` may name a cheaper frame whose per-key row counts are at
+    least those of ``large`` (such as the rows ``large`` was aggregated from);
+    hot keys are then counted there, so an expensive ``large`` is built once.
+    Salting a key that turns out not to be hot is harmless.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     shared_dir(large.sparkSession)
-    hot = bounded_broadcast(hot_keys(large, keys, rows_per_task).checkpoint(eager=True))
+    source = large if count_from is None else count_from
+    hot = bounded_broadcast(hot_keys(source, keys, rows_per_task).checkpoint(eager=True))
     salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.col("_salts"))
     large_salted = (large.join(hot, keys, "left")
                     .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))

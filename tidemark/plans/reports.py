@@ -160,12 +160,14 @@ def cohort_revenue_matrix(dim: DataFrame, fact: DataFrame) -> DataFrame:
     first aggregation on the distinct value as well, so no cohort-month group
     is counted in a single task.
     """
-    triples = (fact.where(F.col("customer_id").isNotNull())
-                   .groupBy("customer_id", month_label("order_date").alias("order_month"), "order_id")
-                   .agg(exact_sum("usd_amount").alias("_revenue")))
+    customer_rows = fact.where(F.col("customer_id").isNotNull())
+    triples = (customer_rows.groupBy("customer_id", month_label("order_date").alias("order_month"), "order_id")
+                            .agg(exact_sum("usd_amount").alias("_revenue")))
     cohorts = dim.where(F.col("customer_id").isNotNull()).select(
         "customer_id", month_label("signup_date").alias("customer_cohort"))
-    return (skew_safe_join(triples, cohorts, ["customer_id"])
+    # A customer has at least as many fact rows as triples, so its hot keys
+    # are counted on the fact rows without building the triples twice.
+    return (skew_safe_join(triples, cohorts, ["customer_id"], count_from=customer_rows.select("customer_id"))
             .groupBy("customer_cohort", "order_month")
             .agg(F.count_distinct("customer_id").alias("active_customers"),
                  F.count_distinct("order_id").alias("orders"),
