@@ -223,3 +223,21 @@ def test_dedup_stream_drops_redeliveries_across_restarts(spark):
         part.coalesce(1).write.mode("append").parquet(feed)
         stream.dedup_orders(spark, feed, None, folders["sink"], folders["checkpoint"])
     assert rows(spark.read.parquet(folders["sink"])) == rows(raw.distinct())
+
+
+def test_merge_resumes_from_a_complete_staged_result(spark):
+    from tidemark.sources.sinks import merge_into, stage_merge
+    raw = customers(spark, [(1, "A", None, "1", "2023-01-01"), (1, "B", "b@x.test", "2", "2023-02-01"),
+                            (2, "C", None, None, None), (3, "D", "d@x.test", None, "2022-01-01")])
+    first, second = raw.where("full_name in ('A', 'C')"), raw.where("full_name in ('B', 'D')")
+    root = new_output_dir(spark, "test_resume")
+    table, staging = f"{root}/dim", f"{root}/staging/1"
+    history.upsert_customers(spark, table, first, f"{root}/staging/0", buckets=4)
+
+    combine = history.merge_customer_records
+    # an attempt that staged its result and died before replacing the buckets
+    stage_merge(spark, table, second, ["customer_id"], combine, staging, buckets=4)
+    merge_into(spark, table, second, ["customer_id"], combine, staging, buckets=4)
+    merge_into(spark, table, second, ["customer_id"], combine, staging, buckets=4)
+    want = rows(clean_customers(raw))
+    assert rows(history.read_dimension(spark, table).select(*clean_customers(raw).columns)) == want

@@ -36,18 +36,24 @@ def _dimension_rows(records: DataFrame, placeholder: str) -> DataFrame:
     return standardise(kept, placeholder)
 
 
+def merge_customer_records(current: DataFrame | None, batch: DataFrame,
+                           placeholder: str = EMAIL_PLACEHOLDER) -> DataFrame:
+    """Stored dimension rows (or none) merged with raw records: the winners
+    over both, cleaned, with their raw email and phone kept."""
+    records = parse_signup(batch)
+    if current is not None:
+        stored = (current.withColumn("email", F.col("_raw_email")).withColumn("phone", F.col("_raw_phone"))
+                         .drop(*_RAW_CONTACTS))
+        records = stored.unionByName(records)
+    return _dimension_rows(records, placeholder)
+
+
 def upsert_customers(spark: SparkSession, dimension_path: str, batch: DataFrame,
                      staging_dir: str, buckets: int = 64, placeholder: str = EMAIL_PLACEHOLDER) -> None:
     """Merge a batch of raw customer records into the stored dimension in place."""
-    def combine(current, updates):
-        records = parse_signup(updates)
-        if current is not None:
-            stored = (current.withColumn("email", F.col("_raw_email")).withColumn("phone", F.col("_raw_phone"))
-                             .drop(*_RAW_CONTACTS))
-            records = stored.unionByName(records)
-        return _dimension_rows(records, placeholder)
-
-    merge_into(spark, dimension_path, batch, ["customer_id"], combine, staging_dir, buckets)
+    merge_into(spark, dimension_path, batch, ["customer_id"],
+               lambda current, updates: merge_customer_records(current, updates, placeholder),
+               staging_dir, buckets)
 
 
 def read_dimension(spark: SparkSession, dimension_path: str) -> DataFrame:

@@ -60,6 +60,27 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def stage_merge(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+                combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+                staging_dir: str, buckets: int = 64) -> None:
+    """Write the merged rows of the buckets ``updates`` touches to ``staging_dir``."""
+    touched = sorted(r[0] for r in updates.select(bucket_of(keys, buckets).alias(BUCKET))
+                     .distinct().collect())  # at most `buckets` small integers
+    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    merged = combine(current, updates).withColumn(BUCKET, bucket_of(keys, buckets))
+    # One writer per bucket, so a merge adds one file per touched bucket.
+    replace_table(merged.repartition(F.col(BUCKET)), staging_dir, [BUCKET])
+
+
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                combine: Callable[[DataFrame | None, DataFrame], DataFrame],
                staging_dir: str, buckets: int = 64) -> None:
@@ -69,22 +90,23 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[st
     that ``updates`` touches are read, combined with the updates by
     ``combine(current_rows, update_rows)`` and rewritten; all other buckets
     stay as they are.  The combined rows are first written to
-    ``staging_dir`` (a fresh folder in shared storage), so the table is never
-    read and overwritten by the same job.  ``combine`` must be idempotent for
-    a replayed merge to be harmless.
+    ``staging_dir`` in shared storage, so the table is never read and
+    overwritten by the same job.
+
+    ``staging_dir`` should be fixed per batch (a stream uses its batch id).
+    If a complete staged result is already there - a previous attempt died
+    while replacing the buckets - it is applied again as it stands instead of
+    being recomputed from a table that may be half replaced.  ``combine`` must
+    be idempotent for a replayed merge to be harmless.
     """
     if not table_exists(spark, path):
         merged = combine(None, updates).withColumn(BUCKET, bucket_of(keys, buckets))
         replace_table(merged.repartition(F.col(BUCKET)), path, [BUCKET])
         return
-    touched = sorted(r[0] for r in updates.select(bucket_of(keys, buckets).alias(BUCKET))
-                     .distinct().collect())  # at most `buckets` small integers
-    if not touched:
-        return
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    merged = combine(current, updates).withColumn(BUCKET, bucket_of(keys, buckets))
-    # One writer per bucket, so a merge adds one file per touched bucket.
-    replace_table(merged.repartition(F.col(BUCKET)), staging_dir, [BUCKET])
+    if not is_complete(spark, staging_dir):
+        if updates.limit(1).count() == 0:
+            return
+        stage_merge(spark, path, updates, keys, combine, staging_dir, buckets)
     overwrite_partitions(spark.read.parquet(staging_dir), path, [BUCKET])
 
 
