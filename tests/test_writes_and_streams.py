@@ -241,3 +241,18 @@ def test_merge_resumes_from_a_complete_staged_result(spark):
     merge_into(spark, table, second, ["customer_id"], combine, staging, buckets=4)
     want = rows(clean_customers(raw))
     assert rows(history.read_dimension(spark, table).select(*clean_customers(raw).columns)) == want
+
+
+def test_stream_can_start_before_any_file_lands(spark):
+    import os
+    source = data_dir("sf0.001")
+    from tidemark.sources import read_orders, read_rates
+    feed = new_output_dir(spark, "test_empty_feed").replace("file:", "")
+    os.makedirs(feed)
+    r = read_rates(spark, source)
+    folders = stream.job_folders(spark, "test_empty_start")
+    stream.orders_to_fact(spark, feed, None, r, folders["sink"], folders["checkpoint"])
+    raw = read_orders(spark, source)
+    raw.coalesce(1).write.mode("append").parquet(feed)
+    stream.orders_to_fact(spark, feed, None, r, folders["sink"], folders["checkpoint"])
+    assert rows(spark.read.parquet(folders["sink"])) == rows(clean_orders(raw, r))
