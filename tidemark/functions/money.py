@@ -1,6 +1,6 @@
 """Money arithmetic.
 
-Two roundings are in use, as in the original application:
+Two roundings are in use:
 
 * converted order amounts are rounded to 4 decimals *half to even* by scaling,
   rounding to the nearest integer and unscaling (the NumPy method);
