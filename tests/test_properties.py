@@ -91,3 +91,59 @@ def test_clean_customers_ignores_layout_and_is_idempotent(spark, rows, parts):
     twice = sorted(map(tuple, clean_customers(clean_customers(df)).collect()), key=repr)
     assert once == shuffled == twice
     assert len(once) == len({r[0] for r in rows})
+
+
+rate_rows = st.lists(st.tuples(
+    st.sampled_from(["EUR", "GBP", None]),
+    st.one_of(st.none(), st.floats(min_value=0.1, max_value=2.0), st.just(float("nan"))),
+    st.builds(lambda d, h: dt.datetime(2023, 1, 1) + dt.timedelta(days=d, hours=h),
+              st.integers(0, 20), st.sampled_from([0, 0, 0, 9, 15]))), max_size=25)
+order_rows = st.lists(st.tuples(
+    st.sampled_from(["EUR", "GBP", "USD", None]),
+    st.one_of(st.none(), st.builds(lambda d, h: dt.datetime(2022, 12, 30) + dt.timedelta(days=d, hours=h),
+                                   st.integers(0, 30), st.sampled_from([0, 8, 12, 23])))), min_size=1, max_size=25)
+
+
+def model_asof(orders, rates):
+    usable = [(c, r, d) for c, r, d in rates if r is not None and r == r]
+    out = []
+    for i, (currency, when) in enumerate(orders):
+        if when is None:
+            out.append((i, None, 1.0))
+            continue
+        dates = [d for c, _, d in usable if c == currency and d <= when]
+        if not dates:
+            out.append((i, None, 1.0))
+            continue
+        latest = max(dates)
+        out += [(i, latest, r) for c, r, d in usable if c == currency and d == latest]
+    return sorted(out, key=repr)
+
+
+@SETTINGS
+@given(order_rows, rate_rows)
+def test_asof_matches_brute_force(spark, orders, rates):
+    from tidemark.plans.orders import convert_to_usd_asof
+    raw = spark.createDataFrame(
+        [(i, 1, None if w is None else w.isoformat(sep=" "), 10.0, c, "X") for i, (c, w) in enumerate(orders)],
+        "order_id bigint, customer_id bigint, order_date string, total_amount double, currency string, "
+        "status string")
+    rate_df = spark.createDataFrame([(c, r, d.isoformat(sep=" ")) for c, r, d in rates],
+                                    "currency string, rate_to_usd double, date string")
+    got = sorted(((r.order_id, r.rate_date, r.rate_applied) for r in convert_to_usd_asof(raw, rate_df).collect()),
+                 key=repr)
+    assert got == model_asof(orders, rates)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 3)), min_size=1, max_size=80),
+       st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 6)), st.integers(0, 9)), max_size=12),
+       st.sampled_from(["inner", "left", "left_semi", "left_anti"]))
+def test_salted_join_equals_plain_join(spark, large_rows, small_rows, how):
+    from tidemark.operators import skew_safe_join
+    large = spark.createDataFrame(large_rows, "k bigint, v bigint")
+    small = spark.createDataFrame(small_rows, "k bigint, w bigint")
+    got = skew_safe_join(large, small, ["k"], how, rows_per_task=3)
+    want = large.join(small, "k", how)
+    cols = sorted(want.columns)
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
