@@ -256,3 +256,25 @@ def test_stream_can_start_before_any_file_lands(spark):
     raw.coalesce(1).write.mode("append").parquet(feed)
     stream.orders_to_fact(spark, feed, None, r, folders["sink"], folders["checkpoint"])
     assert rows(spark.read.parquet(folders["sink"])) == rows(clean_orders(raw, r))
+
+
+def test_history_and_latest_fact_streams_over_arriving_files(spark):
+    source = data_dir("sf0.001")
+    from tidemark.sources import read_customers, read_orders, read_rates
+    from tidemark.plans.order_versions import read_fact
+    raw_c, raw_o, r = read_customers(spark, source), read_orders(spark, source), read_rates(spark, source)
+    c_feed, o_feed = new_output_dir(spark, "test_c_feed"), new_output_dir(spark, "test_o_feed")
+    hist, fact = stream.job_folders(spark, "test_hist_stream"), stream.job_folders(spark, "test_fact_stream")
+    for raw, feed in ((raw_c, c_feed), (raw_o, o_feed)):
+        cut = raw.select(F.expr("percentile_approx(unix_micros(ingested_at), 0.5)")).first()[0]
+        raw.where(F.unix_micros("ingested_at") < cut).coalesce(1).write.mode("append").parquet(feed)
+    stream.customers_to_history(spark, c_feed, None, hist["sink"], hist["checkpoint"], hist["staging"])
+    stream.orders_to_latest_fact(spark, o_feed, None, r, fact["sink"], fact["checkpoint"], fact["staging"])
+    for raw, feed in ((raw_c, c_feed), (raw_o, o_feed)):
+        cut = raw.select(F.expr("percentile_approx(unix_micros(ingested_at), 0.5)")).first()[0]
+        raw.where(F.unix_micros("ingested_at") >= cut).coalesce(1).write.mode("append").parquet(feed)
+    stream.customers_to_history(spark, c_feed, None, hist["sink"], hist["checkpoint"], hist["staging"])
+    stream.orders_to_latest_fact(spark, o_feed, None, r, fact["sink"], fact["checkpoint"], fact["staging"])
+    assert rows(history.read_history(spark, hist["sink"])) == rows(history.customer_scd2_history(raw_c))
+    from tidemark.plans.order_versions import latest_versions
+    assert rows(read_fact(spark, fact["sink"])) == rows(clean_orders(latest_versions(raw_o), r))
