@@ -88,3 +88,11 @@ def test_rate_coverage_sums_to_rates_defaulted(spark):
     total = audit_rate_coverage(o, r).agg(F.sum("order_rows")).first()[0]
     metrics = {m.metric: m.value for m in etl_run_metrics(read_customers(spark, source), o, r).collect()}
     assert total == metrics["rates_defaulted"]
+
+
+def test_missing_email_lists_empty_but_not_blank_space(spark):
+    raw = customers(spark, [(1, "A", "", None, None), (2, "B", " ", None, None), (3, "C", None, None, None),
+                            (4, "D", "d@x.test", None, None)])
+    assert sorted(r.customer_id for r in audit.audit_missing_email(raw).collect()) == [1, 3]
+    summary = audit.audit_customer_summary(raw).first()
+    assert summary.null_email_count == 2 and summary.total_customers == 4
