@@ -278,3 +278,12 @@ def test_history_and_latest_fact_streams_over_arriving_files(spark):
     assert rows(history.read_history(spark, hist["sink"])) == rows(history.customer_scd2_history(raw_c))
     from tidemark.plans.order_versions import latest_versions
     assert rows(read_fact(spark, fact["sink"])) == rows(clean_orders(latest_versions(raw_o), r))
+
+
+def test_merge_refuses_a_different_bucket_layout(spark):
+    raw = customers(spark, [(1, "A", None, "1", "2023-01-01"), (2, "B", None, None, None)])
+    root = new_output_dir(spark, "test_layout")
+    history.upsert_customers(spark, f"{root}/dim", raw, f"{root}/s0", buckets=4)
+    assert history.read_dimension(spark, f"{root}/dim").count() == 2
+    with pytest.raises(ValueError, match="4 buckets"):
+        history.upsert_customers(spark, f"{root}/dim", raw, f"{root}/s1", buckets=8)

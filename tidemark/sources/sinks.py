@@ -60,6 +60,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _write_layout(spark: SparkSession, path: str, keys: list[str], buckets: int) -> None:
+    """Record how the table is bucketed, in a folder Spark's readers skip."""
+    (spark.createDataFrame([(",".join(keys), buckets)], "keys string, buckets int")
+          .write.mode("overwrite").parquet(f"{path.rstrip('/')}/_layout"))
+
+
+def _check_layout(spark: SparkSession, path: str, keys: list[str], buckets: int) -> None:
+    """Refuse a merge whose keys or bucket count differ from the table's:
+    its rows would land in other buckets than the rows they replace."""
+    try:
+        row = spark.read.parquet(f"{path.rstrip('/')}/_layout").first()
+    except AnalysisException:
+        return
+    if row is not None and (row["keys"] != ",".join(keys) or row["buckets"] != buckets):
+        raise ValueError(f"{path} is bucketed by {row['keys']} into {row['buckets']} buckets, "
+                         f"not by {','.join(keys)} into {buckets}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     try:
@@ -102,7 +120,9 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[st
     if not table_exists(spark, path):
         merged = combine(None, updates).withColumn(BUCKET, bucket_of(keys, buckets))
         replace_table(merged.repartition(F.col(BUCKET)), path, [BUCKET])
+        _write_layout(spark, path, keys, buckets)
         return
+    _check_layout(spark, path, keys, buckets)
     if not is_complete(spark, staging_dir):
         if updates.limit(1).count() == 0:
             return
