@@ -47,10 +47,12 @@ def template_windows(texts: DataFrame, key: str, text: str, doublings: int, pref
     named with ``prefix``, the text's id and the window's first word."""
     words = texts.select(F.col(key).alias(f"{prefix}id"),
                          F.split(_template(F.coalesce(F.col(text), F.lit(""))), BLANKS).alias("hashes"))
-    windows = words.select(f"{prefix}id", "hashes", (F.size("hashes") - 2 ** doublings + 1).alias("n")).where("n > 0")
+    windows = words.select(f"{prefix}id", "hashes", F.greatest(F.size("hashes") - 2 ** doublings + 1, F.lit(0)).alias("n"))
     for step in range(doublings):
         windows = windows.select(f"{prefix}id", "n", _combined(F.col("hashes"), 2 ** step).alias("hashes"))
-    return windows.select(f"{prefix}id", F.posexplode(F.slice("hashes", F.lit(1), F.col("n"))).alias(f"{prefix}at", "hash"))
+    # The outer form keeps Spark from computing the windows twice to filter out short texts; those have no hash.
+    listed = F.posexplode_outer(F.slice("hashes", F.lit(1), F.col("n")))
+    return windows.select(f"{prefix}id", listed.alias(f"{prefix}at", "hash"))
 
 
 def _aligned(template: str, words: str, start: Column, length: Column) -> Column:
