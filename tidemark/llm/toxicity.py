@@ -169,7 +169,7 @@ def _correlation(fired: np.ndarray, law: np.ndarray) -> np.ndarray:
     return spread / np.outer(scale, scale)
 
 
-def fit_linear(rows: np.ndarray, target: np.ndarray, weight: np.ndarray, penalty: float = 0.5) -> np.ndarray:
+def fit_linear(rows: np.ndarray, target: np.ndarray, weight: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Logistic regression on 0/1 ``rows`` and soft targets; the intercept comes last."""
     x = np.hstack([rows, np.ones((len(rows), 1), np.float32)]).astype(np.float64)
     ridge = np.full(x.shape[1], penalty)
