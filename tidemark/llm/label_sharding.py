@@ -41,12 +41,14 @@ def propagate_labels(linked: DataFrame, quotas: list[int], rounds: int) -> DataF
     """
     shards = len(quotas)
     for number in range(rounds):
-        held = linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-        load = _per_shard(held.groupBy("shard").agg(F.sum("n").alias("n")), shards)
-        room = [max(quota - n, 0) for quota, n in zip(quotas, load)]
+        order = Window.partitionBy("group").orderBy(F.desc("n"), F.xxhash64("group", "shard"))
+        held = (linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
+                      .withColumn("place", F.row_number().over(order))).checkpoint()
+        # Rows outside their group's main shard are about to leave, so they take no room.
+        settled = _per_shard(held.where("place = 1").groupBy("shard").agg(F.sum("n").alias("n")), shards)
+        room = [max(quota - n, 0) for quota, n in zip(quotas, settled)]
         has_room = F.element_at(F.array(*map(F.lit, room)), F.col("shard") + 1) > 0
-        fuller = (Window.partitionBy("group").orderBy(F.desc("n"), F.xxhash64("group", "shard"))
-                        .rowsBetween(Window.unboundedPreceding, -1))
+        fuller = order.rowsBetween(Window.unboundedPreceding, -1)
         goals = (held.withColumn("goal", F.first(F.when(has_room, F.col("shard")), ignorenulls=True).over(fuller))
                      .where("goal is not null")).checkpoint()
         asked = _per_shard(goals.groupBy(F.col("goal").alias("shard")).agg(F.sum("n").alias("n")), shards)
@@ -54,7 +56,7 @@ def propagate_labels(linked: DataFrame, quotas: list[int], rounds: int) -> DataF
             break
         share = F.array(*[F.lit(min(1.0, r / a) if a else 0.0) for r, a in zip(room, asked)])
         admitted = _fraction(F.lit(number), F.col("row_id")) < F.element_at(share, F.col("goal") + 1)
-        linked = (linked.join(goals.drop("n"), ["group", "shard"], "left")
+        linked = (linked.join(goals.drop("n", "place"), ["group", "shard"], "left")
                         .select("row_id", "group", F.when(admitted, F.col("goal")).otherwise(F.col("shard"))
                                 .alias("shard"))).checkpoint()
     return linked

@@ -40,7 +40,7 @@ from tidemark.operators.joins import bounded_broadcast
 from tidemark.session import shared_dir
 
 MISS_RISK = 1e-7
-BLOCK = 256
+BLOCK = 1024
 TEXTS_AT_ONCE = 1_500_000
 
 
