@@ -39,18 +39,19 @@ def by_id(df, key="customer_id"):
 @pytest.fixture
 def duplicated(spark):
     return customers(spark, [
-        (1, "Ada Old", "ada.old@example.test", "111", "2023-01-01"),
-        (1, "Ada New", "ada.new@example.test", "222", "2023-06-01"),
-        (2, "Bo", "bo@example.test", "333", "2023-03-01"),
+        (71, "Mira Quill", "mira@second.test", "0044 20", "2020-11-30 08:15:00"),
+        (305, "Teo", "teo@only.test", "77", "2019-02-14"),
+        (71, "M. Quill", "mira@first.test", "0044 10", "2020-11-30 08:14:59"),
+        (71, "Mira", "mira@oldest.test", None, "2019-12-31"),
     ])
 
 
 def test_ids_are_unique_and_latest_row_wins(duplicated):
     out = by_id(clean_customers(duplicated))
     assert len(out) == 2
-    assert out[1].full_name == "Ada New" and out[1].email == "ada.new@example.test"
-    assert out[1].signup_date == dt.datetime(2023, 6, 1)
-    assert out[2].full_name == "Bo"
+    assert out[71].full_name == "Mira Quill" and out[71].email == "mira@second.test"
+    assert out[71].signup_date == dt.datetime(2020, 11, 30, 8, 15)
+    assert out[305].full_name == "Teo"
 
 
 def test_valid_date_beats_null_and_garbage_dates(spark):
@@ -93,11 +94,11 @@ def test_cleaning_twice_changes_nothing(spark, duplicated):
 # ------------------------------------------------------------------- phones
 
 @pytest.mark.parametrize("raw, digits", [
-    ("+1 (555) 123-4567", "15551234567"),
-    ("555-987-6543", "5559876543"),
-    ("1234567890", "1234567890"),
-    ("1-800-555-DINO", "1800555"),
-    ("n/a", ""),
+    ("tel. 0171/22 33 - ext 9", "017122339"),
+    ("00.31.6.08", "0031608"),
+    ("42", "42"),
+    ("CALL 7 ME", "7"),
+    ("none", ""),
     ("a1-๒٣", "1๒٣"),
     (None, None),
 ])
@@ -120,18 +121,12 @@ def test_only_null_emails_are_filled(spark):
 
 @pytest.fixture
 def sample_rates(spark):
-    return rates(spark, [("EUR", 1.10, "2023-05-01"), ("JPY", 0.007, "2023-05-01"),
-                         ("GBP", 1.25, "2023-05-01")])
+    return rates(spark, [("SEK", 0.125, "2022-09-08"), ("KWD", 3.25, "2022-09-08"), ("KWD", 3.5, "2022-09-09")])
 
 
 def test_invalid_amounts_are_dropped(spark, sample_rates):
-    raw = orders(spark, [(1, 1, "2023-05-01", 150.0, "USD", "COMPLETED"),
-                         (2, 1, "2023-05-01", -50.0, "USD", "COMPLETED"),
-                         (3, 1, "2023-05-01", 0.0, "USD", "COMPLETED"),
-                         (4, 1, "2023-05-01", 200.0, "USD", "CANCELLED"),
-                         (5, 1, "2023-05-01", -1.0, "USD", "COMPLETED"),
-                         (6, 1, "2023-05-01", None, "USD", "COMPLETED"),
-                         (7, 1, "2023-05-01", float("nan"), "USD", "COMPLETED")])
+    amounts = [0.01, -0.01, -0.0, 1e12, float("-inf"), None, float("nan")]
+    raw = orders(spark, [(i, 9, "2022-09-08", amount, "SEK", "PENDING") for i, amount in enumerate(amounts, 1)])
     kept = sorted(r.order_id for r in clean_orders(raw, sample_rates).collect())
     assert kept == [1, 4]
     reasons = {r.order_id: r.reject_reason for r in quarantine_invalid_orders(raw).collect()}
@@ -140,19 +135,19 @@ def test_invalid_amounts_are_dropped(spark, sample_rates):
 
 
 def test_all_invalid_and_empty_rates_give_no_rows(spark):
-    raw = orders(spark, [(1, 1, "2023-05-01", -10.0, "USD", "X"), (2, 1, "2023-05-01", 0.0, "USD", "X")])
+    raw = orders(spark, [(8, 3, None, -7.25, None, None), (9, 3, "2022-09-08", 0.0, "KWD", "X")])
     assert clean_orders(raw, rates(spark, [])).count() == 0
 
 
 @pytest.mark.parametrize("currency, amount, date, usd", [
-    ("EUR", 200.0, "2023-05-01", 220.0),
-    ("JPY", 10000.0, "2023-05-01", 70.0),
-    ("GBP", 100.0, "2023-05-01", 125.0),
-    ("USD", 150.0, "2023-05-01", 150.0),
-    (None, 120.0, "2023-05-01", 120.0),
-    ("EUR", 100.0, "2024-01-01", 100.0),
-    ("EUR", 100.0, "2023-05-01 10:00:00", 100.0),
-    ("eur", 100.0, "2023-05-01", 100.0),
+    ("SEK", 48.4, "2022-09-08", 6.05),
+    ("KWD", 12.0, "2022-09-08", 39.0),
+    ("KWD", 12.0, "2022-09-09", 42.0),
+    ("SEK", 48.4, "2022-09-09", 48.4),
+    ("SEK", 48.4, "2022-09-08 00:00:01", 48.4),
+    ("sek", 48.4, "2022-09-08", 48.4),
+    ("XXX", 5.5, "2022-09-08", 5.5),
+    (None, 5.5, "2022-09-08", 5.5),
 ])
 def test_conversion_and_default_rate(spark, sample_rates, currency, amount, date, usd):
     raw = orders(spark, [(1, 1, date, amount, currency, "COMPLETED")])
@@ -199,7 +194,7 @@ def test_asof_uses_latest_earlier_rate(spark):
     ("2023-05-01T10:11:12Z", dt.datetime(2023, 5, 1, 10, 11, 12)),
     ("2023-05-01 10:11:12.5", dt.datetime(2023, 5, 1, 10, 11, 12, 500000)),
     ("2023-02-30", None), ("05/01/2023", None), ("", None), ("x", None), ("2023", None),
-    ("2023-05-01+02:00", None),
+    ("2023-05-01+02:00", None), ("2023-05-01\n", None), ("2023-05-01 10:11:12\n", None),
 ])
 def test_date_parsing(spark, text, parsed):
     from tidemark.functions import parse_timestamp

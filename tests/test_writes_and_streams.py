@@ -222,7 +222,7 @@ def test_dedup_stream_drops_redeliveries_across_restarts(spark):
     for part in (first, second):
         part.coalesce(1).write.mode("append").parquet(feed)
         stream.dedup_orders(spark, feed, None, folders["sink"], folders["checkpoint"])
-    assert rows(spark.read.parquet(folders["sink"])) == rows(raw.distinct())
+    assert rows(stream.read_deduped(spark, folders["sink"])) == rows(raw.select(*stream.DELIVERY).distinct())
 
 
 def test_merge_resumes_from_a_complete_staged_result(spark):

@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tidemark", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=job_names(), metavar="JOB", help="job to run; see --list")
     parser.add_argument("source_dir", help="folder with raw_customers, raw_orders and exchange_rates Parquet")
+    parser.add_argument("--target", help="folder for the tables that a load, ETL or audit job writes")
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default=None, help="Spark master when no session is running")
@@ -52,8 +53,11 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    if args.target and "target_dir" not in list(inspect.signature(job).parameters)[2:]:
+        parser.error(f"{args.job} takes no --target")
     spark = _session(args.master)
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    result = job(spark, args.source_dir, **({"target_dir": args.target} if args.target else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
         print(f"{args.job}: wrote {args.output}")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?)?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -50,15 +50,14 @@ def day_of(ts) -> Column:
 
 def days_between(start, end) -> Column:
     """Whole days elapsed from ``start`` to ``end`` (zone-less), truncated toward zero."""
-    return F.timestamp_diff("DAY", _col(start), _col(end))
+    return F.date_part(F.lit("DAY"), _col(end) - _col(start)).cast("long")
 
 
 def epoch_micros_ntz(ts) -> Column:
     """Microseconds since the epoch of a zone-less timestamp read as UTC."""
     ts = _col(ts)
-    midnight = F.date_trunc("DAY", ts)
-    return (F.unix_date(F.to_date(ts)).cast("long") * F.lit(MICROS_PER_DAY)
-            + F.timestamp_diff("MICROSECOND", midnight, ts))
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts)
+    return F.unix_date(F.to_date(ts)).cast("long") * F.lit(MICROS_PER_DAY) + (seconds * 1_000_000).cast("long")
 
 
 def epoch_micros_ltz(ts) -> Column:
@@ -73,5 +72,5 @@ def utc_day(ts) -> Column:
 
 def iso_parse_sql(column: str) -> str:
     """The same parsing rule in DuckDB SQL, for reference queries."""
-    return (f"(CASE WHEN regexp_full_match({column}, '{ISO_DATETIME[1:-1]}') "
+    return (f"(CASE WHEN regexp_full_match({column}, '{ISO_DATETIME[1:-2]}') "
             f"THEN TRY_CAST(regexp_replace({column}, 'Z$', '') AS TIMESTAMP) END)")

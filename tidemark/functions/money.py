@@ -34,6 +34,19 @@ def exact_sum(c) -> Column:
     return F.sum(_col(c).cast(SUM_TYPE))
 
 
+def quotient_half_up(total, count, digits: int) -> Column:
+    """``total / count`` rounded half away from zero at ``digits`` (at most 4).
+
+    ``total`` has at most 4 decimals and neither is negative.  The division is
+    done on whole numbers, so the quotient is rounded once.  A ``count`` of 0
+    gives NULL.
+    """
+    scaled = (_col(total).cast(SUM_TYPE) * 10_000).cast("decimal(37,0)")
+    unit = (_col(count) * 10 ** (4 - digits)).cast("decimal(20,0)")
+    rounded = F.call_function("div", scaled * 2 + unit, F.nullif(unit, F.lit(0).cast("decimal(20,0)")) * 2)
+    return rounded / F.lit(float(10 ** digits))
+
+
 def round_half_up(c, digits: int = 2) -> Column:
     """Round a decimal half away from zero and return a double."""
     return F.round(_col(c), digits).cast("double")

@@ -44,7 +44,7 @@ def email_domain(c) -> Column:
 
 
 # One '@', something before it, a '.' inside the part after it, no white space.
-ADDRESS_SHAPE = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
+ADDRESS_SHAPE = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def is_address_shaped(c) -> Column:
@@ -54,4 +54,4 @@ def is_address_shaped(c) -> Column:
 
 def is_upper_code(c) -> Column:
     """Exactly three upper-case ASCII letters, as an ISO currency code."""
-    return _col(c).rlike(r"^[A-Z]{3}$")
+    return _col(c).rlike(r"^[A-Z]{3}\z")

@@ -21,7 +21,7 @@ from tidemark.plans import orders as ords, reports, revenue
 from tidemark.functions import utc_day
 from tidemark.session import new_output_dir
 from tidemark.sources import read_customers, read_orders, read_rates, replace_table
-from tidemark.sources.sinks import read_bucketed
+from tidemark.sources.sinks import read_back, read_bucketed
 from tidemark.streaming import jobs as stream
 
 
@@ -72,16 +72,18 @@ def quarantine_invalid_orders(spark: SparkSession, source_dir: str) -> DataFrame
 
 # -------------------------------------------------------------------- ETL
 
-def load_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the dimension and the fact; rows now in each table."""
+def load_star_schema(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the dimension and the fact to ``target_dir`` (by default a fresh
+    folder), replacing what it holds; rows now in each table."""
     return etl.load_star_schema(spark, _dim(spark, source_dir), _fact(spark, source_dir),
-                                new_output_dir(spark, "star_schema"))
+                                target_dir or new_output_dir(spark, "star_schema"))
 
 
-def etl_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the whole ETL into a fresh location and return its metrics."""
+def etl_end_to_end(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Run the whole ETL into ``target_dir`` (by default a fresh folder) and
+    return its metrics."""
     return etl.run_etl(spark, read_customers(spark, source_dir), read_orders(spark, source_dir),
-                       read_rates(spark, source_dir), new_output_dir(spark, "star_schema"))
+                       read_rates(spark, source_dir), target_dir or new_output_dir(spark, "star_schema"))
 
 
 def etl_run_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,10 +160,10 @@ def audit_status_distribution(spark, source_dir):
     return audit.audit_status_distribution(read_orders(spark, source_dir))
 
 
-def data_quality_audit(spark, source_dir):
-    """Run the twelve checks, write each result set under its own name in a
-    fresh folder, and return the row count of each written set."""
-    root = new_output_dir(spark, "data_quality_audit")
+def data_quality_audit(spark, source_dir, target_dir: str | None = None):
+    """Run the twelve checks, write each result set under its own name in
+    ``target_dir`` (by default a fresh folder), and return the row count of each."""
+    root = target_dir or new_output_dir(spark, "data_quality_audit")
     checks = data_quality_checks(spark, source_dir)
     # The twelve writes are independent Spark jobs; submitting them together
     # lets small checks fill the cluster while large ones run.
@@ -231,6 +233,11 @@ def clv_report(spark, source_dir):
     return reports.clv_report(_dim(spark, source_dir), _fact(spark, source_dir))
 
 
+def stored_clv_report(spark, target_dir):
+    """Customer lifetime value report over the tables that a load stored in ``target_dir``."""
+    return reports.clv_report(*[read_back(spark, f"{target_dir}/{name}") for name in ("dim_customers", "fct_orders")])
+
+
 def clv_top_customers(spark, source_dir):
     """The hundred most valuable customers."""
     return reports.clv_top_customers(_dim(spark, source_dir), _fact(spark, source_dir))
@@ -436,7 +443,7 @@ def publish_star_schema_atomically(spark, source_dir):
     version = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     maintenance.publish_star_schema(spark, root, {"dim_customers": _dim(spark, source_dir),
                                                   "fct_orders": _fact(spark, source_dir)}, version)
-    parts = [maintenance.read_published(spark, root, name).agg(F.count(F.lit(1)).alias("rows_written"))
+    parts = [maintenance.read_published(spark, root, name, version).agg(F.count(F.lit(1)).alias("rows_written"))
              .select(F.lit(version).alias("version"), F.lit(name).alias("table_name"), "rows_written")
              for name in ("dim_customers", "fct_orders")]
     return parts[0].unionByName(parts[1])
@@ -456,7 +463,7 @@ def stream_dedup_orders(spark, source_dir):
     """Raw order stream without exact re-deliveries."""
     folders = stream.job_folders(spark, "stream_dedup_orders")
     stream.dedup_orders(spark, source_dir, "raw_orders.parquet", folders["sink"], folders["checkpoint"])
-    return spark.read.parquet(folders["sink"])
+    return stream.read_deduped(spark, folders["sink"])
 
 
 def stream_order_quality_counts(spark, source_dir):

@@ -29,7 +29,7 @@ from tidemark.session import shared_dir
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
-                         key: str = "key", max_rounds: int = 64) -> DataFrame:
+                         key: str = "key") -> DataFrame:
     """Return ``(node, component)``: the smallest node of each node's component.
 
     ``nodes`` lists every node (one column ``node``); ``memberships`` holds
@@ -40,7 +40,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
                        .distinct().checkpoint(eager=True)
     labels = nodes.select(node).where(F.col(node).isNotNull()).distinct() \
                   .withColumn("label", F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_label = pairs.join(labels, node).groupBy(key).agg(F.min("label").alias("_key_label"))
         via_keys = (skew_safe_join(pairs, key_label, [key])
                     .groupBy(node).agg(F.min("_key_label").alias("_via_key")))
@@ -55,7 +55,6 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame, node: str = "node") -> DataFrame:

@@ -16,6 +16,9 @@ check as any lookup.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +68,8 @@ def skew_safe_join(large: DataFrame, small: DataFrame, keys: list[str], how: str
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     shared_dir(large.sparkSession)
+    complete = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    unmatched, large = large.where(~complete), large.where(complete)
     source = large if count_from is None else count_from
     hot = bounded_broadcast(hot_keys(source, keys, rows_per_task).checkpoint(eager=True))
     salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.col("_salts"))
@@ -77,4 +82,8 @@ def skew_safe_join(large: DataFrame, small: DataFrame, keys: list[str], how: str
     small_salted = (small.join(hot, keys, "left")
                     .withColumn("_salt", F.explode(buckets))
                     .drop("_salts"))
-    return large_salted.join(small_salted, keys + ["_salt"], how).drop("_salt")
+    joined = large_salted.join(small_salted, keys + ["_salt"], how).drop("_salt")
+    if how in ("inner", "left_semi"):
+        return joined
+    # Rows with a NULL key match nothing, so they skip the shuffle that would gather them in one task.
+    return joined.unionByName(unmatched, allowMissingColumns=True)

@@ -4,12 +4,14 @@ append by ingestion day, and atomic publication of the star schema."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import month_label, utc_day
+from tidemark.functions import month_label, parse_timestamp, utc_day
 from tidemark.plans.orders import clean_orders
 from tidemark.sources.sinks import overwrite_partitions, replace_table
 
@@ -39,9 +41,11 @@ def replace_fact_months(fact: DataFrame, path: str, months: Column) -> None:
     overwrite_partitions(with_month(fact).where(months), path, [MONTH])
 
 
-def rebuild_fact_months(orders: DataFrame, rates: DataFrame, path: str, months: list[str]) -> None:
+def rebuild_fact_months(orders: DataFrame, rates: DataFrame, path: str,
+                        months: list[str | None]) -> None:
     """Recompute the fact for the ``YYYY-MM`` months listed and overwrite
-    exactly those partitions of the stored fact.
+    exactly those partitions of the stored fact; ``None`` names the orders
+    without a month, and a month that has no orders any more is emptied.
 
     Only ISO text parses, and its first seven characters are its month, so
     the raw orders are narrowed by a prefix filter that Parquet evaluates in
@@ -49,12 +53,20 @@ def rebuild_fact_months(orders: DataFrame, rates: DataFrame, path: str, months:
     """
     if not months:
         return
-    prefix = None
-    for month in months:
-        cond = F.col("order_date").startswith(month)
-        prefix = cond if prefix is None else prefix | cond
-    fact = clean_orders(orders.where(prefix), rates)
-    replace_fact_months(fact, path, F.col(MONTH).isin(*months))
+    named = [month for month in months if month is not None]
+    wanted = F.col(MONTH).isin(*named)
+    prefix = reduce(or_, [F.col("order_date").startswith(month) for month in named], F.lit(False))
+    if None in months:
+        wanted = F.coalesce(wanted, F.lit(True))
+        prefix = prefix | parse_timestamp("order_date").isNull()
+    fact = with_month(clean_orders(orders.where(prefix), rates)).where(wanted).persist()
+    found = {row[0] for row in fact.select(MONTH).distinct().collect()}   # at most the months asked for
+    overwrite_partitions(fact, path, [MONTH])
+    for month in set(months) - found:
+        # Nothing is left of this month: a file without rows takes the place of the old ones.
+        folder = "__HIVE_DEFAULT_PARTITION__" if month is None else month
+        fact.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{MONTH}={folder}")
+    fact.unpersist()
 
 
 # ----------------------------------------------------- resumable append
@@ -62,6 +74,10 @@ def rebuild_fact_months(orders: DataFrame, rates: DataFrame, path: str, months:
 DAY_COLUMN = "_ingest_batch"
 
 
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+
+
 def _last_done(spark: SparkSession, progress_path: str) -> dt.date | None:
     try:
         row = spark.read.parquet(progress_path).agg(F.max("last_day")).first()
@@ -93,8 +109,9 @@ def append_orders_by_ingestion_day(spark: SparkSession, orders: DataFrame, rates
     runs = 0
     while start <= last and (stop_after is None or runs < stop_after):
         end = min(start + dt.timedelta(days=days_per_batch - 1), last)
-        day = utc_day("ingested_at")
-        batch = orders.where((day >= F.lit(start)) & (day <= F.lit(end)))
+        arrived = F.col("ingested_at")
+        batch = orders.where((arrived >= F.lit(_midnight(start)))
+                             & (arrived < F.lit(_midnight(end + dt.timedelta(days=1)))))
         rows = clean_orders(batch, rates).withColumn(DAY_COLUMN, F.lit(start.isoformat()))
         overwrite_partitions(rows, fact_path, [DAY_COLUMN])
         (spark.createDataFrame([(end,)], "last_day date")
@@ -135,9 +152,13 @@ def committed_version(spark: SparkSession, root: str) -> str | None:
     return row["version"] if row else None
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Table ``name`` of the latest committed version."""
-    version = committed_version(spark, root)
+def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
+    """Table ``name`` of ``version``, by default the latest committed one.
+
+    To read several tables that belong together, look up
+    :func:`committed_version` once and pass it for each.
+    """
+    version = version or committed_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/v={version}/{name}")

@@ -8,10 +8,12 @@ join that follows has one row per key on both sides and cannot skew.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import days_between, exact_sum, month_label, round_half_up
+from tidemark.functions import days_between, exact_sum, month_label, quotient_half_up, round_half_up
 from tidemark.functions.text import email_domain
 from tidemark.operators import distinct_count_by, skew_safe_join
 from tidemark.operators.ranking import equal_groups, global_row_number
@@ -80,8 +82,7 @@ def clv_by_cohort(dim: DataFrame, fact: DataFrame) -> DataFrame:
                  F.count("value_exact").alias("_valued"))
             .select("customer_cohort", "customers", "buying_customers",
                     round_half_up("_total", 2).alias("total_value_usd"),
-                    round_half_up(F.when(F.col("_valued") > 0, F.col("_total") / F.col("_valued")), 2)
-                    .alias("avg_value_usd")))
+                    quotient_half_up("_total", "_valued", 2).alias("avg_value_usd")))
 
 
 def order_count_histogram(dim: DataFrame, fact: DataFrame) -> DataFrame:
@@ -109,26 +110,29 @@ def customers_without_orders(dim: DataFrame, fact: DataFrame) -> DataFrame:
                .select("customer_id", "full_name", "email", "phone", "signup_date"))
 
 
-def reconcile_report_to_fact(dim: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row that checks the CLV report accounts for every fact row.
+def reconcile_report_to_fact(dim: DataFrame, fact: DataFrame, report: DataFrame | None = None) -> DataFrame:
+    """One row that checks whether ``report`` accounts for every fact row.
 
-    The fact is reduced to per-id counts, then fully joined to the dimension
-    ids, so every number comes out of a single aggregation.
+    The orders and customers of the report are counted on the report itself (by
+    default :func:`clv_report`), the rest on the fact and the dimension, so a
+    report that lost a customer or miscounts orders does not balance.
     """
+    report = clv_report(dim, fact) if report is None else report
     per_id = (fact.groupBy("customer_id")
                   .agg(F.count(F.lit(1)).alias("_rows"), F.count("order_id").alias("_numbered")))
-    ids = dim.select("customer_id", F.lit(1).alias("_in_dim"))
-    both = ids.join(per_id, ids["customer_id"] == per_id["customer_id"], "full")
-    in_dim = F.col("_in_dim").isNotNull()
-    rows = F.coalesce(F.col("_rows"), F.lit(0))
-    numbered = F.coalesce(F.col("_numbered"), F.lit(0))
-    out = both.agg(
-        F.sum(rows).cast("long").alias("fact_rows"),
-        F.sum(F.when(~in_dim, rows).otherwise(0)).cast("long").alias("orphan_fact_rows"),
-        F.sum(F.when(in_dim, rows - numbered).otherwise(0)).cast("long").alias("matched_null_order_id_rows"),
-        F.sum(F.when(in_dim, numbered).otherwise(0)).cast("long").alias("report_orders"),
-        F.count(F.when(in_dim, 1)).alias("report_customers"),
-        F.count(F.when(in_dim, 1)).alias("dim_rows"))
+    known = dim.where(F.col("customer_id").isNotNull()).select("customer_id", F.lit(True).alias("_in_dim"))
+    orphan = F.col("_in_dim").isNull()
+    zero = F.lit(0)
+    facts = per_id.join(known, "customer_id", "left").agg(
+        F.coalesce(F.sum("_rows"), zero).alias("fact_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), zero).alias("orphan_fact_rows"),
+        F.coalesce(F.sum(F.when(~orphan, F.col("_rows") - F.col("_numbered"))), zero).alias("matched_null_order_id_rows"))
+    reported = report.agg(F.coalesce(F.sum("total_orders_placed"), zero).alias("report_orders"),
+                          F.count(F.lit(1)).alias("report_customers"))
+    single_rows = [facts, reported, dim.agg(F.count(F.lit(1)).alias("dim_rows"))]
+    names = [name for row in single_rows for name in row.columns]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), single_rows)
+    out = merged.agg(*[F.max(name).alias(name) for name in names])
     return out.withColumn("balanced", (F.col("report_orders") + F.col("orphan_fact_rows")
                                        + F.col("matched_null_order_id_rows") == F.col("fact_rows"))
                           & (F.col("report_customers") == F.col("dim_rows")))

@@ -52,14 +52,31 @@ def bucket_of(keys: list[str], buckets: int):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at ``path``."""
+    """True when ``path`` holds a Parquet table; only a missing path means there is none."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
+def _applied(path: str) -> str:
+    return f"{path.rstrip('/')}/_applied"
+
+
+def _was_applied(spark: SparkSession, path: str, staging_dir: str) -> bool:
+    """True when the batch staged in ``staging_dir`` is already part of the table."""
+    log = _applied(path)
+    return table_exists(spark, log) and bool(spark.read.parquet(log).where(F.col("batch") == staging_dir).take(1))
+
+
+def _log_applied(spark: SparkSession, path: str, staging_dir: str) -> None:
+    (spark.createDataFrame([(staging_dir,)], "batch string").coalesce(1)
+          .write.mode("append").parquet(_applied(path)))
+
+
 def _write_layout(spark: SparkSession, path: str, keys: list[str], buckets: int) -> None:
     """Record how the table is bucketed, in a folder Spark's readers skip."""
     (spark.createDataFrame([(",".join(keys), buckets)], "keys string, buckets int")
@@ -95,8 +112,8 @@ def stage_merge(spark: SparkSession, path: str, updates: DataFrame, keys: list[s
                      .distinct().collect())  # at most `buckets` small integers
     current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = combine(current, updates).withColumn(BUCKET, bucket_of(keys, buckets))
-    # One writer per bucket, so a merge adds one file per touched bucket.
-    replace_table(merged.repartition(F.col(BUCKET)), staging_dir, [BUCKET])
+    # Few files per bucket, yet several writers for a bucket that is too large for one.
+    replace_table(merged.hint("rebalance", F.col(BUCKET)), staging_dir, [BUCKET])
 
 
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
@@ -112,22 +129,30 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[st
     overwritten by the same job.
 
     ``staging_dir`` should be fixed per batch (a stream uses its batch id).
-    If a complete staged result is already there - a previous attempt died
-    while replacing the buckets - it is applied again as it stands instead of
-    being recomputed from a table that may be half replaced.  ``combine`` must
-    be idempotent for a replayed merge to be harmless.
+    The table logs it once the batch is applied, and a repeated batch is skipped,
+    also after later ones.  If a complete staged result is there but not logged -
+    a previous attempt died while replacing the buckets - it is applied again as
+    it stands instead of being recomputed from a table that may be half replaced.
     """
     if not table_exists(spark, path):
         merged = combine(None, updates).withColumn(BUCKET, bucket_of(keys, buckets))
-        replace_table(merged.repartition(F.col(BUCKET)), path, [BUCKET])
+        if updates.limit(1).count():
+            replace_table(merged.hint("rebalance", F.col(BUCKET)), path, [BUCKET])
+        else:
+            # A file without rows, so that the table can be read.
+            merged.drop(BUCKET).limit(0).write.parquet(f"{path.rstrip('/')}/{BUCKET}=0")
         _write_layout(spark, path, keys, buckets)
+        _log_applied(spark, path, staging_dir)
         return
     _check_layout(spark, path, keys, buckets)
+    if _was_applied(spark, path, staging_dir):
+        return
     if not is_complete(spark, staging_dir):
         if updates.limit(1).count() == 0:
             return
         stage_merge(spark, path, updates, keys, combine, staging_dir, buckets)
     overwrite_partitions(spark.read.parquet(staging_dir), path, [BUCKET])
+    _log_applied(spark, path, staging_dir)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
