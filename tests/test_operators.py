@@ -60,22 +60,6 @@ def test_extra_columns_pass_and_ints_widen(spark):
     assert dict(out.dtypes)["order_id"] == "bigint"
 
 
-def test_previous_and_next_rows_match_lag_and_lead(spark):
-    from tidemark.operators.ranking import with_next, with_previous
-    # one hot key holds most rows, so its rows span several range partitions
-    rows = [(1, i, i % 3) for i in range(300)] + [(k, i, i % 2) for k in range(2, 30) for i in range(3)]
-    df = spark.createDataFrame(rows, "k bigint, t bigint, v bigint").repartition(5)
-    order = [F.col("k").asc(), F.col("t").asc()]
-    w = Window.partitionBy("k").orderBy("t")
-    prev = {(r.k, r.t): (r._prev_k, r._prev_v) for r in with_previous(df, order, ["k", "v"]).collect()}
-    nxt = {(r.k, r.t): (r._next_k, r._next_v) for r in with_next(df, order, ["k", "v"]).collect()}
-    for r in df.select("k", "t", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n")).collect():
-        pk, pv = prev[(r.k, r.t)]
-        nk, nv = nxt[(r.k, r.t)]
-        assert (pv if pk == r.k else None) == r.p
-        assert (nv if nk == r.k else None) == r.n
-
-
 def test_lookup_above_the_bound_is_joined_by_shuffle_with_same_rows(spark):
     import contextlib
     import io

@@ -29,9 +29,9 @@ def round_half_even(c, digits: int = 4) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
-def exact_sum(c) -> Column:
-    """Order-independent sum of a money column."""
-    return F.sum(_col(c).cast(SUM_TYPE))
+def exact_sum(c, decimals: int = 4) -> Column:
+    """Order-independent sum of a money column with up to ``decimals`` decimals."""
+    return F.sum(_col(c).cast(f"decimal(38,{decimals})"))
 
 
 def quotient_half_up(total, count, digits: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import audit, customer_history as history, customers as cust, etl
-from tidemark.plans import estimates, identity, maintenance, order_reports, order_versions as versions
+from tidemark.plans import estimates, forecast, identity, maintenance, order_reports, order_versions as versions
 from tidemark.plans import orders as ords, reports, revenue
 from tidemark.functions import utc_day
 from tidemark.session import new_output_dir
@@ -164,13 +164,16 @@ def data_quality_audit(spark, source_dir, target_dir: str | None = None):
     """Run the twelve checks, write each result set under its own name in
     ``target_dir`` (by default a fresh folder), and return the row count of each."""
     root = target_dir or new_output_dir(spark, "data_quality_audit")
-    checks = data_quality_checks(spark, source_dir)
+    return audit.audit_result_counts(_store_findings(spark, data_quality_checks(spark, source_dir), root))
+
+
+def _store_findings(spark: SparkSession, checks: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each result set under its name in ``root`` and read it back."""
     # The twelve writes are independent Spark jobs; submitting them together
     # lets small checks fill the cluster while large ones run.
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(lambda item: replace_table(item[1], f"{root}/{item[0]}"), checks.items()))
-    written = {name: spark.read.parquet(f"{root}/{name}") for name in checks}
-    return audit.audit_result_counts(written)
+    return {name: spark.read.parquet(f"{root}/{name}") for name in checks}
 
 
 def data_quality_checks(spark, source_dir) -> dict[str, DataFrame]:
@@ -426,6 +429,82 @@ def replace_fact_months(spark, source_dir):
     return maintenance.read_fact_by_month(spark, path)
 
 
+def orders_with_customer_version(spark, source_dir):
+    """Fact rows with the customer details on record when the order arrived."""
+    return history.orders_with_customer_version(
+        _fact(spark, source_dir), history.customer_scd2_history(read_customers(spark, source_dir)))
+
+
+def anonymise_inactive_customers(spark, source_dir, days: int = 730, target_dir: str | None = None):
+    """Stored dimension and history without the personal details of customers
+    inactive for ``days`` days before the latest arrival; the dimension with
+    each customer's last activity."""
+    raw = read_customers(spark, source_dir)
+    root = target_dir or new_output_dir(spark, "anonymise_inactive_customers")
+    paths = [f"{root}/dim_customers", f"{root}/customer_history"]
+    replace_table(cust.clean_customers(raw), paths[0])
+    replace_table(history.customer_scd2_history(raw), paths[1])
+    arrivals = [df.select("customer_id", "ingested_at") for df in (raw, read_orders(spark, source_dir))]
+    activity = arrivals[0].unionByName(arrivals[1]).groupBy("customer_id").agg(F.max("ingested_at").alias("last_activity"))
+    latest = activity.select(F.max(F.unix_micros("last_activity"))).scalar()
+    return history.anonymise_inactive(spark, *paths, new_output_dir(spark, "anonymise_staging"), activity,
+                                      F.timestamp_micros(latest - days * 86_400_000_000))
+
+
+def merge_person_accounts(spark, source_dir, target_dir: str | None = None):
+    """One record per person with the best contact details of all accounts;
+    the fact is stored with the person of each order."""
+    return identity.merge_person_accounts(spark, read_customers(spark, source_dir), _fact(spark, source_dir),
+                                          target_dir or new_output_dir(spark, "persons"))
+
+
+def repurchase_forecast(spark, source_dir, time: datetime.datetime = datetime.datetime(2024, 10, 1), days: int = 90):
+    """Probability that each customer orders again within ``days`` days of ``time``."""
+    return forecast.repurchase_forecast(_fact(spark, source_dir), time, days)
+
+
+def revenue_soundness_by_month(spark, source_dir):
+    """Monthly revenue split into sound, repeated, cancelled and unconverted."""
+    return revenue.revenue_soundness_by_month(read_orders(spark, source_dir), read_rates(spark, source_dir))
+
+
+def _arrived_before(time: datetime.datetime, *feeds: DataFrame) -> list[DataFrame]:
+    return [feed.where(F.col("ingested_at") < F.lit(time)) for feed in feeds]
+
+
+_MID_2024 = datetime.datetime(2024, 7, 1, tzinfo=datetime.timezone.utc)
+
+
+def clv_changes_between_loads(spark, source_dir, target_dir: str | None = None, time: datetime.datetime = _MID_2024):
+    """Load what arrived before ``time``, then everything, into one place; the
+    customers whose stored report changed.  Both reports are kept beside the tables."""
+    root = target_dir or new_output_dir(spark, "clv_changes_between_loads")
+    feeds, rates = _raw(spark, source_dir), read_rates(spark, source_dir)
+    kept = []
+    for name, (c, o) in (("first", _arrived_before(time, *feeds)), ("second", feeds)):
+        etl.load_star_schema(spark, cust.clean_customers(c), ords.clean_orders(o, rates), root)
+        replace_table(stored_clv_report(spark, root), f"{root}/reports/{name}")
+        kept.append(read_back(spark, f"{root}/reports/{name}"))
+    return reports.compare_clv_reports(*kept)
+
+
+def audit_changes_between_runs(spark, source_dir, target_dir: str | None = None, time: datetime.datetime = _MID_2024):
+    """Audit what arrived before ``time``, then everything; per check, the
+    findings that are new, persist or are resolved.  Both runs' result sets stay
+    under ``target_dir`` as ``first/<check>`` and ``second/<check>``."""
+    root = target_dir or new_output_dir(spark, "audit_changes_between_runs")
+    feeds = _raw(spark, source_dir)
+    return audit.compare_findings(_store_findings(spark, audit.audit_all(*_arrived_before(time, *feeds)), f"{root}/first"),
+                                  _store_findings(spark, audit.audit_all(*feeds), f"{root}/second"))
+
+
+def load_behind_quality_gate(spark, source_dir, target_dir: str | None = None, limit_percent: int = 5):
+    """Publish a new dimension and fact only if they pass every check."""
+    version = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return maintenance.publish_behind_gate(spark, target_dir or new_output_dir(spark, "gated"),
+                                           _dim(spark, source_dir), _fact(spark, source_dir), version, limit_percent)
+
+
 def incremental_order_append(spark, source_dir):
     """Fact appended batch by batch of ingestion days, stopped once and resumed."""
     raw, rates = read_orders(spark, source_dir), read_rates(spark, source_dir)

@@ -46,25 +46,3 @@ def equal_groups(rank: Column, total: Column, groups: int) -> Column:
     in_big = F.floor((rank - 1) / (size + 1)) + 1
     in_small = extra + F.floor((rank - 1 - big_rows) / F.greatest(size, F.lit(1))) + 1
     return F.when(rank <= big_rows, in_big).otherwise(in_small).cast("int")
-
-
-def with_previous(df: DataFrame, order: list[Column], columns: list[str], prefix: str = "_prev_") -> DataFrame:
-    """Add ``prefix + c`` holding column ``c`` of the row just before each row
-    in the global ``order`` (NULL for the first row).
-
-    Rows are numbered with :func:`global_row_number` and joined to their
-    predecessor on the row number - an equi-join on a unique key, so no key
-    can be hot, unlike a window partitioned by a possibly skewed column.
-    """
-    numbered = global_row_number(df, order, "_rn")
-    previous = numbered.select((F.col("_rn") + 1).alias("_rn"),
-                               *[F.col(c).alias(prefix + c) for c in columns])
-    return numbered.join(previous, "_rn", "left").drop("_rn")
-
-
-def with_next(df: DataFrame, order: list[Column], columns: list[str], prefix: str = "_next_") -> DataFrame:
-    """Like :func:`with_previous`, for the row just after each row."""
-    numbered = global_row_number(df, order, "_rn")
-    following = numbered.select((F.col("_rn") - 1).alias("_rn"),
-                                *[F.col(c).alias(prefix + c) for c in columns])
-    return numbered.join(following, "_rn", "left").drop("_rn")

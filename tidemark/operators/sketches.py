@@ -2,11 +2,7 @@
 
 * distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``);
 * quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``);
-* heavy hitters use Misra-Gries summaries, which Spark lacks: each task keeps
-  at most ``capacity`` counters over its rows (batch by batch, vectorised with
-  pandas), and the per-task summaries are summed by key.  A summary
-  under-counts any key by at most ``rows / (capacity + 1)``, so the summed
-  estimate is within ``N / (capacity + 1)`` of the true count.
+* heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
@@ -15,7 +11,6 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(col: str, relative_sd: float = 0.01):
@@ -28,35 +23,20 @@ def approx_quantiles(col: str, probabilities: list[float], accuracy: int = 100_0
     return F.percentile_approx(col, probabilities, accuracy)
 
 
-def _misra_gries(key: str, capacity: int):
-    def summarise(batches):
-        import pandas as pd
-
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[key].dropna().astype("int64").value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({key: counters.index.astype("int64"), "count": counters.values.astype("int64")})
-    return summarise
-
-
 def heavy_hitters(df: DataFrame, key: str, min_share: float, max_error: float) -> DataFrame:
     """Keys of ``df`` holding at least ``min_share`` of all rows.
 
     Returns ``(key, est_rows, est_share)``.  Every key at or above
     ``min_share`` is listed, no key below ``min_share - 2 * max_error`` is,
     and ``est_rows`` is within ``max_error * N`` of the true count.  NULL keys
-    count towards N but are never listed.  Memory per task is
-    ``O(1 / max_error)`` counters plus one Arrow batch.
+    count towards N but are never listed.  The sketch errs by at most 3.5 rows
+    in as many as it tracks, which sets its size.
     """
-    capacity = math.ceil(1.0 / max_error)
-    total = df.select(F.count(F.lit(1))).scalar()
-    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("count", T.LongType())])
-    summaries = df.select(key).mapInPandas(_misra_gries(key, capacity), schema)
-    estimates = summaries.groupBy(key).agg(F.sum("count").cast("double").alias("est_rows"))
-    threshold = (F.lit(min_share - max_error) * total).cast("double")
-    return (estimates.where(F.col("est_rows") >= threshold)
-                     .select(key, "est_rows", (F.col("est_rows") / total.cast("double")).alias("est_share")))
+    tracked = math.ceil(3.5 / max_error)
+    listed = min(math.ceil(1 / max(min_share - 2 * max_error, max_error)) + 1, tracked)
+    top = F.call_function("approx_top_k", F.col(key), F.lit(listed), F.lit(tracked))
+    counted = df.agg(F.count(F.lit(1)).cast("double").alias("_total"), top.alias("_top"))
+    rows = counted.select("_total", F.explode("_top").alias("_entry")).select(
+        F.col("_entry.item").alias(key), F.col("_entry.count").cast("double").alias("est_rows"), "_total")
+    return (rows.where(F.col(key).isNotNull() & (F.col("est_rows") >= (min_share - max_error) * F.col("_total")))
+                .select(key, "est_rows", (F.col("est_rows") / F.col("_total")).alias("est_share")))

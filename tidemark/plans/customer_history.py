@@ -11,14 +11,13 @@ any order - equals the dimension over all records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import iso_parse_sql
-from tidemark.operators import keep_first
-from tidemark.operators.ranking import with_next, with_previous
+from tidemark.operators import keep_first, skew_safe_join
 from tidemark.plans.customers import EMAIL_PLACEHOLDER, clean_customers, parse_signup, standardise, winner_order
-from tidemark.sources.sinks import merge_into, read_bucketed
+from tidemark.sources.sinks import merge_into, read_bucketed, replace_table
 
 _RAW_CONTACTS = ["_raw_email", "_raw_phone"]
 
@@ -74,36 +73,32 @@ def _history_rows(raw: DataFrame, placeholder: str) -> DataFrame:
         "customer_id", *HISTORY_FIELDS, "ingested_at", *_TIE_BREAKERS)
 
 
-def _arrival(time: str) -> list[Column]:
-    return [F.col("customer_id").asc(), F.col(time).asc(), F.col("full_name").asc_nulls_last(),
-            *[F.col(c).asc_nulls_last() for c in _TIE_BREAKERS]]
-
-
 def _versions(rows: DataFrame) -> DataFrame:
-    """Versions with hidden tie-break columns from cleaned records.
+    """The records of every id in arrival order, marked where a version opens.
 
-    The records are put in one global order (id, arrival, tie-breakers) and
-    each is compared with its predecessor in that order, which belongs to the
-    same id unless the id changes there.  No window is partitioned by id, so
-    one id with a large share of all records is still spread over many tasks.
-    Version ends are found the same way over the versions.
+    A record whose cleaned details equal those of the record before it opens
+    none.  It is kept as a hidden row, because a late record may still fall
+    between the two.  Identical records are kept once.  An id has few records,
+    so one window per id needs a single shuffle.
     """
-    compared = with_previous(rows, _arrival("ingested_at"), ["customer_id", *HISTORY_FIELDS])
-    same = F.col("_prev_customer_id").eqNullSafe(F.col("customer_id"))
-    for f in HISTORY_FIELDS:
-        same = same & F.col(f"_prev_{f}").eqNullSafe(F.col(f))
-    opened = (compared.where(~same)
-                      .select("customer_id", *HISTORY_FIELDS, F.col("ingested_at").alias("valid_from"),
-                              *_TIE_BREAKERS))
-    ended = with_next(opened, _arrival("valid_from"), ["customer_id", "valid_from"])
-    valid_to = F.when(F.col("_next_customer_id") == F.col("customer_id"), F.col("_next_valid_from"))
-    return ended.select("customer_id", *HISTORY_FIELDS, "valid_from", valid_to.alias("valid_to"),
-                        valid_to.isNull().alias("is_current"), *_TIE_BREAKERS)
+    order = ["ingested_at", "full_name", *_TIE_BREAKERS]
+    per_id = Window.partitionBy("customer_id")
+    arrival = per_id.orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    after = (per_id.orderBy(*[F.col(c).desc_nulls_first() for c in order])
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    record, details = F.struct(*order), F.struct(*HISTORY_FIELDS)
+    compared = (rows.withColumn("_repeated", F.lag(record).over(arrival).eqNullSafe(record))
+                    .withColumn("_opens", ~F.lag(details).over(arrival).eqNullSafe(details))
+                    .where(~F.col("_repeated")))
+    next_opening = F.last(F.when(F.col("_opens"), F.col("ingested_at")), ignorenulls=True).over(after)
+    return (compared.withColumn("valid_to", next_opening)
+                    .select("customer_id", *HISTORY_FIELDS, F.col("ingested_at").alias("valid_from"), "valid_to",
+                            F.col("valid_to").isNull().alias("is_current"), "_opens", *_TIE_BREAKERS))
 
 
 def public_history(history: DataFrame) -> DataFrame:
-    """A history without its hidden tie-break columns."""
-    return history.drop(*_TIE_BREAKERS)
+    """The versions of a history, without hidden rows and columns."""
+    return history.where("_opens").drop("_opens", *_TIE_BREAKERS)
 
 
 def customer_scd2_history(raw: DataFrame, placeholder: str = EMAIL_PLACEHOLDER) -> DataFrame:
@@ -122,11 +117,9 @@ def apply_history_batch(spark: SparkSession, history_path: str, batch: DataFrame
     """Merge a batch of raw customer records into the stored history.
 
     Only the ids of the batch's key buckets are recomputed, from their stored
-    versions plus the new records: a record that left no version equals the
-    version before it, so the versions stand in for all earlier records.  A
-    changed record closes the open version and opens a new one; a late record
-    lands in its place in arrival order.  Merging the same batch again changes
-    nothing.
+    records plus the new ones.  A changed record closes the open version and
+    opens a new one; a late record lands in its place in arrival order.
+    Merging the same batch again changes nothing.
     """
     def combine(current, updates):
         rows = _history_rows(updates, placeholder)
@@ -139,6 +132,54 @@ def apply_history_batch(spark: SparkSession, history_path: str, batch: DataFrame
                combine, staging_dir, buckets)
 
 
+def orders_with_customer_version(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Fact rows with the customer details on record when the order arrived.
+
+    ``customer_match`` is ``known`` with a version, ``not_yet_known`` when the
+    customer's first version begins later, and ``unknown`` without a history.
+    The few versions of a customer travel as one array, so every order meets
+    one row, and customers with very many orders are split over tasks.
+    """
+    details = ["full_name", "email", "phone", "signup_date", "valid_from"]
+    lasting = history.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    versions = lasting.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", *details[:-1]))).alias("_versions"))
+    orders = fact.select("order_id", "customer_id", "order_date", "usd_amount", "ingested_at")
+    begun = F.filter("_versions", lambda version: version["valid_from"] <= F.col("ingested_at"))
+    joined = (skew_safe_join(orders, versions, ["customer_id"], "left")
+              .withColumn("_version", F.get(begun, F.size(begun) - 1)))
+    match = (F.when(F.col("_version").isNotNull(), "known")
+              .when(F.col("_versions").isNotNull(), "not_yet_known").otherwise("unknown"))
+    return joined.select(*orders.columns, *[F.col("_version")[c].alias(c) for c in details],
+                         match.alias("customer_match"))
+
+
+def anonymise_inactive(spark: SparkSession, dimension_path: str, history_path: str, staging_dir: str,
+                       activity: DataFrame, inactive_before: Column) -> DataFrame:
+    """Remove the personal details of inactive customers from stored tables.
+
+    ``activity`` holds ``customer_id, last_activity``, one row per id (NULL is
+    one id).  Where that lies before ``inactive_before``, name, email and phone
+    become NULL in the dimension and in the history; both tables are rewritten,
+    so no earlier file keeps the details.  The rewritten rows pass through
+    ``staging_dir``, which never holds removed details.  Running it again
+    changes nothing.  Returns the dimension with ``last_activity`` and
+    ``anonymised``.
+    """
+    state = activity.select(F.col("customer_id").alias("_id"), "last_activity",
+                            F.coalesce(F.col("last_activity") < inactive_before, F.lit(False)).alias("anonymised"))
+
+    def with_state(table: DataFrame) -> DataFrame:
+        return table.join(state, F.col("customer_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+
+    for name, path in (("dimension", dimension_path), ("history", history_path)):
+        stored = spark.read.parquet(path)
+        kept = {c: F.when(~F.col("anonymised"), F.col(c)) for c in ("full_name", "email", "phone")}
+        replace_table(with_state(stored).withColumns(kept).select(*stored.columns), f"{staging_dir}/{name}")
+        replace_table(spark.read.parquet(f"{staging_dir}/{name}"), path)
+    return with_state(spark.read.parquet(dimension_path))
+
+
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The stored history as readers see it."""
     return public_history(read_bucketed(spark, history_path))

@@ -3,14 +3,16 @@ number belong to one person, transitively."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import digits_only, email_key, month_label, round_half_up
+from tidemark.functions import digits_only, email_key, is_address_shaped, month_label, parse_timestamp, round_half_up
+from tidemark.functions.text import trim_unicode
 from tidemark.operators.components import component_sizes, connected_components
 from tidemark.operators.joins import skew_safe_join
 from tidemark.plans.customers import EMAIL_PLACEHOLDER
 from tidemark.plans.reports import customer_values
+from tidemark.sources.sinks import replace_table
 
 MIN_PHONE_DIGITS = 10
 
@@ -62,3 +64,43 @@ def person_lifetime_value(raw_customers: DataFrame, dim: DataFrame, fact: DataFr
                   .select("person_id", "customer_ids", "total_orders_placed",
                           round_half_up("_value", 2).alias("lifetime_value_usd"),
                           month_label("first_signup").alias("first_cohort")))
+
+
+def person_records(raw: DataFrame, people: DataFrame) -> DataFrame:
+    """One record per person with the best contact details of all accounts.
+
+    ``people`` holds ``customer_id, person_id``.  Name, email and phone are
+    chosen separately: the usable value that arrived last, on a tie the
+    smallest.  Usable are a non-empty name, an address-shaped email other than
+    the placeholder and a phone of 10 or 11 digits.
+    """
+    name, email, phone = trim_unicode("full_name"), email_key("email"), digits_only("phone")
+    usable = {"full_name": F.when(name != "", name),
+              "email": F.when(is_address_shaped(email) & (email != EMAIL_PLACEHOLDER), email),
+              "phone": F.when(F.length(phone).between(10, 11), phone)}
+    age = (-F.unix_micros("ingested_at")).alias("age")
+    latest = [F.min(F.when(value.isNotNull(), F.struct(age, value.alias("value"))))["value"].alias(column)
+              for column, value in usable.items()]
+    rows = skew_safe_join(raw, people, ["customer_id"])
+    details = rows.groupBy("person_id").agg(*latest, F.min(parse_timestamp("signup_date")).alias("signup_date"))
+    accounts = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("account_count"))
+    return details.join(accounts, "person_id")
+
+
+def merge_person_accounts(spark: SparkSession, raw: DataFrame, fact: DataFrame, target_dir: str) -> DataFrame:
+    """Write ``dim_persons``, ``person_accounts`` (customer id to person id) and
+    ``fct_orders`` with a ``person_id`` under ``target_dir``; return the persons.
+
+    ``person_id`` is the smallest customer id of the person, and NULL for orders
+    of unknown customers.
+    """
+    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in ("person_accounts", "fct_orders", "dim_persons")}
+    replace_table(identity_resolution_components(raw).select("customer_id", F.col("component_id").alias("person_id")),
+                  paths["person_accounts"])
+    people = spark.read.parquet(paths["person_accounts"])
+    replace_table(skew_safe_join(fact, people, ["customer_id"], "left"), paths["fct_orders"])
+    ordered = (spark.read.parquet(paths["fct_orders"]).where(F.col("person_id").isNotNull())
+                    .groupBy("person_id").agg(F.count(F.lit(1)).alias("order_rows")))
+    persons = person_records(raw, people).join(ordered, "person_id", "left")
+    replace_table(persons.withColumn("order_rows", F.coalesce("order_rows", F.lit(0))), paths["dim_persons"])
+    return spark.read.parquet(paths["dim_persons"])

@@ -11,8 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import month_label, parse_timestamp, utc_day
-from tidemark.plans.orders import clean_orders
+from tidemark.functions import blank, month_label, parse_timestamp, utc_day
+from tidemark.operators import skew_safe_join
+from tidemark.plans.orders import clean_orders, positive_amount
 from tidemark.sources.sinks import overwrite_partitions, replace_table
 
 MONTH = "order_month"
@@ -134,9 +135,18 @@ def publish_star_schema(spark: SparkSession, root: str, tables: dict[str, DataFr
     version by appending one marker row.  Readers use the latest committed
     version only, so a run that fails before its commit leaves readers on the
     previous, complete pair of tables."""
-    base = f"{root.rstrip('/')}/v={version}"
+    write_version(root, tables, version)
+    commit_version(spark, root, version)
+
+
+def write_version(root: str, tables: dict[str, DataFrame], version: str) -> None:
+    """Write tables that readers don't see before :func:`commit_version`."""
     for name, df in tables.items():
-        replace_table(df, f"{base}/{name}")
+        replace_table(df, f"{root.rstrip('/')}/v={version}/{name}")
+
+
+def commit_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make a written version the one that readers see."""
     (spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                            "version string, committed_at timestamp_ntz")
           .write.mode("append").parquet(f"{root.rstrip('/')}/_commits"))
@@ -162,3 +172,41 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/v={version}/{name}")
+
+
+# ------------------------------------------------------- quality gate
+
+def star_schema_faults(dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """``check_name, checked_rows, failing_rows`` of a dimension and a fact."""
+    ids = dim.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"), F.max("signup_date").alias("_signup"))
+    repeated = ids.agg(F.lit("repeated_customer_id").alias("check_name"),
+                       F.coalesce(F.sum("_rows"), F.lit(0)).alias("checked_rows"),
+                       F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("failing_rows"))
+    known = ids.where(F.col("customer_id").isNotNull()).select("customer_id", "_signup", F.lit(True).alias("_known"))
+    orders = skew_safe_join(fact.select("customer_id", "total_amount", "order_date", "currency"), known,
+                            ["customer_id"], "left")
+    faults = {"non_positive_amount": ~F.coalesce(positive_amount(), F.lit(False)),
+              "orphan_order": F.col("_known").isNull(),
+              "before_signup": F.col("order_date") < F.col("_signup"),
+              "no_order_date": F.col("order_date").isNull(),
+              "no_currency": blank("currency")}
+    counts = orders.agg(F.count(F.lit(1)).alias("checked_rows"),
+                        *[F.count_if(fault).alias(name) for name, fault in faults.items()])
+    return repeated.unionByName(counts.unpivot("checked_rows", list(faults), "check_name", "failing_rows"))
+
+
+def publish_behind_gate(spark: SparkSession, root: str, dim: DataFrame, fact: DataFrame, version: str,
+                        limit_percent: int = 5) -> DataFrame:
+    """Write a new version, check it, and let readers see it only if every check
+    fails for at most ``limit_percent`` of its rows.  Returns one row per check."""
+    tables = {"dim_customers": dim, "fct_orders": fact}
+    write_version(root, tables, version)
+    stored = [read_published(spark, root, name, version) for name in tables]
+    passed = F.col("failing_rows") * 100 <= F.col("checked_rows") * limit_percent
+    results = star_schema_faults(*stored).withColumn("passed", passed).collect()   # one row per check
+    published = all(row["passed"] for row in results)
+    if published:
+        commit_version(spark, root, version)
+    return spark.createDataFrame(
+        [(*row, published) for row in results],
+        "check_name string, checked_rows long, failing_rows long, passed boolean, published boolean")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import epoch_micros_ltz, epoch_micros_ntz, month_label, parse_timestamp, utc_day
-from tidemark.operators.ranking import with_previous
 from tidemark.functions.dates import MICROS_PER_DAY, iso_parse_sql
 
 
@@ -69,19 +68,19 @@ WHERE order_date IS NOT NULL AND days_late > 3
 def order_status_transitions(orders: DataFrame) -> DataFrame:
     """Status changes between consecutive deliveries of one order, per month.
 
-    Over distinct raw rows with a non-NULL order id, each order's deliveries
-    are taken in arrival order (ties by status, amount and the other columns;
-    NULLs last).  Every delivery whose status differs from the delivery before
-    it (NULL counting as a value) is one transition, counted in the UTC month
-    of its arrival.  The predecessor comes from a global order joined on row
-    number, so an order delivered very many times does not sit in one task.
+    The deliveries of each non-NULL order id are taken in arrival order (ties by
+    status, amount and the other columns; NULLs last).  Every delivery whose
+    status differs from the delivery before it (NULL counting as a value) is one
+    transition, counted in the UTC month of its arrival.  Identical rows are
+    neighbours and make no transition.  An order is delivered a few times, so
+    one window per order id needs a single shuffle.
     """
-    columns = ["order_id", "customer_id", "order_date", "total_amount", "currency", "status", "ingested_at"]
-    rows = orders.where(F.col("order_id").isNotNull()).select(*columns).distinct()
-    order = [F.col("order_id").asc(), F.col("ingested_at").asc()] + \
-            [F.col(c).asc_nulls_last() for c in ("status", "total_amount", "customer_id", "order_date", "currency")]
-    paired = with_previous(rows, order, ["order_id", "status"])
-    changed = (F.col("_prev_order_id") == F.col("order_id")) & ~F.col("_prev_status").eqNullSafe(F.col("status"))
+    order = ["ingested_at", "status", "total_amount", "customer_id", "order_date", "currency"]
+    arrival = Window.partitionBy("order_id").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    paired = (orders.where(F.col("order_id").isNotNull())
+                    .select("ingested_at", "status", F.row_number().over(arrival).alias("_delivery"),
+                            F.lag("status").over(arrival).alias("_prev_status")))
+    changed = (F.col("_delivery") > 1) & ~F.col("_prev_status").eqNullSafe(F.col("status"))
     return (paired.where(changed)
                   .groupBy(F.date_format(utc_day("ingested_at"), "yyyy-MM").alias("change_month"),
                            F.col("_prev_status").alias("from_status"), F.col("status").alias("to_status"))

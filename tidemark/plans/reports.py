@@ -9,6 +9,7 @@ join that follows has one row per key on both sides and cannot skew.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,25 +158,44 @@ def cohort_revenue_matrix(dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Revenue, active customers and distinct orders per signup cohort and
     order month.
 
-    The fact is first reduced to one row per (customer, month, order id) with
-    its USD sum, then joined to the customers' cohorts with the skew-safe
-    join (one customer may own a large share of all orders), and aggregated
-    once.  With two distinct counts Spark expands the rows and shuffles the
-    first aggregation on the distinct value as well, so no cohort-month group
-    is counted in a single task.
+    Orders take their customer's cohort in a join that splits customers with
+    very many orders.  They are then summed per order id, so that distinct
+    orders are a plain count; active customers come from one row per customer
+    and month.
     """
-    customer_rows = fact.where(F.col("customer_id").isNotNull())
-    triples = (customer_rows.groupBy("customer_id", month_label("order_date").alias("order_month"), "order_id")
-                            .agg(exact_sum("usd_amount").alias("_revenue")))
+    orders = fact.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", month_label("order_date").alias("order_month"), "order_id", "usd_amount")
     cohorts = dim.where(F.col("customer_id").isNotNull()).select(
         "customer_id", month_label("signup_date").alias("customer_cohort"))
-    # A customer has at least as many fact rows as triples, so its hot keys
-    # are counted on the fact rows without building the triples twice.
-    return (skew_safe_join(triples, cohorts, ["customer_id"], count_from=customer_rows.select("customer_id"))
-            .groupBy("customer_cohort", "order_month")
-            .agg(F.count_distinct("customer_id").alias("active_customers"),
-                 F.count_distinct("order_id").alias("orders"),
-                 round_half_up(F.sum("_revenue"), 2).alias("revenue_usd")))
+    cell = ["customer_cohort", "order_month"]
+    per_order = (skew_safe_join(orders, cohorts, ["customer_id"])
+                 .groupBy(*cell, "order_id").agg(exact_sum("usd_amount").alias("_revenue")))
+    sums = per_order.groupBy(*cell).agg(F.lit(0).cast("long").alias("active_customers"),
+                                        F.count("order_id").alias("orders"), F.sum("_revenue").alias("_revenue"))
+    active = (orders.select("customer_id", "order_month").distinct().join(cohorts, "customer_id")
+                    .groupBy(*cell).agg(F.count(F.lit(1)).alias("active_customers")))
+    return (sums.unionByName(active, allowMissingColumns=True).groupBy(*cell)
+                .agg(F.sum("active_customers").alias("active_customers"), F.sum("orders").alias("orders"),
+                     round_half_up(F.sum("_revenue"), 2).alias("revenue_usd")))
+
+
+def compare_clv_reports(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Customers of ``new`` that ``old`` lacks (``added``) or reports otherwise
+    (``changed``), with both reports' values.  A NULL id is one customer."""
+    columns = {"full_name": "full_name", "total_orders_placed": "orders", "lifetime_value_usd": "value_usd",
+               "customer_cohort": "cohort"}
+    sides = [side.select(F.col("customer_id").alias(f"{age}_id"), F.lit(True).alias(f"{age}_found"),
+                         *[F.col(c).alias(f"{age}_{name}") for c, name in columns.items()])
+             for age, side in (("old", old), ("new", new))]
+    both = sides[1].join(sides[0], F.col("new_id").eqNullSafe(F.col("old_id")), "left")
+    same = reduce(and_, [F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in columns.values()])
+    value = {age: F.coalesce(f"{age}_value_usd", F.lit(0.0)).cast("decimal(38,2)") for age in ("old", "new")}
+    return (both.withColumn("change", F.when(F.col("old_found").isNull(), "added").when(~same, "changed"))
+                .where(F.col("change").isNotNull())
+                .select(F.col("new_id").alias("customer_id"), "change", "old_full_name", "new_full_name", "old_orders",
+                        "new_orders", "old_value_usd", "new_value_usd",
+                        (value["new"] - value["old"]).cast("double").alias("value_change_usd"),
+                        "old_cohort", "new_cohort"))
 
 
 # Reference SQL (DuckDB) over the raw views; dim and fact are the cleaning SQL.

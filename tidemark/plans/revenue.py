@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import day_of, days_between, exact_sum, month_label, round_half_up
+from tidemark.functions import day_of, days_between, exact_sum, month_label, parse_timestamp, round_half_up
 from tidemark.operators import distinct_count_by
-from tidemark.plans.orders import CLEAN_ORDERS_SQL
+from tidemark.plans.orders import CLEAN_ORDERS_SQL, attach_rates, convert_currency, keep_positive, usable_rate
 
 
 def daily_revenue_usd(fact: DataFrame) -> DataFrame:
@@ -26,10 +26,46 @@ def monthly_revenue_by_currency(fact: DataFrame) -> DataFrame:
     """Rows, local amount and USD revenue per order month and stored currency."""
     return (fact.groupBy(month_label("order_date").alias("order_month"), "currency")
                 .agg(F.count(F.lit(1)).alias("fact_rows"),
-                     round_half_up(exact_sum("total_amount"), 2).alias("amount_local"),
+                     round_half_up(exact_sum("total_amount", 10), 2).alias("amount_local"),
                      round_half_up(exact_sum("usd_amount"), 2).alias("revenue_usd")))
 
 
+_NOT_A_SALE = r"^ *(?i:CANCELLED|REFUNDED|SYSTEM_ERROR) *\z"
+_USD = r"^ *(?i:USD) *\z"
+
+
+def revenue_soundness_by_month(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Fact rows and revenue per order month and finding.
+
+    Every fact row gets the first finding that applies: ``superseded`` (a later
+    delivery of the same order id exists, valid or not), ``repeated_rate`` (a
+    further rate repeated the row), ``not_a_sale`` (cancelled, refunded or a
+    system error), ``default_rate`` (not in USD and yet unconverted) or
+    ``sound``.  An order id has few deliveries; rows without one supersede
+    nothing and are spread by their other columns.  Of several rates a usable
+    one comes first, then the lowest.
+    """
+    order = ["ingested_at", "status", "total_amount", "order_date", "currency", "customer_id"]
+    spread = F.when(F.col("order_id").isNull(), F.xxhash64(*order))
+    latest_first = Window.partitionBy("order_id", spread).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    ranked = orders.withColumn("_superseded", (F.row_number().over(latest_first) > 1) & F.col("order_id").isNotNull())
+    rate = F.col("rate_to_usd")
+    preferred = (Window.partitionBy("currency", parse_timestamp("date"))
+                       .orderBy(F.coalesce(usable_rate(rate), F.lit(False)).desc(), rate.asc()))
+    numbered = rates.withColumn("_number", F.row_number().over(preferred))
+    first, further = [numbered.where(which).drop("_number") for which in ("_number = 1", "_number > 1")]
+    valid = keep_positive(ranked)
+    matched = (attach_rates(valid, first).withColumn("_repeated", F.lit(False))
+               .unionByName(attach_rates(valid, further).where("_matched").withColumn("_repeated", F.lit(True))))
+    in_usd = F.coalesce(F.col("currency").rlike(_USD), F.lit(False))
+    finding = (F.when(F.col("_superseded"), "superseded").when(F.col("_repeated"), "repeated_rate")
+                .when(F.col("status").rlike(_NOT_A_SALE), "not_a_sale")
+                .when(F.col("_defaulted") & ~in_usd, "default_rate").otherwise("sound"))
+    return (convert_currency(matched.withColumn("finding", finding))
+            .groupBy(month_label("order_date").alias("order_month"), "finding")
+            .agg(F.count(F.lit(1)).alias("order_rows"), round_half_up(exact_sum("usd_amount"), 2).alias("usd_amount")))
+
+
 def monthly_active_customers(fact: DataFrame) -> DataFrame:
     """Distinct ordering customers and fact rows per order month.
 
@@ -86,7 +122,7 @@ FROM fact GROUP BY 1
 
 MONTHLY_REVENUE_BY_CURRENCY_SQL = _FACT + """
 SELECT strftime(order_date, '%Y-%m') AS order_month, currency, COUNT(*) AS fact_rows,
-       CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(38,4))), 2) AS DOUBLE) AS amount_local,
+       CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(38,10))), 2) AS DOUBLE) AS amount_local,
        CAST(ROUND(SUM(CAST(usd_amount AS DECIMAL(38,4))), 2) AS DOUBLE) AS revenue_usd
 FROM fact GROUP BY 1, 2
 """
