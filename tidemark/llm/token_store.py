@@ -20,6 +20,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,14 +86,15 @@ class EliasFano:
 class Encoder:
     """Encodes texts, each distinct word only once where the tokenizer allows it.
 
-    A byte-level tokenizer treats the parts of a text that begin after a letter
-    or at a blank independently of each other, so their ids are kept.  A text
-    with blanks other than space and line feed, and any text for another kind of
-    tokenizer, is encoded as a whole.
+    A byte-level tokenizer always starts a new piece at a space before a word,
+    so what lies between two spaces has the same ids in every text, and they are
+    kept.  So are those of its parts, which begin after a letter or at a line
+    feed.  A text in which another blank follows a space, and any text for
+    another kind of tokenizer, is encoded as a whole.
     """
 
     PARTS = re.compile(r"[ \n]*(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\W\d_])|\S+)|[ \n]+")
-    MOST_PARTS = 1_000_000
+    MOST_CHARS = 10_000_000
 
     def __init__(self, tokenizer_json: str, end_id: int):
         from tokenizers import Tokenizer
@@ -101,27 +103,53 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         definition = json.loads(tokenizer_json)
         splitter = definition.get("pre_tokenizer") or {}
-        self.by_part = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        self.by_word = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
                         and not splitter.get("add_prefix_space") and not definition.get("normalizer"))
         self.code = "H" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 2 ** 16 else "I"
         self.end = array(self.code, [end_id]).tobytes()
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes | None] = {}
+        self.parts: dict[str, bytes] = {}
+        self.kept_chars = 0
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array(self.code, encoded.ids).tobytes()
 
+    def _learn(self, words: set[str]) -> None:
+        """Keep the ids of words that follow a space."""
+        self.kept_chars += sum(map(len, words))
+        split = {}
+        for word in words:
+            parts = self.PARTS.findall(f" {word}")
+            split[word] = parts if sum(map(len, parts)) == len(word) + 1 else [f" {word}"]
+        new = list(set().union(*split.values()).difference(self.parts))
+        self.parts.update(zip(new, self._ids(new)))
+        for word, parts in split.items():
+            alone = word and not word[0].isspace()
+            self.words[word] = b"".join(map(self.parts.__getitem__, parts)) if alone else None
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of every text with the end id."""
-        if not self.by_part:
+        if not self.by_word:
             return [ids + self.end for ids in self._ids(texts)]
-        if len(self.known) > self.MOST_PARTS:
-            self.known.clear()
-        parts = [self.PARTS.findall(text) for text in texts]
-        new = list({part for own in parts for part in own if part not in self.known})
-        self.known.update(zip(new, self._ids(new)))
-        return [(b"".join(map(self.known.__getitem__, own)) if sum(map(len, own)) == len(text)
-                 else next(self._ids([text]))) + self.end for own, text in zip(parts, texts)]
+        if self.kept_chars > self.MOST_CHARS:
+            self.words.clear()
+            self.parts.clear()
+            self.kept_chars = 0
+        words = [text.split(" ") for text in texts]
+        heads = self._ids([own.pop(0) for own in words])
+        self._learn(set().union(*words).difference(self.words))
+        packed = []
+        for text, head, own in zip(texts, heads, words):
+            found = list(map(self.words.__getitem__, own))
+            packed.append((next(self._ids([text])) if None in found else head + b"".join(found)) + self.end)
+        return packed
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str, end_id: int) -> Encoder:
+    """One encoder for all tasks of a Python worker, which then share its words."""
+    return Encoder(tokenizer_json, end_id)
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -153,7 +181,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     folder = folder.rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_json, end_id)
+        encoder = shared_encoder(tokenizer_json, end_id)
         width = array(encoder.code).itemsize
         part, system, out = TaskContext.get().partitionId(), None, None
         doc_ids, ends, total = [], [], 0
