@@ -33,7 +33,10 @@ KINDS = {
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 ESCAPED_URL = re.compile(r"(?:[^\s%]*%[0-9A-Fa-f]{2})+[^\s%]*")
-ESCAPED_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+# Escapes with the text around them; blanks belong to it where a secret may have them, next to a colon or an equals sign.
+SIGN = r"[:=]|\\u003[AaDd]|\\x3[AaDd]"
+BLANK = rf"\x20+(?={SIGN})|(?:(?<=[:=])|(?<=\\u003[AaDd])|(?<=\\x3[AaDd]))\x20+(?=\S)"
+ESCAPED_UNICODE = re.compile(rf"\S+(?:(?:{BLANK})\S+)*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 ONE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 PIECE = 1 << 20
@@ -105,12 +108,13 @@ def _decoded_url(part: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]
 
 
 def _decoded_unicode(part: str, spans: list[Span]) -> Iterator[tuple[str, list[Span], str]]:
-    text, places = [], []
+    text, places, at = [], [], 0
     for match in ONE_ESCAPE.finditer(part):
         code = int(match[1] or match[2], 16)
-        text.append("\ufffd" if 0xD800 <= code < 0xE000 else chr(code))
-        places.append((spans[match.start()][0], spans[match.end() - 1][1]))
-    yield "".join(text), places, "unicode"
+        text += [part[at:match.start()], "\ufffd" if 0xD800 <= code < 0xE000 else chr(code)]
+        places += [*spans[at:match.start()], (spans[match.start()][0], spans[match.end() - 1][1])]
+        at = match.end()
+    yield "".join(text) + part[at:], places + spans[at:], "unicode"
 
 
 def _decoded_base64(part: str, spans: list[Span]) -> Iterator[tuple[str, list[Span], str]]:
@@ -148,6 +152,8 @@ def scan_layers(text: str) -> list[tuple[int, int, str]]:
             if (pattern is ESCAPED_URL and "%" not in layer) or (pattern is ESCAPED_UNICODE and "\\" not in layer):
                 continue
             for match in pattern.finditer(layer):
+                if pattern is ESCAPED_UNICODE and not ONE_ESCAPE.search(match[0]):
+                    continue
                 first, last = match.span()
                 spans = places[first:last] if places else [(i, i + 1) for i in range(first, last)]
                 for inner, origin, name in decode(match[0], spans):
