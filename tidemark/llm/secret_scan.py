@@ -17,7 +17,7 @@ import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +39,10 @@ BLANK = rf"\x20+(?={SIGN})|(?:(?<=[:=])|(?<=\\u003[AaDd])|(?<=\\x3[AaDd]))\x20+(
 ESCAPED_UNICODE = re.compile(rf"\S+(?:(?:{BLANK})\S+)*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 ONE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+# No secret and no further layer has fewer plain characters in a row.
+TELLING = re.compile(rb"[ -~]{16}")
+WIDE = re.compile(rb"\0(?:[^\0]\0){15,}[^\0]|(?:[^\0]\0){16,}")
+NO_TEXT = re.compile("[\udc80-\udcff]")
 PIECE = 1 << 20
 OVERLAP = 4096
 
@@ -81,12 +85,20 @@ def _inflated(data: bytes) -> Iterator[bytes]:
         return
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text) else None
+def _texts(data: bytes, place: Callable[[int, int], Span]) -> Iterator[tuple[str, list[Span]]]:
+    """``data`` as text, and its runs of two-byte characters as texts of their
+    own.  A byte that is no text becomes a replacement character; ``place``
+    gives the span of the bytes from one position up to another."""
+    if TELLING.search(data):
+        text, places, at = data.decode(errors="surrogateescape"), [], 0
+        for char in text:
+            width = 1 if "\udc80" <= char <= "\udcff" else len(char.encode())
+            places.append(place(at, at + width))
+            at += width
+        yield NO_TEXT.sub("\ufffd", text), places
+    for match in WIDE.finditer(data):
+        first, last = match.start() + (data[match.start()] == 0), match.end()
+        yield data[first:last:2].decode("latin-1"), [place(i, min(i + 2, last)) for i in range(first, last, 2)]
 
 
 def _decoded_url(part: str, spans: list[Span]) -> Iterator[tuple[str, list[Span], str]]:
@@ -94,16 +106,11 @@ def _decoded_url(part: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]
     while at < len(part):
         escaped = part[at] == "%" and re.fullmatch(r"[0-9A-Fa-f]{2}", part[at + 1:at + 3])
         width = 3 if escaped else 1
-        own = bytes([int(part[at + 1:at + 3], 16)]) if escaped else part[at].encode()
+        own = bytes([int(part[at + 1:at + 3], 16)]) if escaped else part[at].encode(errors="replace")
         data += own
         origin += [(spans[at][0], spans[at + width - 1][1])] * len(own)
         at += width
-    text, places, at = data.decode(errors="replace"), [], 0
-    if "�" not in text:
-        for char in text:
-            width = len(char.encode())
-            places.append((origin[at][0], origin[at + width - 1][1]))
-            at += width
+    for text, places in _texts(bytes(data), lambda first, last: (origin[first][0], origin[last - 1][1])):
         yield text, places, "url"
 
 
@@ -123,18 +130,13 @@ def _decoded_base64(part: str, spans: list[Span]) -> Iterator[tuple[str, list[Sp
         data = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
     except (binascii.Error, ValueError):
         return
-    text = _readable(data)
-    if text:
-        places, at = [], 0
-        for char in text:
-            width = len(char.encode())
-            places.append((spans[at * 4 // 3][0], spans[min(((at + width) * 4 + 2) // 3, len(body)) - 1][1]))
-            at += width
+    for text, places in _texts(data, lambda first, last: (
+            spans[first * 4 // 3][0], spans[min((last * 4 + 2) // 3, len(body)) - 1][1])):
         yield text, places, "base64"
     whole = (spans[0][0], spans[-1][1])
     for piece in _inflated(data):
-        inner = piece.decode(errors="replace")
-        yield inner, [whole] * len(inner), "compressed"
+        for inner, places in _texts(piece, lambda first, last: whole):
+            yield inner, places, "compressed"
 
 
 DECODERS = ((ESCAPED_URL, _decoded_url), (ESCAPED_UNICODE, _decoded_unicode), (BASE64, _decoded_base64))
