@@ -10,7 +10,6 @@ reported there.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import hashlib
@@ -37,12 +36,14 @@ ESCAPED_URL = re.compile(r"(?:[^\s%]*%[0-9A-Fa-f]{2})+[^\s%]*")
 SIGN = r"[:=]|\\u003[AaDd]|\\x3[AaDd]"
 BLANK = rf"\x20+(?={SIGN})|(?:(?<=[:=])|(?<=\\u003[AaDd])|(?<=\\x3[AaDd]))\x20+(?=\S)"
 ESCAPED_UNICODE = re.compile(rf"\S+(?:(?:{BLANK})\S+)*")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Code may go on over several lines.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 ONE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 # No secret and no further layer has fewer plain characters in a row.
 TELLING = re.compile(rb"[ -~]{16}")
 WIDE = re.compile(rb"\0(?:[^\0]\0){15,}[^\0]|(?:[^\0]\0){16,}")
 NO_TEXT = re.compile("[\udc80-\udcff]")
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\0")
 PIECE = 1 << 20
 OVERLAP = 4096
 
@@ -61,23 +62,22 @@ def find_secrets(text: str) -> Iterator[tuple[int, int, str]]:
                 yield match.start(), match.end(), kind
 
 
-def _inflated(data: bytes) -> Iterator[bytes]:
-    """Decompressed data in overlapping pieces of bounded size, if it is compressed."""
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0):
+def _inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
+    """Decompressed data in overlapping pieces of bounded size, each with the
+    number of compressed bytes that are left behind the end, once it is known."""
+    if data[:1] in (b"\x1f", b"\x78"):
         unpack, feed = zlib.decompressobj(47), True
-    elif data[:3] == b"BZh":
+    elif data[:1] == b"B":
         unpack, feed = bz2.BZ2Decompressor(), False
-    elif data[:6] == b"\xfd7zXZ\x00":
-        unpack, feed = lzma.LZMADecompressor(), False
     else:
-        return
+        unpack, feed = lzma.LZMADecompressor(), False
     tail = b""
     try:
         while True:
             piece = unpack.decompress(data, PIECE)
             data = unpack.unconsumed_tail if feed else b""
             if piece:
-                yield tail + piece
+                yield tail + piece, len(unpack.unused_data)
                 tail = piece[-OVERLAP:]
             if unpack.eof or not (piece or data):
                 return
@@ -125,18 +125,28 @@ def _decoded_unicode(part: str, spans: list[Span]) -> Iterator[tuple[str, list[S
 
 
 def _decoded_base64(part: str, spans: list[Span]) -> Iterator[tuple[str, list[Span], str]]:
-    body = part.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
-    except (binascii.Error, ValueError):
-        return
-    for text, places in _texts(data, lambda first, last: (
-            spans[first * 4 // 3][0], spans[min((last * 4 + 2) // 3, len(body)) - 1][1])):
-        yield text, places, "base64"
-    whole = (spans[0][0], spans[-1][1])
-    for piece in _inflated(data):
-        for inner, places in _texts(piece, lambda first, last: whole):
-            yield inner, places, "compressed"
+    """Code can start anywhere in ``part``, behind a path or a word, so it is
+    read from each of the four places that group its characters differently."""
+    body = part.rstrip("=")
+    if "\n" in body:
+        spans = [span for char, span in zip(body, spans) if not char.isspace()] + spans[len(body):]
+        body = "".join(body.split())
+    body = body.replace("-", "+").replace("_", "/")
+    for skipped in range(4):
+        own = body[skipped:len(body) - ((len(body) - skipped) % 4 == 1)]
+        data = binascii.a2b_base64(own + "=" * (-len(own) % 4))
+
+        def place(first: int, last: int) -> Span:
+            return spans[skipped + first * 4 // 3][0], spans[skipped + (last * 4 + 2) // 3 - 1][1]
+
+        for text, places in _texts(data, place):
+            yield text, places, "base64"
+        for packed in PACKED.finditer(data):
+            for piece, left in _inflated(memoryview(data)[packed.start():]):
+                end = place(packed.start(), len(data) - left)[1] if left else spans[-1][1]
+                whole = (place(packed.start(), packed.end())[0], end)
+                for inner, places in _texts(piece, lambda first, last: whole):
+                    yield inner, places, "compressed"
 
 
 DECODERS = ((ESCAPED_URL, _decoded_url), (ESCAPED_UNICODE, _decoded_unicode), (BASE64, _decoded_base64))
