@@ -27,14 +27,27 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml cl l s sec min h hr hrs
 NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
 
 
-def _template(text: Column) -> Column:
-    """The text with placeholders, in lower case and without punctuation; as
-    many words as before, since no blank changes."""
-    marked = F.regexp_replace(text, r"\p{Lu}(?<=[^.!?:\n] .)\p{Ll}+", NAME)
-    numbered = F.regexp_replace(marked, r"[-+$€£]?\d[\d.,:/]*", NUMBER)
-    numbered = F.regexp_replace(numbered, f"(?<={NUMBER} ?)(?:{'|'.join(UNITS)}|[%°][CF]?)(?!\\p{{L}})", UNIT)
-    marked = F.when(text.rlike(r"\d"), numbered).otherwise(marked)
-    return F.regexp_replace(F.lower(marked), r"[\p{P}\p{S}]+", "-")
+def _plain(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), r"[\p{P}\p{S}]+", "")
+
+
+def _words(plain: Column) -> Column:
+    """The words that are left without punctuation."""
+    return F.split(F.btrim(plain, F.lit(" \t\n\u000b\f\r")), BLANKS)
+
+
+def _numbered(plain: Column) -> Column:
+    units = f"{NUMBER}([ \t-\r]*)(?:{'|'.join(UNITS)}|[cf])(?!\\p{{L}})"
+    return F.when(plain.rlike(r"\d"), F.regexp_replace(F.regexp_replace(plain, r"\d+", NUMBER), units,
+                                                       f"{NUMBER}$1{UNIT}")).otherwise(plain)
+
+
+def _templates(text: Column) -> tuple[Column, Column]:
+    """The words of the text with placeholders, in lower case and without
+    punctuation: with names replaced, and with names as they are.  Names can't
+    be told in a copy without capitals or full stops; the second form finds it."""
+    named = F.regexp_replace(text, r"\p{Lu}(?<=[^.!?:\n] .)\p{Ll}+", NAME)
+    return _words(_numbered(_plain(named))), _words(_numbered(_plain(text)))
 
 
 def _combined(hashes: Column, width: int) -> Column:
@@ -43,10 +56,10 @@ def _combined(hashes: Column, width: int) -> Column:
 
 
 def template_windows(texts: DataFrame, key: str, text: str, doublings: int, prefix: str) -> DataFrame:
-    """One row per window of 2^``doublings`` template words: its ``hash`` and,
-    named with ``prefix``, the text's id and the window's first word."""
-    words = texts.select(F.col(key).alias(f"{prefix}id"),
-                         F.split(_template(F.coalesce(F.col(text), F.lit(""))), BLANKS).alias("hashes"))
+    """One row per window of 2^``doublings`` words of either template: its ``hash``
+    and, named with ``prefix``, the text's id and the window's first word."""
+    forms = F.array_distinct(F.array(*_templates(F.coalesce(F.col(text), F.lit("")))))
+    words = texts.select(F.col(key).alias(f"{prefix}id"), F.explode(forms).alias("hashes"))
     windows = words.select(f"{prefix}id", "hashes", F.greatest(F.size("hashes") - 2 ** doublings + 1, F.lit(0)).alias("n"))
     for step in range(doublings):
         windows = windows.select(f"{prefix}id", "n", _combined(F.col("hashes"), 2 ** step).alias("hashes"))
@@ -55,11 +68,9 @@ def template_windows(texts: DataFrame, key: str, text: str, doublings: int, pref
     return windows.select(f"{prefix}id", listed.alias(f"{prefix}at", "hash"))
 
 
-def _aligned(template: str, words: str, start: Column, length: Column) -> Column:
-    """``length`` (template, word) pairs from word ``start``, which may lie before the text."""
-    return F.transform(F.sequence(F.lit(0), length - 1), lambda i: F.struct(
-        F.when(start + i >= 0, F.get(template, start + i)).alias("template"),
-        F.when(start + i >= 0, F.get(words, start + i)).alias("word")))
+def _aligned(words: str, start: Column, length: Column) -> Column:
+    """``length`` words from word ``start``, which may lie before the text."""
+    return F.transform(F.sequence(F.lit(0), length - 1), lambda i: F.when(start + i >= 0, F.get(words, start + i)))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -84,38 +95,44 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     def tokens(texts: DataFrame, key: str, text: str, prefix: str) -> DataFrame:
         source = F.coalesce(F.col(text), F.lit(""))
-        return texts.select(F.col(key).alias(f"{prefix}key"), F.split(source, BLANKS).alias(f"{prefix}words"),
-                            F.split(_template(source), BLANKS).alias(f"{prefix}template"))
+        named, numbered = _templates(source)
+        kept = F.filter(F.transform(F.split(source, BLANKS), lambda word, i: F.when(_plain(word) != "", i)),
+                        lambda i: i.isNotNull())
+        return (texts.select(F.col(key).alias(f"{prefix}key"), named.alias("named"), numbered.alias("numbered"),
+                             _words(_plain(source)).alias("word"), kept.alias(f"{prefix}places"))
+                     .select(f"{prefix}key", f"{prefix}places",
+                             F.arrays_zip("named", "numbered", "word").alias(f"{prefix}words")))
 
     ids = places.select(F.col("doc_id").alias("found")).distinct()
     holders = docs.join(bounded_broadcast(ids), F.col(id_col).eqNullSafe(F.col("found")), "left_semi")
     item_tokens = tokens(items, item_id, item_text, "item_")
-    length = F.size("item_template")
+    length = F.size("item_words")
     pairs = F.arrays_zip(
-        _aligned("item_template", "item_words", F.lit(0), length).alias("old"),
-        _aligned("doc_template", "doc_words", F.col("shift"), length).alias("new"))
+        _aligned("item_words", F.lit(0), length).alias("old"),
+        _aligned("doc_words", F.col("shift"), length).alias("new"))
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (2 ** doublings - 1)))))
     same = F.filter(F.transform("covered", lambda i: F.get("pairs", i)),
-                    lambda p: p["old"]["template"] == p["new"]["template"])
+                    lambda p: (p["old"]["named"] == p["new"]["named"]) | (p["old"]["numbered"] == p["new"]["numbered"]))
     values = F.array_distinct(F.transform(
-        F.filter("same", lambda p: p["old"]["template"].rlike(f"[{NUMBER}{NAME}{UNIT}]")),
+        F.filter("same", lambda p: p["old"]["named"].rlike(f"[{NUMBER}{NAME}{UNIT}]")),
         lambda p: F.struct(p["old"]["word"].alias("old"), p["new"]["word"].alias("new"))))
     one_to_one = ((F.size(F.array_distinct("slots.old")) == F.size("slots"))
                   & (F.size(F.array_distinct("slots.new")) == F.size("slots")))
     return (places.join(tokens(holders, id_col, text_col, "doc_"), F.col("doc_id").eqNullSafe(F.col("doc_key")))
                   .join(bounded_broadcast(item_tokens), F.col("item_id").eqNullSafe(F.col("item_key")))
                   .select("doc_id", "item_id", "shift", length.alias("length"), covered.alias("covered"),
+                          F.coalesce(F.get("doc_places", F.greatest("shift", F.lit(0))), F.lit(0)).alias("start"),
                           pairs.alias("pairs"))
-                  .select("doc_id", "item_id", "shift", "length", "covered", same.alias("same"))
+                  .select("doc_id", "item_id", "start", "length", "covered", same.alias("same"))
                   .where(F.size("same") == F.size("covered"))
-                  .select("doc_id", "item_id", "shift", "length", "covered", values.alias("slots"))
+                  .select("doc_id", "item_id", "start", "length", "covered", values.alias("slots"))
                   .where(one_to_one)
                   .groupBy("doc_id", "item_id")
-                  .agg(F.max_by("shift", F.size("covered")).alias("shift"), F.max("length").alias("length"),
+                  .agg(F.max_by("start", F.size("covered")).alias("start"), F.max("length").alias("length"),
                        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n_covered"),
                        F.max(F.size("slots")).cast("long").alias("n_slots"),
                        F.max(F.exists("slots", lambda s: s["old"] != s["new"])).alias("reworded"))
                   .withColumn("cover", F.col("n_covered") / F.col("length"))
                   .where(F.col("cover") >= least_cover)
-                  .select("doc_id", "item_id", F.greatest("shift", F.lit(0)).cast("long").alias("start_word"),
+                  .select("doc_id", "item_id", F.col("start").cast("long").alias("start_word"),
                           "cover", "n_slots", "reworded"))
