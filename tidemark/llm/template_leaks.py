@@ -3,8 +3,10 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, so "Ann buys 3 kg" and "Bob buys 7 kg" read the same.  Windows of
 template words are joined by hash.  Windows on one offset between item and
-document belong to one occurrence, whose placeholders must be filled
-consistently: each value of the item stands for one value in the document.
+document belong to one occurrence, whose placeholders should be filled
+consistently: each value of the item stands for one value in the document.  A
+name that doesn't rules the occurrence out.  Equal numbers may be so by chance;
+where they part, only their own places don't count.
 
 Everything is column expressions; no row leaves the JVM.
 """
@@ -110,23 +112,34 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     pairs = F.arrays_zip(
         _aligned("item_words", F.lit(0), length).alias("old"),
         _aligned("doc_words", F.col("shift"), length).alias("new"))
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (2 ** doublings - 1)))))
+
+    def window(start: Column) -> Column:
+        return F.sequence(start, start + (2 ** doublings - 1))
+
+    covered = F.array_distinct(F.flatten(F.transform("starts", window)))
     same = F.filter(F.transform("covered", lambda i: F.get("pairs", i)),
                     lambda p: (p["old"]["named"] == p["new"]["named"]) | (p["old"]["numbered"] == p["new"]["numbered"]))
     values = F.array_distinct(F.transform(
         F.filter("same", lambda p: p["old"]["named"].rlike(f"[{NUMBER}{NAME}{UNIT}]")),
-        lambda p: F.struct(p["old"]["word"].alias("old"), p["new"]["word"].alias("new"))))
-    one_to_one = ((F.size(F.array_distinct("slots.old")) == F.size("slots"))
-                  & (F.size(F.array_distinct("slots.new")) == F.size("slots")))
+        lambda p: F.struct(p["old"]["word"].alias("old"), p["new"]["word"].alias("new"),
+                           p["old"]["named"].contains(NAME).alias("is_name"))))
+    clashes = F.filter("slots", lambda s: F.size(F.filter("slots", lambda t: t["old"] == s["old"])) > 1)
+    verbatim = F.flatten(F.filter(F.transform("starts", window), lambda places: F.forall(
+        places, lambda i: F.get("pairs", i)["old"]["word"] == F.get("pairs", i)["new"]["word"])))
+    counted = F.filter("covered", lambda i: ~F.array_contains("clashes.old", F.get("pairs", i)["old"]["word"])
+                       | F.array_contains("verbatim", i))
     return (places.join(tokens(holders, id_col, text_col, "doc_"), F.col("doc_id").eqNullSafe(F.col("doc_key")))
                   .join(bounded_broadcast(item_tokens), F.col("item_id").eqNullSafe(F.col("item_key")))
                   .select("doc_id", "item_id", "shift", length.alias("length"), covered.alias("covered"),
                           F.coalesce(F.get("doc_places", F.greatest("shift", F.lit(0))), F.lit(0)).alias("start"),
-                          pairs.alias("pairs"))
-                  .select("doc_id", "item_id", "start", "length", "covered", same.alias("same"))
+                          "starts", pairs.alias("pairs"))
+                  .withColumn("same", same)
                   .where(F.size("same") == F.size("covered"))
-                  .select("doc_id", "item_id", "start", "length", "covered", values.alias("slots"))
-                  .where(one_to_one)
+                  .withColumn("slots", values)
+                  .withColumn("clashes", clashes)
+                  .where(~F.exists("clashes", lambda s: s["is_name"]))
+                  .withColumn("verbatim", verbatim)
+                  .withColumn("covered", counted)
                   .groupBy("doc_id", "item_id")
                   .agg(F.max_by("start", F.size("covered")).alias("start"), F.max("length").alias("length"),
                        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n_covered"),
