@@ -75,6 +75,37 @@ def _aligned(words: str, start: Column, length: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), length - 1), lambda i: F.when(start + i >= 0, F.get(words, start + i)))
 
 
+def _places(text: Column) -> Column:
+    """Where the words that are left without punctuation stand among all words."""
+    return F.filter(F.transform(F.split(text, BLANKS), lambda word, i: F.when(_plain(word) != "", i)),
+                    lambda i: i.isNotNull())
+
+
+def _short_leaks(docs: DataFrame, items: DataFrame, least: int) -> DataFrame | None:
+    """Documents with all words of an item that has fewer than ``least``, if there are such items."""
+    words = _words(_plain(F.col("text")))
+    values = F.filter(F.arrays_zip("named", "words"), lambda w: w["named"].rlike(f"[{NUMBER}{NAME}{UNIT}]"))
+    short = (items.select("item_id", words.alias("words"), _templates(F.col("text"))[0].alias("named"))
+                  .where((F.size("words") < least) & (F.get("words", F.lit(0)) != ""))
+                  .select("item_id", F.size("words").alias("length"), F.array_join("words", " ").alias("phrase"),
+                          F.size(F.array_distinct(values["words"])).cast("long").alias("n_slots")))
+    lengths = [row["length"] for row in short.select("length").distinct().collect()]
+    if not lengths:
+        return None
+
+    def phrases(n: int) -> Column:
+        return F.transform("words", lambda _, i: F.struct(
+            i.alias("at"), F.array_join(F.slice("words", i + 1, n), " ").alias("phrase")))
+
+    return (docs.select("doc_id", words.alias("words"), _places(F.col("text")).alias("places"))
+                .select("doc_id", "places", F.explode(F.flatten(F.array(*map(phrases, lengths)))).alias("found"))
+                .select("doc_id", F.get("places", F.col("found.at")).alias("start"), "found.phrase")
+                .join(bounded_broadcast(short), "phrase")
+                .groupBy("doc_id", "item_id")
+                .agg(F.min("start").cast("long").alias("start_word"), F.lit(1.0).alias("cover"),
+                     F.max("n_slots").alias("n_slots"), F.lit(False).alias("reworded")))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id: str = "item_id", item_text: str = "text", doublings: int = 3,
                least_cover: float = 0.5) -> DataFrame:
@@ -86,8 +117,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     them was changed.  An item leaks when its occurrences with consistent
     placeholders share windows with it and one of them, or several shifted by
     edits, match at least ``least_cover`` of its words.  Items with fewer than
-    2^``doublings`` words can't be told from chance and never match; neither do
-    absent texts.  Rows that share an id are reported once.
+    2^``doublings`` words leak where all their words stand unchanged.  Absent
+    texts never match.  Rows that share an id are reported once.
     """
     shared_dir(docs.sparkSession)
     wanted = template_windows(items, item_id, item_text, doublings, "item_")
@@ -98,10 +129,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     def tokens(texts: DataFrame, key: str, text: str, prefix: str) -> DataFrame:
         source = F.coalesce(F.col(text), F.lit(""))
         named, numbered = _templates(source)
-        kept = F.filter(F.transform(F.split(source, BLANKS), lambda word, i: F.when(_plain(word) != "", i)),
-                        lambda i: i.isNotNull())
         return (texts.select(F.col(key).alias(f"{prefix}key"), named.alias("named"), numbered.alias("numbered"),
-                             _words(_plain(source)).alias("word"), kept.alias(f"{prefix}places"))
+                             _words(_plain(source)).alias("word"), _places(source).alias(f"{prefix}places"))
                      .select(f"{prefix}key", f"{prefix}places",
                              F.arrays_zip("named", "numbered", "word").alias(f"{prefix}words")))
 
@@ -128,24 +157,31 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         places, lambda i: F.get("pairs", i)["old"]["word"] == F.get("pairs", i)["new"]["word"])))
     counted = F.filter("covered", lambda i: ~F.array_contains("clashes.old", F.get("pairs", i)["old"]["word"])
                        | F.array_contains("verbatim", i))
-    return (places.join(tokens(holders, id_col, text_col, "doc_"), F.col("doc_id").eqNullSafe(F.col("doc_key")))
-                  .join(bounded_broadcast(item_tokens), F.col("item_id").eqNullSafe(F.col("item_key")))
-                  .select("doc_id", "item_id", "shift", length.alias("length"), covered.alias("covered"),
-                          F.coalesce(F.get("doc_places", F.greatest("shift", F.lit(0))), F.lit(0)).alias("start"),
-                          "starts", pairs.alias("pairs"))
-                  .withColumn("same", same)
-                  .where(F.size("same") == F.size("covered"))
-                  .withColumn("slots", values)
-                  .withColumn("clashes", clashes)
-                  .where(~F.exists("clashes", lambda s: s["is_name"]))
-                  .withColumn("verbatim", verbatim)
-                  .withColumn("covered", counted)
-                  .groupBy("doc_id", "item_id")
-                  .agg(F.max_by("start", F.size("covered")).alias("start"), F.max("length").alias("length"),
-                       F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n_covered"),
-                       F.max(F.size("slots")).cast("long").alias("n_slots"),
-                       F.max(F.exists("slots", lambda s: s["old"] != s["new"])).alias("reworded"))
-                  .withColumn("cover", F.col("n_covered") / F.col("length"))
-                  .where(F.col("cover") >= least_cover)
-                  .select("doc_id", "item_id", F.col("start").cast("long").alias("start_word"),
-                          "cover", "n_slots", "reworded"))
+    leaks = (places.join(tokens(holders, id_col, text_col, "doc_"), F.col("doc_id").eqNullSafe(F.col("doc_key")))
+                   .join(bounded_broadcast(item_tokens), F.col("item_id").eqNullSafe(F.col("item_key")))
+                   .select("doc_id", "item_id", "shift", length.alias("length"), covered.alias("covered"),
+                           F.coalesce(F.get("doc_places", F.greatest("shift", F.lit(0))), F.lit(0)).alias("start"),
+                           "starts", pairs.alias("pairs"))
+                   .withColumn("same", same)
+                   .where(F.size("same") == F.size("covered"))
+                   .withColumn("slots", values)
+                   .withColumn("clashes", clashes)
+                   .where(~F.exists("clashes", lambda s: s["is_name"]))
+                   .withColumn("verbatim", verbatim)
+                   .withColumn("covered", counted)
+                   .groupBy("doc_id", "item_id")
+                   .agg(F.max_by("start", F.size("covered")).alias("start"), F.max("length").alias("length"),
+                        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n_covered"),
+                        F.max(F.size("slots")).cast("long").alias("n_slots"),
+                        F.max(F.exists("slots", lambda s: s["old"] != s["new"])).alias("reworded"))
+                   .withColumn("cover", F.col("n_covered") / F.col("length"))
+                   .where(F.col("cover") >= least_cover)
+                   .select("doc_id", "item_id", F.col("start").cast("long").alias("start_word"),
+                           "cover", "n_slots", "reworded"))
+
+    def plain(texts: DataFrame, key: str, text: str, name: str) -> DataFrame:
+        return texts.select(F.col(key).alias(name), F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+    short = _short_leaks(plain(docs, id_col, text_col, "doc_id"), plain(items, item_id, item_text, "item_id"),
+                         2 ** doublings)
+    return leaks if short is None else leaks.unionByName(short)
