@@ -17,26 +17,46 @@ from tidemark.operators.joins import bounded_broadcast
 from tidemark.session import new_output_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids``; rows without an id stay."""
-    return docs.join(bounded_broadcast(ids.distinct().checkpoint()), "doc_id", "left_anti").select(docs.columns)
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for every row.  They are stored, because the
+    numbers would differ between two readings of the same files."""
+    path = new_output_dir(docs.sparkSession, "corpus_rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _without(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The documents whose row number is not among ``numbers``."""
+    return rows.join(bounded_broadcast(numbers.distinct().checkpoint()), ROW, "left_anti").drop(ROW)
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the repetition rule rejects."""
-    verdict = suffix_repeats.judge_repetition(suffix_repeats.repetition_profile(docs))
-    return _without(docs, verdict.where("not kept").select("doc_id"))
+    rows = _numbered(docs)
+    verdict = suffix_repeats.judge_repetition(suffix_repeats.repetition_profile(rows, id_col=ROW))
+    return _without(rows, verdict.where("not kept").select(F.col("doc_id").alias(ROW)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    groups = sketch_dedup.near_duplicate_groups(docs)
-    return _without(docs, groups.where("doc_id != component_id").select("doc_id"))
+    """Keep one document of each group of near-duplicates, the one with the smallest id."""
+    rows = _numbered(docs)
+    groups = sketch_dedup.near_duplicate_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    members = groups.join(rows.select(ROW, "doc_id"), ROW).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", ROW))[ROW]
+    several = (members.groupBy("component_id").agg(F.count(F.lit(1)).alias("n"), first.alias("first"))
+                      .where("n > 1").select("component_id", "first"))
+    return _without(rows, members.join(bounded_broadcast(several.checkpoint()), "component_id")
+                                 .where(F.col(ROW) != F.col("first")).select(ROW))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item."""
-    return _without(docs, template_leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id"))
+    rows = _numbered(docs)
+    leaks = template_leaks.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW)
+    return _without(rows, leaks.select(F.col("doc_id").alias(ROW)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,3 +21,19 @@ def test_stages_accept_an_empty_table(spark):
     docs = read_table(spark, folder, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_filters_judge_rows_that_share_or_lack_an_id(spark):
+    folder = data_dir("sf0.001")
+    item = read_table(spark, folder, "benchmark").first()["text"]
+    clean, other = (" ".join(f"{word}{i * i}" for i in range(80)) for word in ("ka", "lo"))
+    schema = "doc_id long, text string"
+
+    def left(stage, *rows):
+        docs = spark.createDataFrame(list(rows), schema)
+        return sorted((tuple(row) for row in stage(spark, docs, folder).collect()), key=str)
+
+    assert left(corpus_pipeline.drop_repetitive, (None, "a a a"), (1, "a a a"), (1, clean)) == [(1, clean)]
+    assert left(corpus_pipeline.drop_benchmark_leaks, (None, item), (1, item), (1, clean)) == [(1, clean)]
+    assert left(corpus_pipeline.drop_near_duplicates, (None, clean), (2, clean), (1, clean), (1, clean), (None, other),
+                (None, other)) == [(1, clean), (None, other)]
