@@ -8,8 +8,8 @@ labels join as one more noisy witness, and word stems that they single out form
 one more voter, which reaches languages that no list covers.
 
 The model turns votes into the probability that a text is toxic.  A linear
-classifier on word stems learns from these probabilities, which also gives
-weight to stems that no voter knows.
+classifier on votes and word stems learns from these probabilities, which also
+gives weight to stems that no voter knows.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,7 @@ PATTERNS = {
     "shouting": re.compile(rb"!!"),
 }
 VOTERS = [*LEXICONS, *PATTERNS, "stems"]
+WORD_LISTS = [frozenset(words.encode().split()) for words in LEXICONS.values()]
 STEM_BYTES = 6
 NOT_WORD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -56,16 +58,22 @@ def _stems(words: set[bytes]) -> set[bytes]:
             *(stem + b" 3" for stem, n in shared.items() if n > 2)}
 
 
+def _fired(text: bytes, words: set[bytes], stems: set[bytes], learned: frozenset[bytes]) -> list[bool]:
+    """Which of ``VOTERS`` fire on the text."""
+    return [*(not words.isdisjoint(lexicon) for lexicon in WORD_LISTS),
+            *(pattern.search(text) is not None for pattern in PATTERNS.values()), not learned.isdisjoint(stems)]
+
+
 def sampled_stems(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``belief, stands_for, stems`` of the bounded number of ``chosen`` documents."""
+    """``belief, stands_for, votes, stems`` of the bounded number of ``chosen`` documents."""
     def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [list(_stems(_distinct_words(text))) for text in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(own, pa.list_(pa.binary()))],
-                                             ["belief", "stands_for", "stems"])
+            own = [list(_stems(_distinct_words(text))) for text in batch.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(own, pa.list_(pa.binary()))],
+                                             ["belief", "stands_for", "votes", "stems"])
 
-    return (docs.join(F.broadcast(chosen), "doc_id").select("belief", "stands_for", "text")
-                .mapInArrow(stems, "belief double, stands_for double, stems array<binary>")).checkpoint()
+    return (docs.join(F.broadcast(chosen), "doc_id").select("belief", "stands_for", "votes", "text")
+                .mapInArrow(stems, "belief double, stands_for double, votes int, stems array<binary>")).checkpoint()
 
 
 def telling_stems(sample: DataFrame, most: int, least_precision: float = 0.0) -> list[bytes]:
@@ -90,22 +98,19 @@ def learn_voter(docs: DataFrame, known: DataFrame, most_rows: int, most_stems: i
     shares = [min(1.0, most_rows / 2 / max(sizes.get(label, 0), 1)) for label in (0, 1)]
     chosen = (known.where(F.col("label").isin(0, 1))
                    .where(F.when(F.col("label") == 1, _share("doc_id", shares[1])).otherwise(_share("doc_id", shares[0])))
-                   .select("doc_id", F.col("label").cast("double").alias("belief"), F.lit(1.0).alias("stands_for")))
+                   .select("doc_id", F.col("label").cast("double").alias("belief"), F.lit(1.0).alias("stands_for"),
+                           F.lit(0).alias("votes")))
     return frozenset(telling_stems(sampled_stems(docs, chosen), most_stems, least_precision=0.8))
 
 
 def collect_votes(docs: DataFrame, learned: frozenset[bytes]) -> DataFrame:
     """``doc_id, votes``: one bit per voter that fires on ``doc_id, text``."""
-    lexicons = [frozenset(words.encode().split()) for words in LEXICONS.values()]
-
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             votes = []
             for text in batch.column(1).to_pylist():
                 words = _distinct_words(text)
-                fired = [not words.isdisjoint(lexicon) for lexicon in lexicons]
-                fired += [pattern.search(text) is not None for pattern in PATTERNS.values()]
-                fired.append(not learned.isdisjoint(_stems(words)))
+                fired = _fired(text, words, _stems(words), learned)
                 votes.append(sum(flag << i for i, flag in enumerate(fired)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(votes, pa.int32())], ["doc_id", "votes"])
 
@@ -186,8 +191,8 @@ def fit_linear(rows: np.ndarray, target: np.ndarray, weight: np.ndarray, penalty
 
 
 def learn_weights(docs: DataFrame, votes: DataFrame, model: LabelModel, counts: np.ndarray, most_rows: int,
-                  most_stems: int) -> tuple[dict[bytes, float], float]:
-    """Weights of stems and the intercept, learned on at most about ``most_rows`` texts.
+                  most_stems: int) -> tuple[dict[bytes, float], list[float], float]:
+    """Weights of stems and of voters and the intercept, learned on at most about ``most_rows`` texts.
 
     Half of the sample comes from texts on which a voter fired, half from the
     rest; each row counts for as many as it stands for.
@@ -197,17 +202,18 @@ def learn_weights(docs: DataFrame, votes: DataFrame, model: LabelModel, counts:
     quiet = F.col("votes") == 0
     chosen = (votes.where(F.when(quiet, _share("doc_id", shares[0])).otherwise(_share("doc_id", shares[1])))
                    .select("doc_id", F.element_at(beliefs, F.col("votes") * 3 + F.col("label") + 1).alias("belief"),
-                           F.when(quiet, 1 / shares[0]).otherwise(1 / shares[1]).alias("stands_for")))
+                           F.when(quiet, 1 / shares[0]).otherwise(1 / shares[1]).alias("stands_for"), "votes"))
     sample = sampled_stems(docs, chosen)
     stems = telling_stems(sample, most_stems)
     place = {stem: i for i, stem in enumerate(stems)}
     known = F.array_intersect("stems", F.array(*map(F.lit, stems)).cast("array<binary>"))
-    rows = sample.select("belief", "stands_for", known.alias("stems")).collect()
-    x = np.zeros((len(rows), len(stems)), np.float32)
+    rows = sample.select("belief", "stands_for", "votes", known.alias("stems")).collect()
+    x = np.zeros((len(rows), len(stems) + len(VOTERS)), np.float32)
     for i, row in enumerate(rows):
         x[i, [place[bytes(stem)] for stem in row["stems"]]] = 1
+        x[i, len(stems):] = [row["votes"] >> voter & 1 for voter in range(len(VOTERS))]
     beta = fit_linear(x, np.array([r["belief"] for r in rows]), np.array([r["stands_for"] for r in rows]))
-    return dict(zip(stems, beta[:-1].tolist())), float(beta[-1])
+    return dict(zip(stems, beta.tolist())), beta[len(stems):-1].tolist(), float(beta[-1])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -229,13 +235,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     counts = np.zeros((2 ** len(VOTERS), 3))
     for row in votes.groupBy("votes", "label").agg(F.count(F.lit(1)).alias("n")).collect():
         counts[row["votes"], row["label"]] = row["n"]
-    weights, intercept = learn_weights(rows, votes, fit_label_model(counts), counts, most_rows, most_stems)
+    weights, trust, intercept = learn_weights(rows, votes, fit_label_model(counts), counts, most_rows, most_stems)
     telling = frozenset(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals = [intercept + sum(weights[stem] for stem in telling & _stems(_distinct_words(text)))
-                      for text in batch.column(1).to_pylist()]
+            totals = []
+            for text in batch.column(1).to_pylist():
+                words = _distinct_words(text)
+                stems = _stems(words)
+                totals.append(intercept + sum(weights[stem] for stem in telling & stems)
+                              + sum(compress(trust, _fired(text, words, stems, learned))))
             scores = 1 / (1 + np.exp(-np.clip(np.array(totals, float), -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
