@@ -15,15 +15,15 @@ their places; the footer's length in 4 bytes; the mark ``TIDS``.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 MARK = b"TIDS"
 SAMPLE = 256
-CHARS_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 16_000_000
 IDS_AT_ONCE = 4_000_000
 
 
@@ -84,17 +84,15 @@ class EliasFano:
 
 
 class Encoder:
-    """Encodes texts, each distinct word only once where the tokenizer allows it.
+    """Encodes batches of texts, each distinct word of a batch only once.
 
     A byte-level tokenizer always starts a new piece at a space before a word,
-    so what lies between two spaces has the same ids in every text, and they are
-    kept.  So are those of its parts, which begin after a letter or at a line
-    feed.  A text in which another blank follows a space, and any text for
-    another kind of tokenizer, is encoded as a whole.
+    so what follows a space has the same ids in every text.  A text in which
+    another blank follows a space, and any text for another kind of tokenizer,
+    is encoded as a whole.
     """
 
-    PARTS = re.compile(r"[ \n]*(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\W\d_])|\S+)|[ \n]+")
-    MOST_CHARS = 10_000_000
+    WORDS_AT_ONCE = 50
 
     def __init__(self, tokenizer_json: str, end_id: int):
         from tokenizers import Tokenizer
@@ -105,50 +103,63 @@ class Encoder:
         splitter = definition.get("pre_tokenizer") or {}
         self.by_word = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
                         and not splitter.get("add_prefix_space") and not definition.get("normalizer"))
-        self.code = "H" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 2 ** 16 else "I"
-        self.end = array(self.code, [end_id]).tobytes()
-        self.words: dict[str, bytes | None] = {}
-        self.parts: dict[str, bytes] = {}
-        self.kept_chars = 0
-
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield array(self.code, encoded.ids).tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        """Keep the ids of words that follow a space."""
-        self.kept_chars += sum(map(len, words))
-        split = {}
-        for word in words:
-            parts = self.PARTS.findall(f" {word}")
-            split[word] = parts if sum(map(len, parts)) == len(word) + 1 else [f" {word}"]
-        new = list(set().union(*split.values()).difference(self.parts))
-        self.parts.update(zip(new, self._ids(new)))
-        for word, parts in split.items():
-            alone = word and not word[0].isspace()
-            self.words[word] = b"".join(map(self.parts.__getitem__, parts)) if alone else None
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of every text with the end id."""
-        if not self.by_word:
-            return [ids + self.end for ids in self._ids(texts)]
-        if self.kept_chars > self.MOST_CHARS:
-            self.words.clear()
-            self.parts.clear()
-            self.kept_chars = 0
-        words = [text.split(" ") for text in texts]
-        heads = self._ids([own.pop(0) for own in words])
-        self._learn(set().union(*words).difference(self.words))
-        packed = []
-        for text, head, own in zip(texts, heads, words):
-            found = list(map(self.words.__getitem__, own))
-            packed.append((next(self._ids([text])) if None in found else head + b"".join(found)) + self.end)
-        return packed
+        size = max(self.tokenizer.get_vocab_size(), end_id + 1)
+        self.dtype = np.dtype("<u2" if size <= 2 ** 16 else "<u4")
+        self.end_id = end_id
+        # A byte-level token is spelled with one character for each of its bytes.
+        self.token_bytes = np.zeros(size, np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.token_bytes[number] = len(token)
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and how many each text has."""
+        found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), self.dtype, counts.sum()), counts
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_each`` for words behind a space, which are joined to few texts."""
+        joined = [" " + " ".join(words[i:i + self.WORDS_AT_ONCE]) for i in range(0, len(words), self.WORDS_AT_ONCE)]
+        ids, _ = self._encode_each(joined)
+        lengths = pc.binary_length(pa.array(words, pa.string())).to_numpy(zero_copy_only=False)
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(lengths + 1)) + 1
+        return ids, np.diff(ends, prepend=0)
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids one after another, each text closed by the end id, and each text's number of ids."""
+        if self.by_word:
+            split = pc.split_pattern(texts, " ")
+            firsts, coded = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+            words, entries = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        else:
+            firsts, words, entries = np.arange(len(texts) + 1), [], np.zeros(len(texts), np.int32)
+        plain = np.fromiter((word != "" and not word[0].isspace() for word in words), bool, len(words))
+        unusual = ~plain[entries] if len(words) else np.zeros(len(entries), bool)
+        unusual[firsts[:-1]] = not self.by_word
+        whole = np.logical_or.reduceat(unusual, firsts[:-1]) if len(texts) else np.zeros(0, bool)
+        # Codes are renumbered to the pieces encoded below: words, then each text's own start, the end id, nothing.
+        n = int(plain.sum())
+        end, nothing = n + len(texts), n + len(texts) + 1
+        entries = np.where(plain, np.cumsum(plain) - 1, nothing)[entries] if len(words) else entries
+        entries[np.repeat(whole, np.diff(firsts))] = nothing
+        entries[firsts[:-1]] = n + np.arange(len(texts))
+        entries = np.insert(entries, firsts[1:], end)
+        starts = [text if is_whole else text.partition(" ")[0] for text, is_whole in zip(texts.to_pylist(), whole)]
+        parts = [self._encode_words([word for word, usual in zip(words, plain) if usual]), self._encode_each(starts),
+                 (np.array([self.end_id], self.dtype), np.array([1, 0]))]
+        ids, counts = (np.concatenate(side) for side in zip(*parts))
+        lengths = counts[entries]
+        places = np.cumsum(lengths)
+        # Piece by piece, the distance from a place in the result to its source.
+        shift = (np.cumsum(counts) - counts)[entries] - (places - lengths)
+        source = np.repeat(shift.astype(np.int32), lengths)
+        source += np.arange(len(source), dtype=np.int32)
+        return ids[source], np.diff(places[firsts[1:] + np.arange(len(texts))], prepend=0)
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(tokenizer_json: str, end_id: int) -> Encoder:
-    """One encoder for all tasks of a Python worker, which then share its words."""
+    """One encoder for all tasks of a Python worker."""
     return Encoder(tokenizer_json, end_id)
 
 
@@ -158,14 +169,15 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{rest}" if colon and not rest.startswith("//") else uri)
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
-    ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size > CHARS_AT_ONCE or i == len(texts) - 1:
-            yield ids[start:i + 1], texts[start:i + 1]
-            start, size = i + 1, 0
+def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``BYTES_AT_ONCE`` bytes of text or a single row each."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")), start + 1)
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def write_token_store(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id",
@@ -173,36 +185,40 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     """Encode every text, append ``end_id`` and write the files under ``folder``.
 
     ``tokenizer_json`` is the tokenizer's definition, which travels with the
-    job.  Rows need an id of 0 or more; they may repeat.  An absent text is
-    empty.  Returns the manifest: ``part, path, n_docs, n_ids``.  A repeated
-    task writes a file of its own, and the manifest names the one that counts.
+    job.  An absent text is empty.  Rows without an id come first, and rows that
+    share an id follow a hash of their texts.  Returns the manifest: ``part,
+    path, n_docs, n_ids``.  A repeated task writes a file of its own, and the
+    manifest names the one that counts.
     """
     spark = docs.sparkSession
     folder = folder.rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_json, end_id)
-        width = array(encoder.code).itemsize
+        width = encoder.dtype.itemsize
         part, system, out = TaskContext.get().partitionId(), None, None
-        doc_ids, ends, total = [], [], 0
+        doc_ids, ends, total, without_id = [], [], 0, 0
         for batch in batches:
-            for ids, texts in _texts(batch):
+            for piece in slices(batch):
                 if out is None:
                     system, root = _open_folder(folder)
                     system.create_dir(root)
                     name = f"{part:06d}-{uuid.uuid4().hex}.ids"
                     out = system.open_output_stream(f"{root}/{name}")
-                for own in encoder.encode(texts):
-                    out.write(own)
-                    total += len(own) // width
-                    ends.append(total)
-                doc_ids += ids
+                ids, counts = encoder.encode(piece.column("text"))
+                out.write(ids.tobytes())
+                ends.append(total + np.cumsum(counts))
+                total += len(ids)
+                without_id += piece.column("doc_id").null_count
+                doc_ids.append(piece.column("doc_id").drop_null().to_numpy())
         if out is None:
             return
-        footer = {"width": width, "lists": []}
+        ends, doc_ids = np.concatenate(ends), np.concatenate(doc_ids)
+        first_id = int(doc_ids[0]) if len(doc_ids) else 0
+        footer = {"width": width, "without_id": without_id, "first_id": first_id, "lists": []}
         at = total * width
-        for values in (ends, doc_ids):
-            packed = EliasFano.encode(np.array(values, np.uint64))
+        for values in (ends.astype(np.uint64), doc_ids.view(np.uint64) - np.int64(first_id).view(np.uint64)):
+            packed = EliasFano.encode(values)
             entry = {"n": packed.n, "low_bits": packed.low_bits, "parts": []}
             for piece in packed.parts():
                 out.write(piece.tobytes())
@@ -215,8 +231,9 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [f"{folder}/{name}"], "n_docs": [len(ends)],
                                           "n_ids": [total]})
 
+    order = ["doc_id", F.xxhash64("text")]
     ordered = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-                   .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+                   .repartitionByRange(*order).sortWithinPartitions(*order))
     manifest = f"{folder}/manifest"
     ordered.mapInArrow(write, "part long, path string, n_docs long, n_ids long").write.parquet(manifest)
     return spark.read.parquet(manifest)
@@ -235,7 +252,8 @@ class TokenFile:
         length = int.from_bytes(length, "little")
         footer = json.loads(self.file.read_at(length, size - 8 - length))
         self.width = np.dtype(f"<u{footer['width']}")
-        self.ends, self.doc_ids = [
+        self.without_id, self.first_id = footer["without_id"], footer["first_id"]
+        self.ends, self.id_steps = [
             EliasFano(entry["n"], entry["low_bits"],
                       *[np.frombuffer(self.file.read_at(n, at), kind) for at, n, kind in entry["parts"]])
             for entry in footer["lists"]]
@@ -245,6 +263,10 @@ class TokenFile:
         data = self.file.read_at((end - start) * self.width.itemsize, start * self.width.itemsize)
         return np.frombuffer(data, self.width)
 
+    def doc_ids(self) -> pa.Array:
+        """The documents' ids in order, absent ones first."""
+        return pa.concat_arrays([pa.nulls(self.without_id, pa.int64()), pa.array(self.id_steps.decode() + self.first_id)])
+
     def document(self, i: int) -> np.ndarray:
         """The token ids of the ``i``-th document."""
         return self.ids(self.ends.select(i - 1) if i else 0, self.ends.select(i))
@@ -264,7 +286,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, offset in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 stored = TokenFile(path)
-                ends, doc_ids = stored.ends.decode(), stored.doc_ids.decode()
+                ends, doc_ids = stored.ends.decode(), stored.doc_ids()
                 starts = np.concatenate(([0], ends[:-1]))
                 first = 0
                 while first < len(ends):
