@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (hyper_langid, label_sharding, license_scan, poisson_mix, secret_scan, sketch_dedup,
-                          suffix_repeats, template_leaks, token_store, toxicity)
+from tidemark.llm import (hyper_langid, label_sharding, license_scan, poisson_mix, secret_scan, sequence_packing,
+                          sketch_dedup, source_divergence, suffix_repeats, template_leaks, token_store, toxicity)
 from tidemark.llm.tables import id_remainder, read_table
 from tidemark.session import new_output_dir
 
@@ -80,15 +80,31 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score"))
 
 
+def _tokenizer() -> str:
+    """Definition of the byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as token ids and report what the files hold."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        definition = file.read()
     folder = new_output_dir(spark, "token_files")
-    token_store.write_token_store(read_table(spark, source_dir, "documents"), folder, definition, end_id=2)
+    token_store.write_token_store(read_table(spark, source_dir, "documents"), folder, _tokenizer(), end_id=2)
     return token_store.read_token_store(spark, folder)
 
 
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of every document, or piece of a long one, in sequences of 2,048 tokens."""
+    packed = sequence_packing.pack_documents(read_table(spark, source_dir, "documents"), _tokenizer(), end_id=0)
+    return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32",
+                         "sequence_id", "offset")
+
+
+def source_divergences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and by which terms."""
+    return source_divergence.source_divergence(read_table(spark, source_dir, "documents"))
+
+
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in every document, in plain sight and under encoding."""
     found = secret_scan.scan_secrets(read_table(spark, source_dir, "documents"))
