@@ -15,6 +15,7 @@ their places; the footer's length in 4 bytes; the mark ``TIDS``.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 MARK = b"TIDS"
 SAMPLE = 256
-BYTES_AT_ONCE = 16_000_000
+BYTES_AT_ONCE = 12_000_000
 IDS_AT_ONCE = 4_000_000
 
 
@@ -93,6 +94,7 @@ class Encoder:
     """
 
     WORDS_AT_ONCE = 50
+    TEXTS_AT_ONCE = 256
 
     def __init__(self, tokenizer_json: str, end_id: int):
         from tokenizers import Tokenizer
@@ -113,9 +115,14 @@ class Encoder:
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
-        found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), self.dtype, counts.sum()), counts
+        # The tokenizer's results take far more room than their ids, so few are held at a time.
+        parts, counts = [np.zeros(0, self.dtype)], np.zeros(len(texts), np.int64)
+        for first in range(0, len(texts), self.TEXTS_AT_ONCE):
+            some = texts[first:first + self.TEXTS_AT_ONCE]
+            found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            lengths = counts[first:first + len(some)] = np.fromiter(map(len, found), np.int64, len(found))
+            parts.append(np.fromiter(chain.from_iterable(found), self.dtype, lengths.sum()))
+        return np.concatenate(parts), counts
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """As ``_encode_each`` for words behind a space, which are joined to few texts."""
@@ -140,7 +147,7 @@ class Encoder:
         # Codes are renumbered to the pieces encoded below: words, then each text's own start, the end id, nothing.
         n = int(plain.sum())
         end, nothing = n + len(texts), n + len(texts) + 1
-        entries = np.where(plain, np.cumsum(plain) - 1, nothing)[entries] if len(words) else entries
+        entries = np.where(plain, np.cumsum(plain) - 1, nothing).astype(np.int32)[entries] if len(words) else entries
         entries[np.repeat(whole, np.diff(firsts))] = nothing
         entries[firsts[:-1]] = n + np.arange(len(texts))
         entries = np.insert(entries, firsts[1:], end)
@@ -148,18 +155,21 @@ class Encoder:
         parts = [self._encode_words([word for word, usual in zip(words, plain) if usual]), self._encode_each(starts),
                  (np.array([self.end_id], self.dtype), np.array([1, 0]))]
         ids, counts = (np.concatenate(side) for side in zip(*parts))
+        counts = counts.astype(np.int32)
         lengths = counts[entries]
-        places = np.cumsum(lengths)
+        places = np.cumsum(lengths, dtype=np.int32)
         # Piece by piece, the distance from a place in the result to its source.
-        shift = (np.cumsum(counts) - counts)[entries] - (places - lengths)
-        source = np.repeat(shift.astype(np.int32), lengths)
+        shift = (np.cumsum(counts, dtype=np.int32) - counts)[entries]
+        shift -= places - lengths
+        source = np.repeat(shift, lengths)
         source += np.arange(len(source), dtype=np.int32)
-        return ids[source], np.diff(places[firsts[1:] + np.arange(len(texts))], prepend=0)
+        return ids[source], np.diff(places[firsts[1:] + np.arange(len(texts))], prepend=0).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(tokenizer_json: str, end_id: int) -> Encoder:
-    """One encoder for all tasks of a Python worker."""
+    """One encoder for all tasks of a Python worker, which has one core for each."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(tokenizer_json, end_id)
 
 
