@@ -31,7 +31,8 @@ KINDS = {
 }
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-ESCAPED_URL = re.compile(r"(?:[^\s%]*%[0-9A-Fa-f]{2})+[^\s%]*")
+# Possessive, and only from the start of a run, so that long texts without blanks are read once.
+ESCAPED_URL = re.compile(r"(?<![^\s%])[^\s%]*+(?:%[0-9A-Fa-f]{2}[^\s%]*+)+")
 # Escapes with the text around them; blanks belong to it where a secret may have them, next to a colon or an equals sign.
 SIGN = r"[:=]|\\u003[AaDd]|\\x3[AaDd]"
 BLANK = rf"\x20+(?={SIGN})|(?:(?<=[:=])|(?<=\\u003[AaDd])|(?<=\\x3[AaDd]))\x20+(?=\S)"
@@ -44,8 +45,9 @@ TELLING = re.compile(rb"[ -~]{16}")
 WIDE = re.compile(rb"\0(?:[^\0]\0){15,}[^\0]|(?:[^\0]\0){16,}")
 NO_TEXT = re.compile("[\udc80-\udcff]")
 PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\0")
-PIECE = 1 << 20
+PIECE = 1 << 22
 OVERLAP = 4096
+LONGEST_OVERLAP = PIECE // 4
 
 Span = tuple[int, int]
 
@@ -64,7 +66,8 @@ def find_secrets(text: str) -> Iterator[tuple[int, int, str]]:
 
 def _inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
     """Decompressed data in overlapping pieces of bounded size, each with the
-    number of compressed bytes that are left behind the end, once it is known."""
+    number of compressed bytes that are left behind the end, once it is known.
+    A run without blanks is not cut if it is shorter than ``LONGEST_OVERLAP``."""
     if data[:1] in (b"\x1f", b"\x78"):
         unpack, feed = zlib.decompressobj(47), True
     elif data[:1] == b"B":
@@ -77,8 +80,10 @@ def _inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
             piece = unpack.decompress(data, PIECE)
             data = unpack.unconsumed_tail if feed else b""
             if piece:
-                yield tail + piece, len(unpack.unused_data)
-                tail = piece[-OVERLAP:]
+                piece = tail + piece
+                yield piece, len(unpack.unused_data)
+                blank = max(piece.rfind(sign, -LONGEST_OVERLAP, -OVERLAP) for sign in (b" ", b"\n"))
+                tail = piece[max(blank, 0) - len(piece):][-LONGEST_OVERLAP:]
             if unpack.eof or not (piece or data):
                 return
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
@@ -101,6 +106,24 @@ def _texts(data: bytes, place: Callable[[int, int], Span]) -> Iterator[tuple[str
         yield data[first:last:2].decode("latin-1"), [place(i, min(i + 2, last)) for i in range(first, last, 2)]
 
 
+def _unpacked(data: bytes, place: Callable[[int, int], Span]) -> Iterator[tuple[str, list[Span], str]]:
+    """The texts in ``data``'s compressed parts, and in those compressed again
+    inside them.  Data seen before is skipped, as some unpacks to itself."""
+    work, seen = [(data, place, "compressed")], set()
+    while work:
+        data, place, name = work.pop()
+        for packed in PACKED.finditer(data):
+            for piece, left in _inflated(memoryview(data)[packed.start():]):
+                key = hashlib.blake2b(piece, digest_size=16).digest()
+                if key in seen:
+                    break
+                seen.add(key)
+                whole = (place(packed.start(), packed.end())[0], place(packed.start(), len(data) - left)[1])
+                for text, places in _texts(piece, lambda first, last: whole):
+                    yield text, places, name
+                work.append((piece, lambda first, last, whole=whole: whole, f"{name}.compressed"))
+
+
 def _decoded_url(part: str, spans: list[Span]) -> Iterator[tuple[str, list[Span], str]]:
     data, origin, at = bytearray(), [], 0
     while at < len(part):
@@ -141,12 +164,7 @@ def _decoded_base64(part: str, spans: list[Span]) -> Iterator[tuple[str, list[Sp
 
         for text, places in _texts(data, place):
             yield text, places, "base64"
-        for packed in PACKED.finditer(data):
-            for piece, left in _inflated(memoryview(data)[packed.start():]):
-                end = place(packed.start(), len(data) - left)[1] if left else spans[-1][1]
-                whole = (place(packed.start(), packed.end())[0], end)
-                for inner, places in _texts(piece, lambda first, last: whole):
-                    yield inner, places, "compressed"
+        yield from _unpacked(data, place)
 
 
 DECODERS = ((ESCAPED_URL, _decoded_url), (ESCAPED_UNICODE, _decoded_unicode), (BASE64, _decoded_base64))
