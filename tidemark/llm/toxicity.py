@@ -44,11 +44,23 @@ PATTERNS = {
 VOTERS = [*LEXICONS, *PATTERNS, "stems"]
 WORD_LISTS = [frozenset(words.encode().split()) for words in LEXICONS.values()]
 STEM_BYTES = 6
+# Signs outside ASCII, and letters of scripts that set no blanks between words.
+SIGNS = re.compile("[\u00a0-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u3020\u3030"
+                   "\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3021-\u302f\u3040-\u30ff\u3400-\u9fff"
+                      "\uf900-\ufaff\U00020000-\U0003ffff]+")
+BEYOND_LATIN = re.compile(rb"\xc2|[\xe0-\xf4]")
 NOT_WORD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def _distinct_words(text: bytes) -> set[bytes]:
-    return set(text.lower().translate(NOT_WORD).split())
+    """The words of a text, or pairs of neighbouring letters where no blanks part words."""
+    text, pairs = text.lower(), set()
+    if BEYOND_LATIN.search(text):
+        parted = SIGNS.sub(" ", text.decode(errors="replace"))
+        pairs = {run[i:i + 2].encode() for run in UNSPACED.findall(parted) for i in range(max(len(run) - 1, 1))}
+        text = UNSPACED.sub(" ", parted).encode()
+    return pairs | set(text.translate(NOT_WORD).split())
 
 
 def _stems(words: set[bytes]) -> set[bytes]:
@@ -222,6 +234,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     ``labels`` holds ids with a known 0 or 1 and may be empty.  An absent text
     counts as empty and gets the score of a text without telling words.
+    Rows that share an id are scored one by one; a label of that id holds for all.
     ``most_rows`` bounds the samples that the learned voter and the classifier
     are fitted on; votes, the label model and the scores cover all texts.
     """
