@@ -17,7 +17,7 @@ from tidemark.operators.joins import bounded_broadcast
 from tidemark.session import new_output_dir
 
 
-ROW = "_row"
+ROW = "_corpus_pipeline_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -66,11 +66,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's shard and slot."""
-    placed = label_sharding.shard_documents(docs).select(F.col("doc_id").alias("placed_id"), "text_key", "shard", "slot")
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
-    once = docs.withColumn("_text_key", key).dropDuplicates(["doc_id", "_text_key"])
-    return (once.join(placed, once["doc_id"].eqNullSafe(placed["placed_id"]) & (once["_text_key"] == placed["text_key"]))
-                .select(*docs.columns, "shard", "slot"))
+    rows = _numbered(docs)
+    placed = label_sharding.shard_documents(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "shard", "slot")
+    return rows.drop("shard", "slot").join(placed, ROW).drop(ROW)
 
 
 STAGES = [
