@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -107,8 +107,7 @@ def _repeated_lines(text: bytes) -> int:
 def _profile(ids: list, texts: list[bytes], long_words: int) -> pa.RecordBatch:
     words = [text.split() for text in texts]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    numbers: defaultdict = defaultdict()
-    numbers.default_factory = numbers.__len__
+    numbers: defaultdict = defaultdict(count().__next__)
     codes = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int64, int(lengths.sum()))
     longest = longest_repeats(codes, lengths)
     top = np.zeros(len(lengths), np.int64)
