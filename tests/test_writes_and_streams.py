@@ -90,6 +90,23 @@ def test_incremental_append_resumes_without_loss_or_repeats(spark):
     assert rows(maintenance.read_appended_fact(spark, f"{root}/f")) == rows(clean_orders(raw, r))
 
 
+def test_incremental_append_loads_orders_that_arrive_later_on_the_last_day(spark):
+    root = new_output_dir(spark, "test_append_later")
+    raw = orders(spark, [(i, 1, "2023-01-01", 5.0, "EUR", "X") for i in range(6)]).withColumn(
+        "ingested_at", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("order_id") * 43_200))
+    r = rates(spark, [("EUR", 2.0, "2023-01-01")])
+
+    def load(feed, **options):
+        ran = maintenance.append_orders_by_ingestion_day(spark, feed, r, f"{root}/f", f"{root}/p", **options)
+        return ran, rows(maintenance.read_appended_fact(spark, f"{root}/f"))
+
+    assert load(raw.limit(0)) == (0, [])
+    for arrived in (1, 2, 3, 4, 6):
+        part = raw.where(F.col("order_id") < arrived)
+        assert load(part, days_per_batch=1 + arrived % 2)[1] == rows(clean_orders(part, r))
+    assert load(raw)[0] == 0
+
+
 def test_failed_publish_leaves_readers_on_the_previous_pair(spark):
     root = new_output_dir(spark, "test_publish")
     old_dim = customers(spark, [(1, "A", None, None, None)])
@@ -225,6 +242,13 @@ def test_dedup_stream_drops_redeliveries_across_restarts(spark):
     assert rows(stream.read_deduped(spark, folders["sink"])) == rows(raw.select(*stream.DELIVERY).distinct())
 
 
+def test_dedup_stream_accepts_a_feed_without_orders(spark):
+    feed, folders = new_output_dir(spark, "test_empty_feed"), stream.job_folders(spark, "test_empty_dedup")
+    orders(spark, []).withColumn("ingested_at", F.current_timestamp()).write.parquet(feed)
+    stream.dedup_orders(spark, feed, None, folders["sink"], folders["checkpoint"])
+    assert stream.read_deduped(spark, folders["sink"]).collect() == []
+
+
 def test_merge_resumes_from_a_complete_staged_result(spark):
     from tidemark.sources.sinks import merge_into, stage_merge
     raw = customers(spark, [(1, "A", None, "1", "2023-01-01"), (1, "B", "b@x.test", "2", "2023-02-01"),

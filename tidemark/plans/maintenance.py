@@ -8,7 +8,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import blank, month_label, parse_timestamp, utc_day
@@ -79,12 +79,16 @@ def _midnight(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
 
 
-def _last_done(spark: SparkSession, progress_path: str) -> dt.date | None:
+def _ingested(orders: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    arrived = F.col("ingested_at")
+    return orders.where((arrived >= F.lit(_midnight(first))) & (arrived < F.lit(_midnight(last + dt.timedelta(days=1)))))
+
+
+def _last_batch(spark: SparkSession, progress_path: str) -> Row | None:
     try:
-        row = spark.read.parquet(progress_path).agg(F.max("last_day")).first()
+        return spark.read.parquet(progress_path).orderBy(F.desc("batch")).first()
     except AnalysisException:
         return None
-    return row[0] if row else None
 
 
 def append_orders_by_ingestion_day(spark: SparkSession, orders: DataFrame, rates: DataFrame,
@@ -96,26 +100,33 @@ def append_orders_by_ingestion_day(spark: SparkSession, orders: DataFrame, rates
     ``ingested_at`` that prunes Parquet row groups, since the feed arrives in
     ingestion order), applies the clean-order rules and writes its rows to its
     own partition of ``fact_path``; then the batch's last day is recorded in
-    ``progress_path``.  A rerun resumes after the recorded day.  A batch that
-    was written but not recorded is rewritten in place (partition overwrite),
-    never appended twice.  ``stop_after`` ends the run after that many
-    batches.  Returns the number of batches run.
+    ``progress_path`` with the number of orders it had.  A rerun resumes after
+    that day; if orders have come in on it since, the batch is loaded again.  A
+    batch that is loaded again, or was written but not recorded, is rewritten in
+    place (partition overwrite), never appended twice.  A feed without orders
+    leaves an empty fact.  ``stop_after`` ends the run after that many batches.
+    Returns the number of batches run.
     """
     bounds = orders.agg(F.min(utc_day("ingested_at")), F.max(utc_day("ingested_at"))).first()
-    first, last = bounds[0], bounds[1]
-    if first is None:
+    start, last = bounds[0], bounds[1]
+    done, number = _last_batch(spark, progress_path), 0
+    if done is None:
+        (clean_orders(orders, rates).limit(0).write.mode("overwrite")
+            .parquet(f"{fact_path.rstrip('/')}/{DAY_COLUMN}=none"))
+    else:
+        number = done["batch"] + 1
+        complete = _ingested(orders, done["last_day"], done["last_day"]).count() == done["last_day_orders"]
+        start = done["last_day"] + dt.timedelta(days=1) if complete else done["first_day"]
+    if last is None:
         return 0
-    done = _last_done(spark, progress_path)
-    start = first if done is None else done + dt.timedelta(days=1)
     runs = 0
     while start <= last and (stop_after is None or runs < stop_after):
         end = min(start + dt.timedelta(days=days_per_batch - 1), last)
-        arrived = F.col("ingested_at")
-        batch = orders.where((arrived >= F.lit(_midnight(start)))
-                             & (arrived < F.lit(_midnight(end + dt.timedelta(days=1)))))
-        rows = clean_orders(batch, rates).withColumn(DAY_COLUMN, F.lit(start.isoformat()))
+        last_day_orders = _ingested(orders, end, end).count()
+        rows = clean_orders(_ingested(orders, start, end), rates).withColumn(DAY_COLUMN, F.lit(start.isoformat()))
         overwrite_partitions(rows, fact_path, [DAY_COLUMN])
-        (spark.createDataFrame([(end,)], "last_day date")
+        (spark.createDataFrame([(number + runs, start, end, last_day_orders)],
+                               "batch long, first_day date, last_day date, last_day_orders long")
               .write.mode("append").parquet(progress_path))
         start = end + dt.timedelta(days=1)
         runs += 1
