@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import audit, customer_history as history, customers as cust, etl
 from tidemark.plans import estimates, forecast, identity, maintenance, order_reports, order_versions as versions
-from tidemark.plans import orders as ords, reports, revenue
+from tidemark.plans import baskets, orders as ords, reports, revenue, visits
 from tidemark.functions import utc_day
 from tidemark.session import new_output_dir
-from tidemark.sources import read_customers, read_orders, read_rates, replace_table
+from tidemark.sources import read_customers, read_orders, read_rates, replace_table, table_path
 from tidemark.sources.sinks import read_back, read_bucketed
 from tidemark.streaming import jobs as stream
 
@@ -463,6 +463,28 @@ def repurchase_forecast(spark, source_dir, time: datetime.datetime = datetime.da
     return forecast.repurchase_forecast(_fact(spark, source_dir), time, days)
 
 
+def repurchase_survival(spark, source_dir):
+    """How long new customers take to order again, by year of their first order."""
+    return forecast.repurchase_survival(read_orders(spark, source_dir))
+
+
+def parts_bought_together(spark, source_dir):
+    """Pairs of parts that share orders more often than chance suggests."""
+    return baskets.parts_bought_together(spark.read.parquet(table_path(source_dir, "lineitem")))
+
+
+def event_paths(spark, source_dir, hours: int = 24):
+    """Each visitor's paths from a view over clicks to a purchase or an error."""
+    return visits.event_paths(spark.read.parquet(table_path(source_dir, "events")), hours)
+
+
+def active_users_any_period(spark, source_dir):
+    """Estimated active users of any period, from stored daily summaries."""
+    path = new_output_dir(spark, "daily_users")
+    visits.store_daily_users(spark.read.parquet(table_path(source_dir, "events")), path)
+    return visits.active_users_any_period(spark, path)
+
+
 def revenue_soundness_by_month(spark, source_dir):
     """Monthly revenue split into sound, repeated, cancelled and unconverted."""
     return revenue.revenue_soundness_by_month(read_orders(spark, source_dir), read_rates(spark, source_dir))
