@@ -37,3 +37,10 @@ def test_filters_judge_rows_that_share_or_lack_an_id(spark):
     assert left(corpus_pipeline.drop_benchmark_leaks, (None, item), (1, item), (1, clean)) == [(1, clean)]
     assert left(corpus_pipeline.drop_near_duplicates, (None, clean), (2, clean), (1, clean), (1, clean), (None, other),
                 (None, other)) == [(1, clean), (None, other)]
+
+
+def test_sharding_keeps_every_row_as_it_is(spark):
+    rows = [(1, "same", "a"), (1, "same", "b"), (1, "same", "b"), (None, "", None), (2, None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = corpus_pipeline.assign_shards(spark, docs, data_dir("sf0.001"))
+    assert sorted(map(tuple, placed.select(*docs.columns).collect()), key=str) == sorted(rows, key=str)

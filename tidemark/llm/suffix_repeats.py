@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.tables import text_bytes
 
@@ -124,13 +125,15 @@ def _profile(ids: list, texts: list[bytes], long_words: int) -> pa.RecordBatch:
 
 
 def repetition_profile(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       long_words: int = 10) -> DataFrame:
+                       long_words: int = 10, with_rows: bool = False) -> DataFrame:
     """Count words, symbols, repeated lines and repeated word sequences of every text.
 
     Returns one row per input row with the columns of ``SCHEMA``.
     ``n_repeat_words`` counts words inside repeats of three words or more,
     ``long_repeat_words`` those inside repeats of ``long_words`` or more.  An
     absent or blank text has zero everywhere; an absent id stays absent.
+    ``with_rows`` adds each input row whole as ``document``, so that rows can be
+    chosen by their profile without a join.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,11 +142,15 @@ def repetition_profile(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             for i in range(len(ids)):
                 size += len(texts[i].as_buffer())
                 if size > 6 * WORDS_AT_ONCE or i == len(ids) - 1:
-                    yield _profile(ids[start:i + 1], texts.slice(start, i + 1 - start).to_pylist(), long_words)
+                    found = _profile(ids[start:i + 1], texts.slice(start, i + 1 - start).to_pylist(), long_words)
+                    yield found.append_column("document", batch.column(2).slice(start, i + 1 - start)) if with_rows else found
                     start, size = i + 1, 0
 
-    chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"))
-    return chosen.mapInArrow(measure, SCHEMA)
+    schema = T.StructType.fromDDL(SCHEMA)
+    chosen = [F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text")]
+    if with_rows:
+        schema, chosen = schema.add("document", docs.schema), [*chosen, F.struct("*").alias("document")]
+    return docs.select(*chosen).mapInArrow(measure, schema)
 
 
 def judge_repetition(profile: DataFrame, min_words: int = 50, max_repeat_share: float = 0.5,
