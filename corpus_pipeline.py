@@ -35,9 +35,8 @@ def _without(rows: DataFrame, numbers: DataFrame) -> DataFrame:
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the repetition rule rejects."""
-    rows = _numbered(docs)
-    verdict = suffix_repeats.judge_repetition(suffix_repeats.repetition_profile(rows, id_col=ROW))
-    return _without(rows, verdict.where("not kept").select(F.col("doc_id").alias(ROW)))
+    profile = suffix_repeats.repetition_profile(docs, with_rows=True)
+    return suffix_repeats.judge_repetition(profile).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
