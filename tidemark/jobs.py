@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import audit, customer_history as history, customers as cust, etl
 from tidemark.plans import estimates, forecast, identity, maintenance, order_reports, order_versions as versions
-from tidemark.plans import baskets, orders as ords, reports, revenue, visits
+from tidemark.plans import baskets, corrections, lifetime_changes, orders as ords, reports, revenue, visits
 from tidemark.functions import utc_day
 from tidemark.session import new_output_dir
 from tidemark.sources import read_customers, read_orders, read_rates, replace_table, table_path
 from tidemark.sources.sinks import read_back, read_bucketed
-from tidemark.streaming import jobs as stream
+from tidemark.streaming import jobs as stream, pending
 
 
 def _dim(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -527,6 +527,40 @@ def load_behind_quality_gate(spark, source_dir, target_dir: str | None = None, l
                                            _dim(spark, source_dir), _fact(spark, source_dir), version, limit_percent)
 
 
+def clv_from_changes(spark, source_dir, days_per_batch: int = 365, target_dir: str | None = None):
+    """Lifetime value per customer, kept right batch by batch as orders change."""
+    root = target_dir or new_output_dir(spark, "clv_from_changes")
+    lifetime_changes.load_order_changes(spark, read_orders(spark, source_dir), read_rates(spark, source_dir), root,
+                                        days_per_batch)
+    return lifetime_changes.read_lifetime_values(spark, root)
+
+
+def apply_late_exchange_rates(spark, source_dir, day: datetime.date = datetime.date(2024, 7, 1),
+                              target_dir: str | None = None):
+    """Fact stored with the rates for days before ``day``, then repriced with the
+    later ones; the change of revenue by month and currency."""
+    path = f"{target_dir or new_output_dir(spark, 'apply_late_exchange_rates')}/fct_orders"
+    raw = read_orders(spark, source_dir)
+    earlier, late = corrections.split_rates(read_rates(spark, source_dir), day)
+    maintenance.write_fact_by_month(ords.clean_orders(raw, earlier), path)
+    return corrections.apply_late_rates(spark, raw, earlier, late, path)
+
+
+_MARCH_2024 = datetime.datetime(2024, 3, 1, tzinfo=datetime.timezone.utc)
+
+
+def withdraw_bad_delivery(spark, source_dir, start: datetime.datetime = _MARCH_2024,
+                          end: datetime.datetime = _MARCH_2024 + datetime.timedelta(days=7),
+                          target_dir: str | None = None):
+    """Stored dimension and fact without what arrived from ``start`` to before
+    ``end``; the customers this changed."""
+    root = target_dir or new_output_dir(spark, "withdraw_bad_delivery")
+    feeds, rates = _raw(spark, source_dir), read_rates(spark, source_dir)
+    paths = f"{root}/dim_customers", f"{root}/fct_orders"
+    corrections.store_by_arrival(*feeds, rates, *paths)
+    return corrections.withdraw_delivery(spark, *feeds, rates, *paths, f"{root}/staging", start, end)
+
+
 def incremental_order_append(spark, source_dir):
     """Fact appended batch by batch of ingestion days, stopped once and resumed."""
     raw, rates = read_orders(spark, source_dir), read_rates(spark, source_dir)
@@ -575,6 +609,14 @@ def stream_order_quality_counts(spark, source_dir):
     return read_bucketed(spark, folders["sink"])
 
 
+def overdue_pending_orders(spark, source_dir, days: int = 14):
+    """One alert for each order that stayed pending for more than ``days`` days."""
+    folders = stream.job_folders(spark, "overdue_pending_orders")
+    pending.overdue_pending_orders(spark, source_dir, "raw_orders.parquet", folders["sink"], folders["staging"],
+                                   folders["checkpoint"], days)
+    return pending.read_alerts(spark, folders["sink"])
+
+
 def stream_clv_totals(spark, source_dir):
     """Running per-customer order counts and USD totals from the order stream."""
     folders = stream.job_folders(spark, "stream_clv_totals")

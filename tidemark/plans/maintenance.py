@@ -79,7 +79,8 @@ def _midnight(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
 
 
-def _ingested(orders: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def ingested_between(orders: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Orders that arrived from the UTC day ``first`` to the day ``last``."""
     arrived = F.col("ingested_at")
     return orders.where((arrived >= F.lit(_midnight(first))) & (arrived < F.lit(_midnight(last + dt.timedelta(days=1)))))
 
@@ -115,15 +116,15 @@ def append_orders_by_ingestion_day(spark: SparkSession, orders: DataFrame, rates
             .parquet(f"{fact_path.rstrip('/')}/{DAY_COLUMN}=none"))
     else:
         number = done["batch"] + 1
-        complete = _ingested(orders, done["last_day"], done["last_day"]).count() == done["last_day_orders"]
+        complete = ingested_between(orders, done["last_day"], done["last_day"]).count() == done["last_day_orders"]
         start = done["last_day"] + dt.timedelta(days=1) if complete else done["first_day"]
     if last is None:
         return 0
     runs = 0
     while start <= last and (stop_after is None or runs < stop_after):
         end = min(start + dt.timedelta(days=days_per_batch - 1), last)
-        last_day_orders = _ingested(orders, end, end).count()
-        rows = clean_orders(_ingested(orders, start, end), rates).withColumn(DAY_COLUMN, F.lit(start.isoformat()))
+        last_day_orders = ingested_between(orders, end, end).count()
+        rows = clean_orders(ingested_between(orders, start, end), rates).withColumn(DAY_COLUMN, F.lit(start.isoformat()))
         overwrite_partitions(rows, fact_path, [DAY_COLUMN])
         (spark.createDataFrame([(number + runs, start, end, last_day_orders)],
                                "batch long, first_day date, last_day date, last_day_orders long")

@@ -30,7 +30,7 @@ def monthly_revenue_by_currency(fact: DataFrame) -> DataFrame:
                      round_half_up(exact_sum("usd_amount"), 2).alias("revenue_usd")))
 
 
-_NOT_A_SALE = r"^ *(?i:CANCELLED|REFUNDED|SYSTEM_ERROR) *\z"
+NOT_A_SALE = r"^ *(?i:CANCELLED|REFUNDED|SYSTEM_ERROR) *\z"
 _USD = r"^ *(?i:USD) *\z"
 
 
@@ -59,7 +59,7 @@ def revenue_soundness_by_month(orders: DataFrame, rates: DataFrame) -> DataFrame
                .unionByName(attach_rates(valid, further).where("_matched").withColumn("_repeated", F.lit(True))))
     in_usd = F.coalesce(F.col("currency").rlike(_USD), F.lit(False))
     finding = (F.when(F.col("_superseded"), "superseded").when(F.col("_repeated"), "repeated_rate")
-                .when(F.col("status").rlike(_NOT_A_SALE), "not_a_sale")
+                .when(F.col("status").rlike(NOT_A_SALE), "not_a_sale")
                 .when(F.col("_defaulted") & ~in_usd, "default_rate").otherwise("sound"))
     return (convert_currency(matched.withColumn("finding", finding))
             .groupBy(month_label("order_date").alias("order_month"), "finding")

@@ -38,6 +38,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
        .partitionBy(*partition_by).parquet(path))
 
 
+def empty_partitions(df: DataFrame, path: str, column: str, values: set) -> None:
+    """Leave only a file without rows in the partitions of ``path`` named by
+    ``values``.  Overwriting partitions does not touch those that have no new rows."""
+    for value in values:
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by this module."""
     return spark.read.parquet(path)
@@ -104,12 +111,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _touched(updates: DataFrame, keys: list[str], buckets: int) -> set[int]:
+    """Buckets that ``updates`` has rows for: at most ``buckets`` small integers."""
+    return {row[0] for row in updates.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()}
+
+
 def stage_merge(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                 combine: Callable[[DataFrame | None, DataFrame], DataFrame],
                 staging_dir: str, buckets: int = 64) -> None:
     """Write the merged rows of the buckets ``updates`` touches to ``staging_dir``."""
-    touched = sorted(r[0] for r in updates.select(bucket_of(keys, buckets).alias(BUCKET))
-                     .distinct().collect())  # at most `buckets` small integers
+    touched = sorted(_touched(updates, keys, buckets))
     current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = combine(current, updates).withColumn(BUCKET, bucket_of(keys, buckets))
     # Few files per bucket, yet several writers for a bucket that is too large for one.
@@ -118,7 +129,7 @@ def stage_merge(spark: SparkSession, path: str, updates: DataFrame, keys: list[s
 
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                combine: Callable[[DataFrame | None, DataFrame], DataFrame],
-               staging_dir: str, buckets: int = 64) -> None:
+               staging_dir: str, buckets: int = 64, removes: bool = False) -> None:
     """Merge ``updates`` into the key-bucketed Parquet table at ``path``.
 
     The table is partitioned by a hash bucket of ``keys``.  Only the buckets
@@ -133,6 +144,9 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[st
     also after later ones.  If a complete staged result is there but not logged -
     a previous attempt died while replacing the buckets - it is applied again as
     it stands instead of being recomputed from a table that may be half replaced.
+
+    With ``removes``, ``combine`` may leave out rows of the table, even all rows
+    of a bucket.
     """
     if not table_exists(spark, path):
         merged = combine(None, updates).withColumn(BUCKET, bucket_of(keys, buckets))
@@ -151,7 +165,14 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[st
         if updates.limit(1).count() == 0:
             return
         stage_merge(spark, path, updates, keys, combine, staging_dir, buckets)
-    overwrite_partitions(spark.read.parquet(staging_dir), path, [BUCKET])
+    if removes:
+        stored = spark.read.parquet(path)
+        staged = spark.read.schema(stored.schema).parquet(staging_dir)
+        left = {row[0] for row in staged.select(BUCKET).distinct().collect()}
+        overwrite_partitions(staged, path, [BUCKET])
+        empty_partitions(stored, path, BUCKET, _touched(updates, keys, buckets) - left)
+    else:
+        overwrite_partitions(spark.read.parquet(staging_dir), path, [BUCKET])
     _log_applied(spark, path, staging_dir)
 
 
