@@ -61,7 +61,7 @@ def _summed(rows: DataFrame) -> DataFrame:
 
 
 def apply_order_changes(spark: SparkSession, orders: DataFrame, rates: DataFrame, root: str, batch: str,
-                        buckets: int = 64) -> None:
+                        buckets: int = 16) -> None:
     """Bring the tables under ``root`` up to date with a batch of raw orders.
 
     The changes are stored under the name of the batch before either table is
@@ -98,7 +98,7 @@ def apply_order_changes(spark: SparkSession, orders: DataFrame, rates: DataFrame
 
 
 def load_order_changes(spark: SparkSession, orders: DataFrame, rates: DataFrame, root: str,
-                       days_per_batch: int = 365, buckets: int = 64) -> None:
+                       days_per_batch: int = 365, buckets: int = 16) -> None:
     """Apply ``orders`` in batches of consecutive days of arrival."""
     start, last = orders.agg(F.min(utc_day("ingested_at")), F.max(utc_day("ingested_at"))).first()
     if last is None:
