@@ -3,6 +3,8 @@ publication and restartable streams (all input values made up)."""
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -311,3 +313,23 @@ def test_merge_refuses_a_different_bucket_layout(spark):
     assert history.read_dimension(spark, f"{root}/dim").count() == 2
     with pytest.raises(ValueError, match="4 buckets"):
         history.upsert_customers(spark, f"{root}/dim", raw, f"{root}/s1", buckets=8)
+
+
+@pytest.mark.parametrize("job, expected", [
+    ("stream_clv_totals", [(1, 1, 20.0), (2, 1, 10.0)]),
+    ("stream_dedup_orders", "scan_orders"),
+])
+def test_streaming_jobs_read_a_feed_stored_as_a_folder(spark, job, expected):
+    from tidemark import jobs
+    source, day = new_output_dir(spark, "test_folder_feed"), F.lit(datetime.datetime(2023, 5, 2))
+    feeds = {"raw_customers": customers(spark, [(1, "A", None, "1", "2023-01-01"), (2, "B", "b@x.test", "2", None)]),
+             "raw_orders": orders(spark, [(1, 1, "2023-05-01", 10.0, "EUR", "X"), (2, 2, "2023-05-01", 5.0, "EUR", "X")])}
+    for name, feed in feeds.items():
+        (feed.drop("ingested_at").withColumn("ingested_at", day).repartition(2)
+             .write.parquet(f"{source}/{name}.parquet"))
+    rates(spark, [("EUR", 2.0, "2023-05-01")]).write.parquet(f"{source}/exchange_rates.parquet")
+    got = getattr(jobs, job)(spark, source)
+    if isinstance(expected, str):
+        want = getattr(jobs, expected)(spark, source)
+        got, expected = got.select(*want.columns), rows(want)
+    assert rows(got) == expected
