@@ -319,6 +319,7 @@ def test_merge_refuses_a_different_bucket_layout(spark):
     ("stream_clv_totals", [(1, 1, 20.0), (2, 1, 10.0)]),
     ("stream_dedup_orders", "scan_orders"),
     ("stream_customers_to_dimension", "clean_customers"),
+    ("stream_orders_to_fact", "clean_orders"),
 ])
 def test_streaming_jobs_read_a_feed_stored_as_a_folder(spark, job, expected):
     from tidemark import jobs
