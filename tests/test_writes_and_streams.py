@@ -320,6 +320,7 @@ def test_merge_refuses_a_different_bucket_layout(spark):
     ("stream_dedup_orders", "scan_orders"),
     ("stream_customers_to_dimension", "clean_customers"),
     ("stream_orders_to_fact", "clean_orders"),
+    ("stream_order_quality_counts", [(datetime.date(2023, 5, 2), 2, 0, 0, 0, 0, 0)]),
 ])
 def test_streaming_jobs_read_a_feed_stored_as_a_folder(spark, job, expected):
     from tidemark import jobs
