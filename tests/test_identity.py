@@ -6,6 +6,7 @@ import unicodedata
 
 import pytest
 
+from tidemark.operators.components import connected_components
 from tidemark.plans.identity import identity_resolution_components
 from tidemark.sources import read_customers
 from tests.conftest import data_dir
@@ -100,3 +101,11 @@ def test_person_lifetime_value_sums_each_component(spark):
     for person, (ids, orders, value) in want.items():
         rounded = None if value is None else float(Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP))
         assert got[person] == (ids, orders, rounded), person
+
+
+def test_size_estimate_stays_small_over_many_rounds(spark):
+    # a chain of 60 customers, each sharing a key with the next one (made up)
+    links = spark.range(60).selectExpr("id AS node", "explode(array(id, id + 1)) AS key")
+    components = connected_components(links.select("node"), links)
+    assert {row["component"] for row in components.collect()} == {0}
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 ** 63

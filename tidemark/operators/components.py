@@ -14,9 +14,10 @@ Each round is min-label propagation followed by pointer jumping:
 
 The labels converge to the smallest node of each component.  Joins by key
 and by label use the skew-safe join, because one key or one component may
-hold a large share of all nodes.  Labels are checkpointed to the shared
-folder every round, so the lineage stays one round long and a lost executor
-only repeats the current round.
+hold a large share of all nodes.  Every round stores its labels as a table in
+the shared folder and the next one reads them there.  So the lineage stays one
+round long, and Spark plans each round by the table's size on disk: an estimate
+carried on from join to join would have four times as many digits every round.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import skew_safe_join
-from tidemark.session import shared_dir
+from tidemark.session import new_output_dir
+from tidemark.sources.sinks import replace_table
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
@@ -35,11 +37,13 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     ``nodes`` lists every node (one column ``node``); ``memberships`` holds
     ``(node, key)`` rows.  Nodes without memberships are their own component.
     """
-    shared_dir(nodes.sparkSession)
+    spark, rounds = nodes.sparkSession, 0
+    root = new_output_dir(spark, "connected_components")
     pairs = memberships.select(node, key).where(F.col(node).isNotNull() & F.col(key).isNotNull()) \
                        .distinct().checkpoint(eager=True)
-    labels = nodes.select(node).where(F.col(node).isNotNull()).distinct() \
-                  .withColumn("label", F.col(node)).checkpoint(eager=True)
+    replace_table(nodes.select(node).where(F.col(node).isNotNull()).distinct().withColumn("label", F.col(node)),
+                  f"{root}/0")
+    labels = spark.read.parquet(f"{root}/0")
     while True:
         key_label = pairs.join(labels, node).groupBy(key).agg(F.min("label").alias("_key_label"))
         via_keys = (skew_safe_join(pairs, key_label, [key])
@@ -47,9 +51,11 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
         stepped = (labels.join(via_keys, node, "left")
                          .select(node, F.least("label", F.coalesce("_via_key", "label")).alias("label")))
         jump = stepped.select(F.col(node).alias("label"), F.col("label").alias("_jump"))
-        jumped = (skew_safe_join(stepped, jump, ["label"], "left")
-                  .select(node, F.least("label", F.coalesce("_jump", "label")).alias("label"))
-                  .checkpoint(eager=True))
+        rounds += 1
+        path = f"{root}/{rounds % 2}"   # in place of the labels before the current ones
+        replace_table(skew_safe_join(stepped, jump, ["label"], "left")
+                      .select(node, F.least("label", F.coalesce("_jump", "label")).alias("label")), path)
+        jumped = spark.read.parquet(path)
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), node)
                          .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped
