@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import random
 
 import duckdb
@@ -83,3 +84,12 @@ def test_survival_equals_a_curve_by_hand(spark):
     assert got == {0: (5, 1, 1, 0.8), 10: (3, 1, 0, round(0.8 * 2 / 3, 6)), 20: (2, 1, 0, round(0.8 / 3, 6)),
                    90: (1, 0, 1, round(0.8 / 3, 6))}
     assert forecast.repurchase_survival(orders.where(F.lit(False))).collect() == []
+
+
+def test_orders_are_dealt_to_tasks_by_their_lines(spark):
+    lines = spark.createDataFrame([(order, part) for order in range(4) for part in ((1, 2) if order < 2 else (3, 4))],
+                                  "l_orderkey long, l_partkey long")
+    pairs = baskets.parts_bought_together(lines, lines_per_task=2)
+    plan = pairs._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(l_orderkey#\d+L, 5\), REPARTITION_BY_NUM", plan)
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2, 2, 2, 2, 2.0), (3, 4, 2, 2, 2, 2.0)]
