@@ -46,6 +46,18 @@ def test_changed_orders_take_back_their_old_value(spark):
             assert {tuple(r) for r in lifetime_changes.read_lifetime_values(spark, root).collect()} == expected[name]
 
 
+def test_a_batch_stores_only_the_orders_it_changes(spark):
+    # Made-up orders: 50 of one day, then one of them again.
+    rates = spark.createDataFrame([], "currency string, rate_to_usd double, date string")
+    root = new_output_dir(spark, "test_stored_changes")
+    first = [(i, 7, 10.0, "COMPLETED", 1) for i in range(50)]
+    for name, rows in {"a": first, "b": [(3, 7, 20.0, "COMPLETED", 2)]}.items():
+        lifetime_changes.apply_order_changes(spark, _versions(spark, rows), rates, root, name, buckets=4)
+    stored = spark.read.schema("order_id long").option("recursiveFileLookup", True).parquet(root)
+    assert stored.where("order_id IS NOT NULL").count() == 51
+    assert [tuple(r) for r in lifetime_changes.read_lifetime_values(spark, root).collect()] == [(7, 50, 510.0)]
+
+
 @FOLDERS
 def test_late_rates_reprice_only_their_months(spark, folder):
     source, root = data_dir(folder), new_output_dir(spark, "test_late_rates")

@@ -3,6 +3,9 @@
 ``bounded_broadcast`` broadcasts a lookup table only after checking its row
 count; above the bound the join falls back to a shuffle join planned by Spark.
 
+``selective_join`` joins a large side to the few keys that were found to matter:
+the large side is not shuffled unless the keys exceed the same bound.
+
 ``skew_safe_join`` joins a large side whose keys may be heavily repeated (a
 shared guest account can hold a third of all orders) to a side with few rows
 per key.  Keys of the large side with more than ``rows_per_task`` rows are hot:
@@ -87,3 +90,16 @@ def skew_safe_join(large: DataFrame, small: DataFrame, keys: list[str], how: str
         return joined
     # Rows with a NULL key match nothing, so they skip the shuffle that would gather them in one task.
     return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def selective_join(large: DataFrame, few: DataFrame, keys: list[str], how: str = "inner",
+                   max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``large`` to ``few``, which is computed once and has one row per key.
+
+    ``how`` is ``inner`` or ``left_semi``.
+    """
+    shared_dir(large.sparkSession)
+    few = few.checkpoint(eager=True)
+    if few.limit(max_rows + 1).count() <= max_rows:
+        return large.join(F.broadcast(few), keys, how)
+    return skew_safe_join(large, few, keys, how)

@@ -1,11 +1,12 @@
 """Lifetime value that follows its orders when they change.
 
 Orders come again with a new status, amount or customer.  Two tables are kept:
-``versions`` with the preferred version of every order and what it is worth, and
-``totals`` with one row per customer.  A batch is reduced to the orders whose
-preferred version it changes.  Each of them adds its new worth and takes back
-what the old version had added, so a batch costs what it changes and no total
-is ever summed anew.
+``changes`` with every version of an order that was preferred when its batch
+came and what it is worth, and ``totals`` with one row per customer.  A batch is
+reduced to the orders whose preferred version it changes.  Each of them adds its
+new worth and takes back what the old version had added, so a batch costs what
+it changes and no total is ever summed anew.  Changes are only added, never
+rewritten: an order's greatest version there is the one that counts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import exact_sum, round_half_up, utc_day
+from tidemark.operators.joins import selective_join
 from tidemark.plans.maintenance import ingested_between
 from tidemark.plans.orders import attach_rates, clean_orders_sql, convert_currency, positive_amount
 from tidemark.plans.revenue import NOT_A_SALE
@@ -41,16 +43,16 @@ def _is_sale() -> Column:
 
 
 def priced(versions: DataFrame, rates: DataFrame) -> DataFrame:
-    """``order_id, version, customer_id, value``: the worth in USD of every version,
-    NULL unless it is a sale.  A repeated rate repeats the value, as in the order fact."""
-    rows = convert_currency(attach_rates(versions.select("order_id", "version", "version.*"), rates))
-    return (rows.groupBy("order_id", "version", "customer_id")
+    """Adds ``value``: the worth in USD of every version, NULL unless it is a sale.
+    A repeated rate repeats the value, as in the order fact."""
+    rows = convert_currency(attach_rates(versions.select("*", "version.*"), rates))
+    return (rows.groupBy(*versions.columns)
                 .agg(exact_sum(F.when(_is_sale(), F.col("usd_amount"))).alias("value")))
 
 
 def _changed_totals(changes: DataFrame) -> DataFrame:
     """What the changed orders add to and take from their customers."""
-    added = changes.select("customer_id", F.lit(1).alias("orders"), "value")
+    added = changes.select("version.customer_id", F.lit(1).alias("orders"), "value")
     taken = changes.select(F.col("old_customer_id").alias("customer_id"), F.lit(-1).alias("orders"),
                            (-F.col("old_value")).alias("value"))
     return _summed(added.unionByName(taken).where(F.col("value").isNotNull()))
@@ -60,41 +62,48 @@ def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("customer_id").agg(F.sum("orders").alias("orders"), exact_sum("value").alias("value"))
 
 
+def earlier_versions(log: DataFrame, orders: DataFrame) -> DataFrame:
+    """``order_id, old_version, old_customer_id, old_value`` of the ``orders`` that
+    are in the log of changes.
+
+    Few orders come again in a later batch.  They are found by their ids alone,
+    so the log's other columns are not shuffled.
+    """
+    again = log.select("order_id").join(orders.select("order_id"), "order_id", "left_semi").distinct()
+    return (selective_join(log, again, ["order_id"], "left_semi")
+               .groupBy("order_id").agg(F.max(F.struct("version", "value")).alias("old"))
+               .select("order_id", F.col("old.version").alias("old_version"),
+                       F.col("old.version.customer_id").alias("old_customer_id"), F.col("old.value").alias("old_value")))
+
+
 def apply_order_changes(spark: SparkSession, orders: DataFrame, rates: DataFrame, root: str, batch: str,
                         buckets: int = 16) -> None:
     """Bring the tables under ``root`` up to date with a batch of raw orders.
 
-    The changes are stored under the name of the batch before either table is
+    The changes are stored under the name of the batch before the totals are
     touched.  A run that stopped midway goes on from them, and a batch that is
     loaded again changes nothing.
     """
-    versions, totals, changes = f"{root}/versions", f"{root}/totals", f"{root}/changes/{batch}"
+    totals, log, name = f"{root}/totals", f"{root}/changes", f"of {batch}"
+    changes = f"{log}/batch={name}"
     if not is_complete(spark, changes):
         new = preferred_versions(orders)
-        if table_exists(spark, versions):
-            old = read_bucketed(spark, versions).select("order_id", F.col("version").alias("old_version"),
-                                                        F.col("customer_id").alias("old_customer_id"),
-                                                        F.col("value").alias("old_value"))
+        if table_exists(spark, totals):
+            old = earlier_versions(spark.read.parquet(log).where(F.col("batch") != name), orders)
             later = F.col("old_version").isNull() | (F.col("version") > F.col("old_version"))
-            kept = new.join(old, "order_id", "left").where(later)
-            found = priced(kept.select("order_id", "version"), rates).join(old.drop("old_version"), "order_id", "left")
+            new = new.join(old, "order_id", "left").where(later).drop("old_version")
         else:
-            found = (priced(new, rates).withColumn("old_customer_id", F.lit(None).cast("long"))
-                                       .withColumn("old_value", F.lit(None).cast("decimal(38,4)")))
-        replace_table(found, changes)
-    stored = spark.read.parquet(changes)
+            new = (new.withColumn("old_customer_id", F.lit(None).cast("long"))
+                      .withColumn("old_value", F.lit(None).cast("decimal(38,4)")))
+        replace_table(priced(new, rates), changes)
 
     def add(current: DataFrame | None, updates: DataFrame) -> DataFrame:
         rows = updates if current is None else _summed(current.unionByName(updates))
         return rows.where("orders > 0")
 
-    def replace(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-        return updates if current is None else current.join(updates, "order_id", "left_anti").unionByName(updates)
-
-    merge_into(spark, totals, _changed_totals(stored), ["customer_id"], add, f"{root}/staging/totals/{batch}",
-               buckets, removes=True)
-    merge_into(spark, versions, stored.drop("old_customer_id", "old_value"), ["order_id"], replace,
-               f"{root}/staging/versions/{batch}", buckets)
+    updates = _changed_totals(spark.read.parquet(changes)).persist()
+    merge_into(spark, totals, updates, ["customer_id"], add, f"{root}/staging/totals/{batch}", buckets, removes=True)
+    updates.unpersist()
 
 
 def load_order_changes(spark: SparkSession, orders: DataFrame, rates: DataFrame, root: str,
