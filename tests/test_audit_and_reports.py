@@ -96,3 +96,18 @@ def test_missing_email_lists_empty_but_not_blank_space(spark):
     assert sorted(r.customer_id for r in audit.audit_missing_email(raw).collect()) == [1, 3]
     summary = audit.audit_customer_summary(raw).first()
     assert summary.null_email_count == 2 and summary.total_customers == 4
+
+
+def test_orphan_orders_are_found_without_shuffling_all_orders(spark):
+    # Made-up orders of customers 1 to 3 and of nobody; only customer 1 is known.
+    orders = spark.createDataFrame([(i, c, "2024-01-02", 5.0, "PENDING") for i, c in enumerate([1, 1, 2, 3, 3, None])],
+                                   "order_id long, customer_id long, order_date string, total_amount double, status string")
+    customers = spark.createDataFrame([(1,), (1,), (None,)], "customer_id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = audit.audit_orphan_orders(orders, customers)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row["order_id"] for row in found.collect()) == [2, 3, 4, 5]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
