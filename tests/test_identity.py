@@ -6,9 +6,11 @@ import unicodedata
 
 import pytest
 
+from tidemark.operators import components as steps
 from tidemark.operators.components import connected_components
 from tidemark.plans.identity import identity_resolution_components
 from tidemark.sources import read_customers
+from tidemark.sources.sinks import replace_table
 from tests.conftest import data_dir
 
 
@@ -109,3 +111,14 @@ def test_size_estimate_stays_small_over_many_rounds(spark):
     components = connected_components(links.select("node"), links)
     assert {row["component"] for row in components.collect()} == {0}
     assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 ** 63
+
+
+def test_rounds_grow_slowly_with_the_length_of_a_chain(spark, monkeypatch):
+    # customers 0, 59, 58, ..., 1, each sharing a key with the next one (made up):
+    # the smallest id lies at one end, the next smallest at the other
+    tables = []
+    monkeypatch.setattr(steps, "replace_table", lambda df, path: (tables.append(path), replace_table(df, path)))
+    links = spark.range(60).selectExpr("(60 - id) % 60 AS node", "explode(array(id, id + 1)) AS key")
+    components = connected_components(links.select("node"), links)
+    assert {row["component"] for row in components.collect()} == {0} and components.count() == 60
+    assert len(tables) <= 30

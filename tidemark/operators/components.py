@@ -1,23 +1,26 @@
 """Connected components of nodes linked through shared keys.
 
 Nodes that share a key (an email, a phone number) are linked, and components
-are the transitive closure.  The graph is kept as (node, key) memberships, so
+are the transitive closure.  Every key links its nodes to the smallest one, so
 a key shared by a million nodes costs a million rows and never the pairs
 between them.
 
-Each round is min-label propagation followed by pointer jumping:
+The graph then shrinks round by round:
 
-1. every key takes the smallest label among its nodes;
-2. every node takes the smallest label among its keys (and its own);
-3. every node takes the label of its label (a label is itself a node of the
-   same component), which halves long chains.
+1. every node picks, among itself and its neighbours, the one that comes first
+   in an order drawn anew for the round;
+2. every link moves to the picks of its two ends, and links within one pick go.
 
-The labels converge to the smallest node of each component.  Joins by key
-and by label use the skew-safe join, because one key or one component may
-hold a large share of all nodes.  Every round stores its labels as a table in
-the shared folder and the next one reads them there.  So the lineage stays one
-round long, and Spark plans each round by the table's size on disk: an estimate
-carried on from join to join would have four times as many digits every round.
+On average a fixed share of the nodes goes in each round, also in long chains,
+so the number of rounds grows with the logarithm of the nodes and all rounds
+together cost little more than the first.  Following the picks from the first
+round to the last leads every node to its component, named by its smallest node.
+
+Every round stores its picks and links as tables in the shared folder, so the
+lineage stays one round long and Spark plans by their size on disk.  Picks of
+at most ``MAX_BROADCAST_PICKS`` nodes are broadcast; larger ones do not pass
+through the driver but are joined by shuffle, with the skew-safe join because
+one node may hold a large share of all links.
 """
 
 from __future__ import annotations
@@ -29,6 +32,29 @@ from tidemark.operators.joins import skew_safe_join
 from tidemark.session import new_output_dir
 from tidemark.sources.sinks import replace_table
 
+MAX_BROADCAST_PICKS = 100_000
+
+
+def _picks(links: DataFrame, turn: int) -> DataFrame:
+    """``(node, pick)`` for every node that has a link."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
+                                          F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("end"))
+    place, own = F.xxhash64("other", F.lit(turn)), F.xxhash64("node", F.lit(turn))
+    return (ends.select("end.*").groupBy("node")
+                .agg(F.min_by("other", place).alias("other"), F.min(place).alias("place"))
+                .select("node", F.when(own < F.col("place"), F.col("node")).otherwise(F.col("other")).alias("pick")))
+
+
+def _follow(rows: DataFrame, column: str, picks: DataFrame, count: int, count_from: DataFrame) -> DataFrame:
+    """``rows`` with the pick of ``column`` in its place, where there is one.
+
+    ``picks`` has ``count`` rows; ``count_from`` is as for the skew-safe join.
+    """
+    picks = picks.select(F.col("node").alias(column), F.col("pick").alias("_pick"))
+    joined = (rows.join(F.broadcast(picks), column, "left") if count <= MAX_BROADCAST_PICKS
+              else skew_safe_join(rows, picks, [column], "left", count_from=count_from))
+    return joined.withColumn(column, F.coalesce("_pick", column)).drop("_pick")
+
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
                          key: str = "key") -> DataFrame:
@@ -37,30 +63,36 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     ``nodes`` lists every node (one column ``node``); ``memberships`` holds
     ``(node, key)`` rows.  Nodes without memberships are their own component.
     """
-    spark, rounds = nodes.sparkSession, 0
+    spark = nodes.sparkSession
     root = new_output_dir(spark, "connected_components")
-    pairs = memberships.select(node, key).where(F.col(node).isNotNull() & F.col(key).isNotNull()) \
-                       .distinct().checkpoint(eager=True)
-    replace_table(nodes.select(node).where(F.col(node).isNotNull()).distinct().withColumn("label", F.col(node)),
-                  f"{root}/0")
-    labels = spark.read.parquet(f"{root}/0")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        replace_table(df, f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    pairs = stored(memberships.select(F.col(node).alias("a"), F.col(key).alias("key"))
+                              .where("a is not null and key is not null").distinct(), "pairs")
+    smallest = pairs.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("_last")).where("b < _last").drop("_last")
+    links = stored(skew_safe_join(pairs, smallest, ["key"]).select("a", "b").where("a != b").distinct(), "links0")
+    rounds = []
     while True:
-        key_label = pairs.join(labels, node).groupBy(key).agg(F.min("label").alias("_key_label"))
-        via_keys = (skew_safe_join(pairs, key_label, [key])
-                    .groupBy(node).agg(F.min("_key_label").alias("_via_key")))
-        stepped = (labels.join(via_keys, node, "left")
-                         .select(node, F.least("label", F.coalesce("_via_key", "label")).alias("label")))
-        jump = stepped.select(F.col(node).alias("label"), F.col("label").alias("_jump"))
-        rounds += 1
-        path = f"{root}/{rounds % 2}"   # in place of the labels before the current ones
-        replace_table(skew_safe_join(stepped, jump, ["label"], "left")
-                      .select(node, F.least("label", F.coalesce("_jump", "label")).alias("label")), path)
-        jumped = spark.read.parquet(path)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), node)
-                         .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        picks = stored(_picks(links, len(rounds)), f"picks{len(rounds)}")
+        count = picks.count()
+        if count == 0:
+            break
+        rounds.append((picks, count))
+        moved = _follow(_follow(links, "a", picks, count, links), "b", picks, count, links).where("a != b")
+        links = stored(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                       f"links{len(rounds)}")
+    found = picks
+    for picks, size in reversed(rounds):
+        found, count = _follow(picks, "pick", found, count, picks), size
+    found = stored(found, "found")
+    names = found.groupBy("pick").agg(F.min("node").alias("component"))
+    named = skew_safe_join(found, names, ["pick"]).select(F.col("node").alias(node), "component")
+    everyone = nodes.select(node).where(F.col(node).isNotNull()).distinct()
+    return stored(everyone.join(named.hint("merge"), node, "left")
+                          .select(node, F.coalesce("component", node).alias("component")), "components")
 
 
 def component_sizes(components: DataFrame, node: str = "node") -> DataFrame:

@@ -84,7 +84,8 @@ def person_records(raw: DataFrame, people: DataFrame) -> DataFrame:
     rows = skew_safe_join(raw, people, ["customer_id"])
     details = rows.groupBy("person_id").agg(*latest, F.min(parse_timestamp("signup_date")).alias("signup_date"))
     accounts = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("account_count"))
-    return details.join(accounts, "person_id")
+    # Both sides are grouped by person already, so a merge moves no rows and broadcasts none.
+    return details.join(accounts.hint("merge"), "person_id")
 
 
 def merge_person_accounts(spark: SparkSession, raw: DataFrame, fact: DataFrame, target_dir: str) -> DataFrame:
@@ -101,6 +102,6 @@ def merge_person_accounts(spark: SparkSession, raw: DataFrame, fact: DataFrame,
     replace_table(skew_safe_join(fact, people, ["customer_id"], "left"), paths["fct_orders"])
     ordered = (spark.read.parquet(paths["fct_orders"]).where(F.col("person_id").isNotNull())
                     .groupBy("person_id").agg(F.count(F.lit(1)).alias("order_rows")))
-    persons = person_records(raw, people).join(ordered, "person_id", "left")
+    persons = person_records(raw, people).join(ordered.hint("merge"), "person_id", "left")
     replace_table(persons.withColumn("order_rows", F.coalesce("order_rows", F.lit(0))), paths["dim_persons"])
     return spark.read.parquet(paths["dim_persons"])
