@@ -122,3 +122,12 @@ def test_rounds_grow_slowly_with_the_length_of_a_chain(spark, monkeypatch):
     components = connected_components(links.select("node"), links)
     assert {row["component"] for row in components.collect()} == {0} and components.count() == 60
     assert len(tables) <= 30
+
+
+def test_large_picks_are_joined_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(steps, "MAX_BROADCAST_PICKS", 3)
+    # two chains of customers that share keys (made up)
+    links = spark.range(20).where("id != 12").selectExpr("id AS node", "explode(array(id, id + 1)) AS key")
+    found = connected_components(spark.range(20).toDF("node"), links).collect()
+    assert {row["node"]: row["component"] for row in found} == {
+        i: 0 if i < 12 else 12 if i == 12 else 13 for i in range(20)}
