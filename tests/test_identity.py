@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pytest
 
 from tidemark.operators import components as steps
 from tidemark.operators.components import connected_components
-from tidemark.plans.identity import identity_resolution_components
+from tidemark.plans.customers import clean_customers
+from tidemark.plans.identity import identity_resolution_components, person_lifetime_value
 from tidemark.sources import read_customers
 from tidemark.sources.sinks import replace_table
 from tests.conftest import data_dir
@@ -131,3 +133,24 @@ def test_large_picks_are_joined_without_a_broadcast(spark, monkeypatch):
     found = connected_components(spark.range(20).toDF("node"), links).collect()
     assert {row["node"]: row["component"] for row in found} == {
         i: 0 if i < 12 else 12 if i == 12 else 13 for i in range(20)}
+
+
+def test_customers_are_never_broadcast_by_their_estimated_size(spark, monkeypatch):
+    monkeypatch.setattr(steps, "MAX_BROADCAST_PICKS", 3)
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(steps, "replace_table", lambda df, path: replace_table(planned(df), path))
+    # a chain of customers that share phone numbers (made up), small enough for Spark to broadcast
+    raw = spark.range(20).selectExpr("id AS customer_id", "CAST(NULL AS STRING) AS email",
+                                     "explode(array(5550000000 + id, 5550000001 + id)) AS number",
+                                     "'2024-01-01' AS signup_date", "'Ann' AS full_name")
+    raw = raw.withColumn("phone", raw["number"].cast("string")).drop("number")
+    fact = spark.range(20).selectExpr("id AS order_id", "id AS customer_id", "CAST(1 AS DOUBLE) AS usd_amount")
+    persons = planned(person_lifetime_value(raw, clean_customers(raw), fact))
+    assert [(p.person_id, p.customer_ids, p.lifetime_value_usd) for p in persons.collect()] == [(0, 20, 20.0)]
+    joins = re.findall(r"(\w+Join) \[[^\]]*_salt", "\n".join(plans))
+    assert len(joins) >= 5 and set(joins) == {"SortMergeJoin"}

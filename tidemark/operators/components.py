@@ -18,9 +18,10 @@ round to the last leads every node to its component, named by its smallest node.
 
 Every round stores its picks and links as tables in the shared folder, so the
 lineage stays one round long and Spark plans by their size on disk.  Picks of
-at most ``MAX_BROADCAST_PICKS`` nodes are broadcast; larger ones do not pass
-through the driver but are joined by shuffle, with the skew-safe join because
-one node may hold a large share of all links.
+at most ``MAX_BROADCAST_PICKS`` nodes are broadcast; every other table is joined
+by shuffle and does not pass through the driver, however small Spark estimates
+it.  These joins are skew-safe because one node may hold a large share of all
+links.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def _follow(rows: DataFrame, column: str, picks: DataFrame, count: int, count_fr
     """
     picks = picks.select(F.col("node").alias(column), F.col("pick").alias("_pick"))
     joined = (rows.join(F.broadcast(picks), column, "left") if count <= MAX_BROADCAST_PICKS
-              else skew_safe_join(rows, picks, [column], "left", count_from=count_from))
+              else skew_safe_join(rows, picks, [column], "left", count_from=count_from, shuffle=True))
     return joined.withColumn(column, F.coalesce("_pick", column)).drop("_pick")
 
 
@@ -73,7 +74,8 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     pairs = stored(memberships.select(F.col(node).alias("a"), F.col(key).alias("key"))
                               .where("a is not null and key is not null").distinct(), "pairs")
     smallest = pairs.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("_last")).where("b < _last").drop("_last")
-    links = stored(skew_safe_join(pairs, smallest, ["key"]).select("a", "b").where("a != b").distinct(), "links0")
+    links = stored(skew_safe_join(pairs, smallest, ["key"], shuffle=True)
+                   .select("a", "b").where("a != b").distinct(), "links0")
     rounds = []
     while True:
         picks = stored(_picks(links, len(rounds)), f"picks{len(rounds)}")
@@ -89,7 +91,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
         found, count = _follow(picks, "pick", found, count, picks), size
     found = stored(found, "found")
     names = found.groupBy("pick").agg(F.min("node").alias("component"))
-    named = skew_safe_join(found, names, ["pick"]).select(F.col("node").alias(node), "component")
+    named = skew_safe_join(found, names, ["pick"], shuffle=True).select(F.col("node").alias(node), "component")
     everyone = nodes.select(node).where(F.col(node).isNotNull()).distinct()
     return stored(everyone.join(named.hint("merge"), node, "left")
                           .select(node, F.coalesce("component", node).alias("component")), "components")
@@ -98,4 +100,4 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
 def component_sizes(components: DataFrame, node: str = "node") -> DataFrame:
     """Add ``component_size`` to ``(node, component)`` rows."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return skew_safe_join(components, sizes, ["component"])
+    return skew_safe_join(components, sizes, ["component"], shuffle=True)

@@ -55,7 +55,8 @@ def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = DEFAULT_ROWS_P
 
 
 def skew_safe_join(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                   rows_per_task: int = DEFAULT_ROWS_PER_TASK, count_from: DataFrame | None = None) -> DataFrame:
+                   rows_per_task: int = DEFAULT_ROWS_PER_TASK, count_from: DataFrame | None = None,
+                   shuffle: bool = False) -> DataFrame:
     """Equi-join ``large`` to ``small`` on ``keys`` (plain equality, NULL never
     matches), splitting hot keys of ``large`` across salt buckets.
 
@@ -67,6 +68,10 @@ def skew_safe_join(large: DataFrame, small: DataFrame, keys: list[str], how: str
     least those of ``large`` (such as the rows ``large`` was aggregated from);
     hot keys are then counted there, so an expensive ``large`` is built once.
     Salting a key that turns out not to be hot is harmless.
+
+    With ``shuffle``, ``small`` never passes through the driver.  Otherwise Spark
+    may broadcast it by its estimated size, which for a table of ids is that of
+    its compressed files: in memory such a table can be ten times as large.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
@@ -85,6 +90,8 @@ def skew_safe_join(large: DataFrame, small: DataFrame, keys: list[str], how: str
     small_salted = (small.join(hot, keys, "left")
                     .withColumn("_salt", F.explode(buckets))
                     .drop("_salts"))
+    if shuffle:
+        small_salted = small_salted.hint("merge")
     joined = large_salted.join(small_salted, keys + ["_salt"], how).drop("_salt")
     if how in ("inner", "left_semi"):
         return joined

@@ -55,7 +55,7 @@ def person_lifetime_value(raw_customers: DataFrame, dim: DataFrame, fact: DataFr
     """
     people = identity_resolution_components(raw_customers).select("customer_id", "component_id")
     values = customer_values(dim, fact).where(F.col("customer_id").isNotNull())
-    joined = skew_safe_join(values, people, ["customer_id"])
+    joined = skew_safe_join(values, people, ["customer_id"], shuffle=True)
     return (joined.groupBy(F.col("component_id").alias("person_id"))
                   .agg(F.count(F.lit(1)).alias("customer_ids"),
                        F.sum("total_orders_placed").cast("long").alias("total_orders_placed"),
